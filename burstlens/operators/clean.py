@@ -135,3 +135,70 @@ __all__ = [
     "with_day",
     "with_month",
 ]
+
+
+# Reference SQL (DuckDB dialect) over the raw ``burst_log`` table, stating
+# what the cleaning above returns.  The other reference queries build on it.
+_SQL_ISO = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?|T([01][0-9]|2[0-3]):[0-5][0-9])?$'"
+_SQL_SLASH = "'^([0-9]{2})/([0-9]{2})/([0-9]{4})$'"
+
+
+def burst_date_sql(column: str, day_first: bool = False) -> str:
+    """DuckDB expression parsing raw date text like ``parse_burst_date``."""
+    t = f"trim({column})"
+    swap = r"'\3-\2-\1'" if day_first else r"'\3-\1-\2'"
+    return (
+        f"CASE WHEN regexp_matches({t}, {_SQL_ISO}) THEN TRY_CAST({t} AS TIMESTAMP) "
+        f"WHEN regexp_matches({t}, {_SQL_SLASH}) THEN TRY_CAST(regexp_replace({t}, {_SQL_SLASH}, {swap}) AS TIMESTAMP) END"
+    )
+
+
+def unknown_sql(column: str) -> str:
+    return f"CASE WHEN {column} IS NULL OR {column} = '' THEN 'Unknown' ELSE {column} END"
+
+
+PIPE_SIZE_SQL = (
+    "CASE WHEN pipe_size IS NULL OR pipe_size = '' OR lower(pipe_size) = 'nan' THEN 'Unknown' "
+    "WHEN regexp_matches(pipe_size, '^[0-9]+\\.0$') THEN substr(pipe_size, 1, length(pipe_size) - 2) "
+    "ELSE pipe_size END"
+)
+
+CLEANED_INCIDENTS_SQL = f"""
+SELECT row_id, source_file, officer_name, burst_date, pipe_size, region, burst_location,
+       strftime(burst_date, '%Y-%m') AS month, repair_cost
+FROM (
+  SELECT row_id, source_file,
+         {unknown_sql('officer_name')} AS officer_name,
+         {burst_date_sql('burst_date')} AS burst_date,
+         {PIPE_SIZE_SQL} AS pipe_size,
+         {unknown_sql('region')} AS region,
+         {unknown_sql('burst_location')} AS burst_location,
+         repair_cost
+  FROM burst_log
+)
+"""
+
+
+def with_clean(select: str) -> str:
+    """A reference query over the cleaned incidents, named ``clean``."""
+    return f"WITH clean AS ({CLEANED_INCIDENTS_SQL})\n{select}"
+
+
+PARSE_DATES_SQL = f"SELECT row_id, {burst_date_sql('burst_date')} AS burst_date FROM burst_log"
+PARSE_DATES_DAY_FIRST_SQL = f"SELECT row_id, {burst_date_sql('burst_date', True)} AS burst_date FROM burst_log"
+FILL_UNKNOWN_SQL = (
+    f"SELECT row_id, {unknown_sql('officer_name')} AS officer_name, {unknown_sql('region')} AS region, "
+    f"{unknown_sql('burst_location')} AS burst_location FROM burst_log"
+)
+LABEL_PIPE_SIZE_SQL = f"SELECT row_id, {PIPE_SIZE_SQL} AS pipe_size FROM burst_log"
+WITH_MONTH_SQL = with_clean("SELECT row_id, month FROM clean")
+WITH_DAY_SQL = with_clean("SELECT row_id, CAST(burst_date AS DATE) AS day FROM clean")
+NULL_NON_FINITE_SQL = (
+    "SELECT row_id, CASE WHEN isnan(repair_cost) OR isinf(repair_cost) THEN NULL ELSE repair_cost END AS repair_cost "
+    "FROM burst_log"
+)
+FILTER_INCIDENTS_SQL = with_clean("SELECT * FROM clean WHERE officer_name = 'Tamsin Quenby'")
+UNPARSED_DATES_SQL = (
+    "SELECT row_id, source_file, sheet_row, burst_date AS burst_date_text FROM burst_log "
+    f"WHERE burst_date IS NOT NULL AND trim(burst_date) <> '' AND ({burst_date_sql('burst_date')}) IS NULL"
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.functions import blank_to_unknown, parse_burst_date, pipe_size_label
+from burstlens.operators.clean import PIPE_SIZE_SQL, burst_date_sql, unknown_sql, with_clean
 from burstlens.operators.grouping import rows
 from burstlens.schema import UNKNOWN
 
@@ -115,3 +116,49 @@ def repeated_incidents(df: DataFrame) -> DataFrame:
         .agg(rows().alias("copies"), F.min("row_id").alias("first_row_id"))
         .where(F.col("copies") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the profiles above return.
+
+OVERVIEW_SQL = with_clean(
+    "SELECT count(*) AS total_bursts, count(*) AS total_records, count(DISTINCT officer_name) AS unique_officers, "
+    "count(DISTINCT region) AS unique_regions, count(DISTINCT pipe_size) AS unique_pipe_sizes FROM clean"
+)
+DATE_RANGE_SQL = with_clean(
+    "SELECT coalesce(strftime(min(burst_date), '%Y-%m-%d'), 'Unknown') AS start_date, "
+    "coalesce(strftime(max(burst_date), '%Y-%m-%d'), 'Unknown') AS end_date FROM clean"
+)
+MISSING_DATA_SQL = with_clean(
+    """SELECT * FROM (
+  SELECT 'officer_name' AS field, CAST(count(*) FILTER (WHERE officer_name IS NULL) AS BIGINT) AS missing_count,
+         CAST(count(*) FILTER (WHERE officer_name IS NULL OR officer_name = 'Unknown') AS BIGINT) AS null_or_unknown_count FROM clean
+  UNION ALL SELECT 'burst_date', count(*) FILTER (WHERE burst_date IS NULL), count(*) FILTER (WHERE burst_date IS NULL) FROM clean
+  UNION ALL SELECT 'pipe_size', count(*) FILTER (WHERE pipe_size = 'Unknown'), count(*) FILTER (WHERE pipe_size = 'Unknown') FROM clean
+  UNION ALL SELECT 'region', count(*) FILTER (WHERE region = 'Unknown'), count(*) FILTER (WHERE region = 'Unknown') FROM clean
+  UNION ALL SELECT 'burst_location', count(*) FILTER (WHERE burst_location = 'Unknown'),
+                   count(*) FILTER (WHERE burst_location = 'Unknown') FROM clean)"""
+)
+LEADING_COLUMN_CARDINALITY_SQL = """
+SELECT CAST(0 AS BIGINT) AS position, 'row_id' AS column_name, count(DISTINCT row_id) AS distinct_values, count(*) AS total_records FROM burst_log
+UNION ALL SELECT 1, 'source_file', count(DISTINCT source_file), count(*) FROM burst_log
+UNION ALL SELECT 2, 'sheet_row', count(DISTINCT sheet_row), count(*) FROM burst_log
+"""
+DISTINCT_VALUES_SQL = with_clean(
+    "SELECT DISTINCT 'officer_name' AS field, officer_name AS value FROM clean "
+    "UNION SELECT DISTINCT 'region', region FROM clean UNION SELECT DISTINCT 'pipe_size', pipe_size FROM clean"
+)
+FILE_QUALITY_PROFILE_SQL = f"""
+SELECT source_file, count(*) AS total_rows,
+       count(*) FILTER (WHERE parsed IS NULL) AS undated_rows,
+       count(*) FILTER (WHERE burst_date IS NOT NULL AND trim(burst_date) <> '' AND parsed IS NULL) AS unparsed_dates,
+       count(*) FILTER (WHERE {unknown_sql('officer_name')} = 'Unknown') AS unknown_officer,
+       count(*) FILTER (WHERE ({PIPE_SIZE_SQL}) = 'Unknown') AS unknown_pipe_size,
+       count(*) FILTER (WHERE {unknown_sql('region')} = 'Unknown') AS unknown_region,
+       count(*) FILTER (WHERE {unknown_sql('burst_location')} = 'Unknown') AS unknown_location
+FROM (SELECT *, {burst_date_sql('burst_date')} AS parsed FROM burst_log)
+GROUP BY source_file
+"""
+REPEATED_INCIDENTS_SQL = with_clean(
+    "SELECT officer_name, burst_date, pipe_size, region, burst_location, count(*) AS copies, min(row_id) AS first_row_id "
+    "FROM clean GROUP BY officer_name, burst_date, pipe_size, region, burst_location HAVING count(*) >= 2"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from burstlens.operators.clean import with_clean
 from burstlens.operators.grouping import TOTAL, canonical_order, count_by, rank_rows
 from burstlens.operators.numbering import number_rows
 
@@ -38,3 +39,24 @@ def rank_by_count(df: DataFrame, fields: tuple[str, ...] = ("officer_name", "reg
     long = df.select(F.stack(F.lit(len(fields)), *pairs).alias("field", "value"))
     counted = count_by(long, "field", "value")
     return rank_rows(counted, [F.col(TOTAL).desc(), F.col("value").asc()], partition=["field"])
+
+
+# Reference SQL (DuckDB dialect) stating what the rankings above return.
+SORT_INCIDENTS_SQL = with_clean(
+    """SELECT row_number() OVER (ORDER BY officer_name, burst_date NULLS LAST, source_file, row_id) AS position,
+       row_id, source_file, officer_name, burst_date, pipe_size, region, burst_location, month
+FROM clean"""
+)
+TOP_OFFICERS_SQL = with_clean(
+    """SELECT officer_name, total_bursts, position FROM (
+  SELECT officer_name, count(*) AS total_bursts,
+         row_number() OVER (ORDER BY count(*) DESC, officer_name) AS position
+  FROM clean GROUP BY 1) WHERE position <= 10"""
+)
+RANK_BY_COUNT_SQL = with_clean(
+    """SELECT field, value, total_bursts,
+       row_number() OVER (PARTITION BY field ORDER BY total_bursts DESC, value) AS position
+FROM (SELECT 'officer_name' AS field, officer_name AS value, count(*) AS total_bursts FROM clean GROUP BY 2
+      UNION ALL SELECT 'region', region, count(*) FROM clean GROUP BY 2
+      UNION ALL SELECT 'pipe_size', pipe_size, count(*) FROM clean GROUP BY 2)"""
+)

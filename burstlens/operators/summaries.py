@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstlens.functions import percent_of
-from burstlens.operators.clean import filter_incidents
+from burstlens.operators.clean import filter_incidents, with_clean
 from burstlens.operators.grouping import (
     TOTAL,
     count_by,
@@ -172,3 +172,105 @@ def pipe_size_share(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def region_share(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each region's percentage of all rows, 1 decimal, half-to-even."""
     return with_share(count_by(df, *by, "region"), 1, by)
+
+
+# Reference SQL (DuckDB dialect) stating what the summaries above return.
+# Most-frequent values are spelled out with ORDER BY so the tie rules are
+# explicit: smallest value for "mode", earliest canonical row for
+# "first-seen".
+
+
+def _mode_sql(key: str, value: str, alias: str) -> str:
+    return (
+        f"SELECT {key}, {value} AS {alias} FROM (SELECT {key}, {value}, row_number() OVER "
+        f"(PARTITION BY {key} ORDER BY count(*) DESC, {value}) AS rn FROM clean GROUP BY {key}, {value}) WHERE rn = 1"
+    )
+
+
+def _first_seen_sql(key: str, value: str, alias: str) -> str:
+    ordered = (
+        "SELECT *, row_number() OVER (ORDER BY officer_name, burst_date NULLS LAST, source_file, row_id) AS ord FROM clean"
+    )
+    per_value = f"SELECT {key}, {value}, count(*) AS n, min(ord) AS first FROM ({ordered}) GROUP BY {key}, {value}"
+    return (
+        f"SELECT {key}, {value} AS {alias} FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY {key} ORDER BY n DESC, first) AS rn FROM ({per_value})) WHERE rn = 1"
+    )
+
+
+def _share_sql(n: str, total: str, decimals: int) -> str:
+    scale = 10**decimals
+    return f"round_even(CAST({n} AS DOUBLE) / NULLIF(CAST({total} AS DOUBLE), 0) * 100 * {scale}, 0) / {scale}"
+
+
+OFFICER_SUMMARY_SQL = with_clean(
+    f"""SELECT g.officer_name, g.total_bursts, g.unique_regions, m.most_common_pipe_size
+FROM (SELECT officer_name, count(*) AS total_bursts, count(DISTINCT region) AS unique_regions FROM clean GROUP BY 1) g
+JOIN ({_mode_sql('officer_name', 'pipe_size', 'most_common_pipe_size')}) m USING (officer_name)"""
+)
+OFFICER_PIPE_SIZE_COUNTS_SQL = with_clean(
+    "SELECT officer_name, pipe_size, count(*) AS total_bursts FROM clean GROUP BY 1, 2"
+)
+REGION_SUMMARY_SQL = with_clean(
+    f"""SELECT g.region, g.total_bursts, o.top_officer, s.most_common_pipe_size, g.unique_officers
+FROM (SELECT region, count(*) AS total_bursts, count(DISTINCT officer_name) AS unique_officers FROM clean GROUP BY 1) g
+JOIN ({_mode_sql('region', 'officer_name', 'top_officer')}) o USING (region)
+JOIN ({_mode_sql('region', 'pipe_size', 'most_common_pipe_size')}) s USING (region)"""
+)
+PIPE_SIZE_SUMMARY_SQL = with_clean(
+    f"""SELECT g.pipe_size, g.total_bursts, r.top_region, o.top_officer
+FROM (SELECT pipe_size, count(*) AS total_bursts FROM clean GROUP BY 1) g
+JOIN ({_first_seen_sql('pipe_size', 'region', 'top_region')}) r USING (pipe_size)
+JOIN ({_mode_sql('pipe_size', 'officer_name', 'top_officer')}) o USING (pipe_size)"""
+)
+OFFICER_PERFORMANCE_SQL = with_clean(
+    f"""SELECT g.officer_name, g.total_bursts, m.most_common_pipe_size
+FROM (SELECT officer_name, count(burst_date) AS total_bursts FROM clean GROUP BY 1) g
+JOIN ({_mode_sql('officer_name', 'pipe_size', 'most_common_pipe_size')}) m USING (officer_name)"""
+)
+REGIONAL_ANALYSIS_SQL = with_clean(
+    "SELECT region, count(burst_date) AS total_bursts, count(DISTINCT officer_name) AS unique_officers FROM clean GROUP BY 1"
+)
+OFFICER_REPORT_SQL = with_clean(
+    f"""SELECT g.officer_name, g.total_bursts, g.regions_covered, f.most_common_pipe_size
+FROM (SELECT officer_name, count(*) AS total_bursts, count(DISTINCT region) AS regions_covered FROM clean GROUP BY 1) g
+JOIN ({_first_seen_sql('officer_name', 'pipe_size', 'most_common_pipe_size')}) f USING (officer_name)"""
+)
+REGION_REPORT_SQL = with_clean(
+    f"""SELECT g.region, g.total_bursts, g.unique_officers, m.most_common_pipe_size
+FROM (SELECT region, count(burst_date) AS total_bursts, count(DISTINCT officer_name) AS unique_officers FROM clean GROUP BY 1) g
+JOIN ({_mode_sql('region', 'pipe_size', 'most_common_pipe_size')}) m USING (region)"""
+)
+PIPE_SIZE_REPORT_SQL = with_clean(
+    f"""SELECT g.pipe_size, g.total_bursts, {_share_sql('g.total_bursts', 'sum(g.total_bursts) OVER ()', 2)} AS percentage,
+       m.most_active_officer
+FROM (SELECT pipe_size, count(burst_date) AS total_bursts FROM clean GROUP BY 1) g
+JOIN ({_mode_sql('pipe_size', 'officer_name', 'most_active_officer')}) m USING (pipe_size)"""
+)
+OFFICER_DETAIL_SQL = with_clean(
+    """SELECT u.officer_name, u.total AS total_bursts, u.unique_regions,
+       t.pipe_size AS most_common_pipe_size, t.n AS most_common_pipe_count
+FROM (SELECT officer_name, count(*) AS total, count(DISTINCT region) AS unique_regions
+      FROM clean WHERE officer_name = 'Tamsin Quenby' GROUP BY 1) u
+JOIN (SELECT officer_name, pipe_size, count(*) AS n,
+             row_number() OVER (PARTITION BY officer_name ORDER BY count(*) DESC, pipe_size) AS rn
+      FROM clean WHERE officer_name = 'Tamsin Quenby' GROUP BY 1, 2) t USING (officer_name)
+WHERE t.rn = 1"""
+)
+OFFICER_BREAKDOWNS_SQL = with_clean(
+    """SELECT officer_name, 'day' AS dimension, strftime(burst_date, '%Y-%m-%d') AS value, count(*) AS total_bursts
+FROM clean WHERE burst_date IS NOT NULL GROUP BY 1, 3
+UNION ALL SELECT officer_name, 'pipe_size', pipe_size, count(*) FROM clean GROUP BY 1, 3
+UNION ALL SELECT officer_name, 'region', region, count(*) FROM clean GROUP BY 1, 3"""
+)
+PIPE_SIZE_SHARE_SQL = with_clean(
+    f"""SELECT pipe_size, total_bursts, {_share_sql('total_bursts', 'sum(total_bursts) OVER ()', 2)} AS percentage
+FROM (SELECT pipe_size, count(burst_date) AS total_bursts FROM clean GROUP BY 1)"""
+)
+REGION_SHARE_SQL = with_clean(
+    f"""SELECT region, total_bursts, {_share_sql('total_bursts', 'sum(total_bursts) OVER ()', 1)} AS percentage
+FROM (SELECT region, count(*) AS total_bursts FROM clean GROUP BY 1)"""
+)
+OFFICER_COUNTS_SQL = with_clean("SELECT officer_name, count(*) AS total_bursts FROM clean GROUP BY 1")
+REGION_COUNTS_SQL = with_clean("SELECT region, count(*) AS total_bursts FROM clean GROUP BY 1")
+PIPE_SIZE_COUNTS_SQL = with_clean("SELECT pipe_size, count(*) AS total_bursts FROM clean GROUP BY 1")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.functions import to_day
+from burstlens.operators.clean import with_clean
 from burstlens.operators.grouping import count_by, rank_rows
 
 
@@ -37,3 +38,20 @@ def region_monthly_trend(df: DataFrame) -> DataFrame:
 def sort_trend(trend: DataFrame, key: str = "day", by: tuple[str, ...] = ()) -> DataFrame:
     """A trend in calendar order, numbered 1..n without gaps."""
     return rank_rows(trend, [F.col(key).asc()], partition=list(by))
+
+
+# Reference SQL (DuckDB dialect) stating what the trends above return.
+MONTHLY_TREND_SQL = with_clean("SELECT month, count(*) AS total_bursts FROM clean WHERE month IS NOT NULL GROUP BY 1")
+DAILY_TREND_SQL = with_clean(
+    "SELECT CAST(burst_date AS DATE) AS day, count(*) AS total_bursts FROM clean WHERE burst_date IS NOT NULL GROUP BY 1"
+)
+OFFICER_MONTHLY_TREND_SQL = with_clean(
+    "SELECT officer_name, month, count(*) AS total_bursts FROM clean WHERE month IS NOT NULL GROUP BY 1, 2"
+)
+REGION_MONTHLY_TREND_SQL = with_clean(
+    "SELECT region, month, count(*) AS total_bursts FROM clean WHERE month IS NOT NULL GROUP BY 1, 2"
+)
+SORT_TREND_SQL = with_clean(
+    """SELECT day, total_bursts, row_number() OVER (ORDER BY day) AS position
+FROM (SELECT CAST(burst_date AS DATE) AS day, count(*) AS total_bursts FROM clean WHERE burst_date IS NOT NULL GROUP BY 1)"""
+)
