@@ -251,3 +251,42 @@ def summary_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 def analytics_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return bundles.table_row_counts(bundles.analytics_bundle(cleaned(spark, folder)))
+
+
+# Uploaded workbooks ---------------------------------------------------------
+
+
+def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.sources import workbooks
+
+    return workbooks.decode_workbooks(read_table(spark, folder, "workbook_uploads"))
+
+
+def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.sources import workbooks
+
+    return workbooks.scan_workbooks(_decoded(spark, folder))
+
+
+def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.sources import workbooks
+
+    return workbooks.ingest_manifest(_decoded(spark, folder))
+
+
+def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.sources import workbooks
+
+    return workbooks.normalize_headers(_decoded(spark, folder))
+
+
+def map_headers(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.sources import workbooks
+
+    return workbooks.map_headers(_decoded(spark, folder))
+
+
+def ensure_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.sources import workbooks
+
+    return workbooks.ensure_columns_report(_decoded(spark, folder))

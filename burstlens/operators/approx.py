@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstlens.operators.grouping import TOTAL, rows
+from burstlens.session import ship_code
 
 HLL_RSD = 0.01
 
@@ -70,6 +71,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, error: float) ->
     ``min_share - error`` are never reported.  Memory per task is fixed by
     ``error`` alone."""
     capacity = int(2.0 / error)
+    ship_code()
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(column, capacity), "value string, n long, is_total boolean"
     )

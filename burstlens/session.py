@@ -32,3 +32,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/burstlens-runs/{job}-{uuid.uuid4().hex}"
+
+
+def ship_code() -> None:
+    """Let Python tasks run this library's functions even where the package
+    is not installed on the executors: its modules are pickled by value
+    along with each task instead of being imported there."""
+    from pyspark import cloudpickle
+
+    import burstlens
+
+    cloudpickle.register_pickle_by_value(burstlens)
