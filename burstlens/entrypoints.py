@@ -290,3 +290,84 @@ def ensure_columns(spark: SparkSession, folder: str) -> DataFrame:
     from burstlens.sources import workbooks
 
     return workbooks.ensure_columns_report(_decoded(spark, folder))
+
+
+# Posted records -------------------------------------------------------------
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.sources import records
+
+    return records.read_records(read_table(spark, folder, "posted_records"))
+
+
+def rejected_postings(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.sources import records
+
+    return records.rejected_postings(read_table(spark, folder, "posted_records"))
+
+
+# Jobs that write datasets ---------------------------------------------------
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    from burstlens.session import run_folder
+
+    return run_folder(spark, job)
+
+
+def write_records(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from burstlens.sinks import writers
+
+    path = writers.write_records(cleaned(spark, folder), _run_folder(spark, "write_records"))
+    lines = spark.read.text(path)
+    return lines.select(F.get_json_object("value", "$.row_id").cast("bigint").alias("row_id"), F.col("value").alias("record"))
+
+
+def write_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.sinks import writers
+
+    df = cleaned(spark, folder)
+    writers.write_csv(df, _run_folder(spark, "write_csv"))
+    return writers.csv_lines(df)
+
+
+def write_report(spark: SparkSession, folder: str, report_type: str = "all", run_stamp: str | None = None) -> DataFrame:
+    from datetime import datetime, timezone
+
+    from burstlens.plans.bundles import materialize
+    from burstlens.sinks import writers
+
+    stamp = run_stamp or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    df = materialize(cleaned(spark, folder))
+    return writers.write_report(df, _run_folder(spark, "write_report"), report_type, stamp)
+
+
+def burst_log_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.plans import jobs
+
+    return jobs.burst_log_summary(spark, burst_log(spark, folder), _run_folder(spark, "burst_log_summary"))
+
+
+def workbook_upload_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.plans import jobs
+
+    listing = read_table(spark, folder, "workbook_uploads")
+    return jobs.workbook_upload_summary(spark, listing, _run_folder(spark, "workbook_upload_summary"))
+
+
+def posted_records_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.plans import jobs
+
+    posted = read_table(spark, folder, "posted_records")
+    return jobs.posted_records_analytics(spark, posted, _run_folder(spark, "posted_records_analytics"))
+
+
+def posted_records_report(spark: SparkSession, folder: str) -> DataFrame:
+    from burstlens.plans import jobs
+
+    requests = read_table(spark, folder, "report_requests")
+    posted = read_table(spark, folder, "posted_records")
+    return jobs.posted_records_report(spark, requests, posted, _run_folder(spark, "posted_records_report"))

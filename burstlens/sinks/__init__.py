@@ -1,0 +1 @@
+"""Sinks: JSON records, CSV exports and report datasets."""
