@@ -1,0 +1 @@
+"""Structured Streaming jobs: live trends and counts, incremental ingest."""
