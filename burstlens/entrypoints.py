@@ -65,8 +65,18 @@ def null_non_finite(spark: SparkSession, folder: str) -> DataFrame:
     return clean.null_non_finite(burst_log(spark, folder).select("row_id", "repair_cost"), ["repair_cost"])
 
 
+def _cleaned_where(spark: SparkSession, folder: str, field: str, value: str) -> DataFrame:
+    """Cleaned rows whose ``field`` equals ``value``, with a raw-column
+    pre-filter the Parquet scan can use to skip row groups."""
+    raw = burst_log(spark, folder)
+    pre = clean.raw_prefilter(field, value)
+    if pre is not None:
+        raw = raw.where(pre)
+    return clean.filter_incidents(clean.clean_incidents(raw, keep_extra=False), field, value)
+
+
 def filter_incidents(spark: SparkSession, folder: str, field: str = "officer_name", value: str = DEFAULT_OFFICER) -> DataFrame:
-    return clean.filter_incidents(cleaned(spark, folder), field, value).select(*CLEAN_COLUMNS)
+    return _cleaned_where(spark, folder, field, value).select(*CLEAN_COLUMNS)
 
 
 def unparsed_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +170,7 @@ def pipe_size_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def officer_detail(spark: SparkSession, folder: str, officer: str = DEFAULT_OFFICER) -> DataFrame:
-    return summaries.officer_detail(cleaned(spark, folder), officer)
+    return summaries.officer_detail(_cleaned_where(spark, folder, "officer_name", officer), officer)
 
 
 def officer_breakdowns(spark: SparkSession, folder: str) -> DataFrame:

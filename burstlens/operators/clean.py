@@ -20,7 +20,7 @@ from burstlens.functions import (
     to_day,
     to_month,
 )
-from burstlens.schema import CANONICAL_FIELDS, CLEAN_COLUMNS, FILLED_TEXT_FIELDS
+from burstlens.schema import CANONICAL_FIELDS, CLEAN_COLUMNS, FILLED_TEXT_FIELDS, UNKNOWN
 
 _CANONICAL_TYPES = {
     "officer_name": "string",
@@ -113,6 +113,26 @@ def filter_incidents(df: DataFrame, field: str = "officer_name", value: str = ""
     return df.where(F.col(field) == F.lit(value))
 
 
+def raw_prefilter(field: str, value: str) -> Column | None:
+    """A condition on the raw column that every row whose cleaned ``field``
+    equals ``value`` satisfies, simple enough for the Parquet scan to skip
+    row groups with; ``None`` when no such condition is cheaper than
+    reading everything (for ``'Unknown'``, which also stands for nulls).
+
+    Apply it to the raw rows before cleaning and keep the exact filter on
+    the cleaned value after it.
+    """
+    if value == UNKNOWN or value == "":
+        return None
+    if field in ("officer_name", "region"):
+        return F.col(field) == F.lit(value)
+    if field == "pipe_size":
+        if value.isdigit():
+            return F.col(field).isin(value, value + ".0")
+        return F.col(field) == F.lit(value)
+    return None
+
+
 def unparsed_dates(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Rows whose date text is present but unreadable (a quarantine list)."""
     text = F.col("burst_date")
@@ -131,6 +151,7 @@ __all__ = [
     "label_pipe_size",
     "null_non_finite",
     "parse_dates",
+    "raw_prefilter",
     "unparsed_dates",
     "with_day",
     "with_month",
