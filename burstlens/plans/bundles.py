@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from burstlens.operators.clean import with_clean
 from burstlens.operators.grouping import count_by, rows
 from burstlens.operators.profile import date_range, missing_data, overview
 from burstlens.operators.ranking import sort_incidents, top_officers
@@ -76,3 +77,41 @@ def table_row_counts(tables: dict[str, DataFrame], name_column: str = "table_nam
             cols.append(F.lit(i).cast("bigint").alias("position"))
         parts.append(table.agg(rows().alias("row_count")).select(*cols, "row_count"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect) stating the row counts of the bundle tables.
+SUMMARY_BUNDLE_COUNTS = {
+    "raw_data": "SELECT count(*) FROM clean",
+    "grouped_data": "SELECT count(DISTINCT officer_name) FROM clean",
+    "officer_pipe_size_counts": "SELECT count(*) FROM (SELECT DISTINCT officer_name, pipe_size FROM clean)",
+    "officer_records": "SELECT count(DISTINCT officer_name) FROM clean",
+    "overview": "SELECT 1",
+    "date_range": "SELECT 1",
+    "missing_data": "SELECT 5",
+    "region_counts": "SELECT count(DISTINCT region) FROM clean",
+    "pipe_size_counts": "SELECT count(DISTINCT pipe_size) FROM clean",
+    "top_officers": "SELECT least(10, count(DISTINCT officer_name)) FROM clean",
+    "region_summary": "SELECT count(DISTINCT region) FROM clean",
+    "pipe_size_summary": "SELECT count(DISTINCT pipe_size) FROM clean",
+    "monthly_trends": "SELECT count(DISTINCT month) FROM clean",
+    "total_records": "SELECT 1",
+}
+ANALYTICS_BUNDLE_COUNTS = {
+    "daily_trends": "SELECT count(DISTINCT CAST(burst_date AS DATE)) FROM clean",
+    "officer_performance": "SELECT count(DISTINCT officer_name) FROM clean",
+    "regional_analysis": "SELECT count(DISTINCT region) FROM clean",
+    "pipe_size_analysis": "SELECT count(DISTINCT pipe_size) FROM clean",
+}
+
+
+def counts_sql(counts: dict[str, str]) -> str:
+    """``(table_name, row_count)`` rows from one count query per table."""
+    return with_clean(
+        "\nUNION ALL ".join(
+            f"SELECT '{name}' AS table_name, CAST(({q}) AS BIGINT) AS row_count" for name, q in counts.items()
+        )
+    )
+
+
+SUMMARY_BUNDLE_SQL = counts_sql(SUMMARY_BUNDLE_COUNTS)
+ANALYTICS_BUNDLE_SQL = counts_sql(ANALYTICS_BUNDLE_COUNTS)

@@ -19,7 +19,7 @@ from burstlens.operators.clean import clean_incidents
 from burstlens.operators.grouping import count_by
 from burstlens.operators.summaries import officer_performance, regional_analysis
 from burstlens.operators.trends import daily_trend
-from burstlens.plans.bundles import materialize, summary_bundle
+from burstlens.plans.bundles import SUMMARY_BUNDLE_COUNTS, counts_sql, materialize, summary_bundle
 from burstlens.plans.reports import REPORT_SHEETS, sheet
 from burstlens.schema import CLEAN_COLUMNS
 from burstlens.sinks.writers import dataset_name, written_counts
@@ -31,6 +31,10 @@ def _join(out_dir: str, *parts: str) -> str:
     return "/".join([out_dir.rstrip("/"), *parts])
 
 
+# Reference SQL (DuckDB dialect) stating the row counts burst_log_summary writes.
+BURST_LOG_SUMMARY_SQL = counts_sql({"incidents": "SELECT count(*) FROM clean", **SUMMARY_BUNDLE_COUNTS})
+
+
 def write_summary_bundle(spark: SparkSession, incidents_path: str, out_dir: str) -> dict[str, str]:
     """Write every summary_bundle table of a landed incident table."""
     incidents = spark.read.parquet(incidents_path)

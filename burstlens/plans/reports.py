@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.functions import size_with_unit
+from burstlens.operators.clean import with_clean
 from burstlens.operators.grouping import TOTAL, rows
 from burstlens.operators.ranking import sort_incidents, top_officers
 from burstlens.operators.summaries import (
@@ -177,3 +178,73 @@ def display_table(df: DataFrame) -> DataFrame:
     )
     pipes = cells("pipes", pipe_size_summary(df), ["pipe_size", TOTAL, "top_region", "top_officer"], None)
     return officers.unionByName(regions).unionByName(pipes)
+
+
+# Reference SQL (DuckDB dialect) stating what the report tables return.
+SUMMARY_REPORT_SQL = with_clean(
+    """SELECT 'OVERVIEW' AS section, CAST(1 AS BIGINT) AS position, 'Total Bursts' AS label, CAST(count(*) AS VARCHAR) AS value FROM clean
+UNION ALL SELECT 'OVERVIEW', 2, 'Unique Officers', CAST(count(DISTINCT officer_name) AS VARCHAR) FROM clean
+UNION ALL SELECT 'OVERVIEW', 3, 'Unique Regions', CAST(count(DISTINCT region) AS VARCHAR) FROM clean
+UNION ALL SELECT 'OVERVIEW', 4, 'Unique Pipe Sizes', CAST(count(DISTINCT pipe_size) AS VARCHAR) FROM clean
+UNION ALL SELECT 'OVERVIEW', 5, 'Date Range',
+  coalesce(strftime(min(burst_date), '%Y-%m-%d'), 'Unknown') || ' to ' || coalesce(strftime(max(burst_date), '%Y-%m-%d'), 'Unknown') FROM clean
+UNION ALL SELECT 'MISSING DATA', 1, 'Officer Name', CAST(count(*) FILTER (WHERE officer_name IS NULL) AS VARCHAR) FROM clean
+UNION ALL SELECT 'MISSING DATA', 2, 'Burst Date', CAST(count(*) FILTER (WHERE burst_date IS NULL) AS VARCHAR) FROM clean
+UNION ALL SELECT 'MISSING DATA', 3, 'Pipe Size', CAST(count(*) FILTER (WHERE pipe_size = 'Unknown') AS VARCHAR) FROM clean
+UNION ALL SELECT 'MISSING DATA', 4, 'Region', CAST(count(*) FILTER (WHERE region = 'Unknown') AS VARCHAR) FROM clean
+UNION ALL SELECT 'MISSING DATA', 5, 'Burst Location', CAST(count(*) FILTER (WHERE burst_location = 'Unknown') AS VARCHAR) FROM clean
+UNION ALL SELECT 'TOP OFFICERS', position, officer_name, CAST(n AS VARCHAR) FROM (
+  SELECT officer_name, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, officer_name) AS position
+  FROM clean GROUP BY 1) WHERE position <= 5"""
+)
+
+
+def _mode_cte(key: str, value: str) -> str:
+    return (
+        f"SELECT {key}, {value} AS v FROM (SELECT {key}, {value}, row_number() OVER "
+        f"(PARTITION BY {key} ORDER BY count(*) DESC, {value}) AS rn FROM clean GROUP BY {key}, {value}) WHERE rn = 1"
+    )
+
+
+_ORDERED = "SELECT *, row_number() OVER (ORDER BY officer_name, burst_date NULLS LAST, source_file, row_id) AS ord FROM clean"
+_UNIT = "CASE WHEN regexp_matches({c}, '^[0-9]+$') THEN {c} || 'mm' ELSE {c} END"
+
+DISPLAY_TABLE_SQL = with_clean(
+    f"""SELECT 'officers' AS view, o.officer_name AS row_key, f.field, f.value
+FROM (SELECT officer_name, count(*) AS n, count(DISTINCT region) AS r FROM clean GROUP BY 1) o
+JOIN ({_mode_cte('officer_name', 'pipe_size')}) m USING (officer_name),
+LATERAL (VALUES ('officer_name', o.officer_name), ('total_bursts', CAST(o.n AS VARCHAR)),
+                ('unique_regions', CAST(o.r AS VARCHAR)), ('most_common_pipe_size', {_UNIT.format(c='m.v')})) f(field, value)
+UNION ALL
+SELECT 'regions', g.region, f.field, f.value
+FROM (SELECT region, count(*) AS n FROM clean GROUP BY 1) g
+JOIN ({_mode_cte('region', 'officer_name')}) o USING (region)
+JOIN ({_mode_cte('region', 'pipe_size')}) s USING (region),
+LATERAL (VALUES ('region', g.region), ('total_bursts', CAST(g.n AS VARCHAR)), ('top_officer', o.v),
+                ('most_common_pipe_size', {_UNIT.format(c='s.v')})) f(field, value)
+UNION ALL
+SELECT 'pipes', g.pipe_size, f.field, f.value
+FROM (SELECT pipe_size, count(*) AS n FROM clean GROUP BY 1) g
+JOIN (SELECT pipe_size, region AS v FROM (
+        SELECT pipe_size, region, row_number() OVER (PARTITION BY pipe_size ORDER BY count(*) DESC, min(ord)) AS rn
+        FROM ({_ORDERED}) GROUP BY 1, 2) WHERE rn = 1) r USING (pipe_size)
+JOIN ({_mode_cte('pipe_size', 'officer_name')}) o USING (pipe_size),
+LATERAL (VALUES ('pipe_size', g.pipe_size), ('total_bursts', CAST(g.n AS VARCHAR)), ('top_region', r.v),
+                ('top_officer', o.v)) f(field, value)"""
+)
+
+_SHEET_COUNTS = {
+    "Summary": "SELECT 10 + least(5, count(DISTINCT officer_name)) FROM clean",
+    "Raw Data": "SELECT count(*) FROM clean",
+    "Officer Analysis": "SELECT count(DISTINCT officer_name) FROM clean",
+    "Regional Analysis": "SELECT count(DISTINCT region) FROM clean",
+    "Pipe Size Analysis": "SELECT count(DISTINCT pipe_size) FROM clean",
+}
+
+BUILD_REPORT_SQL = with_clean(
+    "\nUNION ALL ".join(
+        f"SELECT '{name}' AS sheet_name, CAST({i} AS BIGINT) AS position, CAST(({q}) AS BIGINT) AS row_count"
+        for i, (name, q) in enumerate(_SHEET_COUNTS.items(), start=1)
+    )
+)
+WRITE_REPORT_SQL = f"SELECT sheet_name, row_count FROM ({BUILD_REPORT_SQL})"

@@ -31,7 +31,7 @@ _PARSE_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
 }
-STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 
 
 def _strict_date(text: Column) -> Column:
@@ -85,3 +85,31 @@ def read_records(posted: DataFrame) -> DataFrame:
     records = parse_records(posted)
     bad = records.where(F.col("problem").isNotNull()).select("batch_id").distinct()
     return records.join(bad, "batch_id", "left_anti").select(*RECORD_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) stating what read_records returns.  DuckDB's
+# JSON check accepts NaN and Infinity tokens, so they are rejected by pattern.
+READ_RECORDS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT batch_id, seq, record,
+         CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' AND ends_with(trim(record), '}}')
+           AND NOT regexp_matches(record, '[:,\\[]\\s*-?(NaN|Infinity)') ELSE false END AS ok_json
+  FROM posted_records
+), p AS (
+  SELECT *, CASE WHEN ok_json THEN json_extract_string(record, '$.burst_date') END AS date_text FROM r
+), flagged AS (
+  SELECT *, NOT ok_json OR (date_text IS NOT NULL AND (NOT regexp_matches(date_text, '{STRICT_DATE_PATTERN}')
+            OR TRY_CAST(date_text AS TIMESTAMP) IS NULL)) AS bad
+  FROM p
+)
+SELECT batch_id, seq,
+       json_extract_string(record, '$.officer_name') AS officer_name,
+       TRY_CAST(date_text AS TIMESTAMP) AS burst_date,
+       json_extract_string(record, '$.pipe_size') AS pipe_size,
+       json_extract_string(record, '$.region') AS region,
+       json_extract_string(record, '$.burst_location') AS burst_location,
+       json_extract_string(record, '$.month') AS month,
+       TRY_CAST(json_extract_string(record, '$.repair_cost') AS DOUBLE) AS repair_cost
+FROM flagged
+WHERE batch_id NOT IN (SELECT batch_id FROM flagged WHERE bad)
+"""
