@@ -1,9 +1,10 @@
 """Bundles: the named tables one view shows, computed from one input.
 
-The cleaned input is checkpointed once into the session's shared checkpoint
-folder, so every table of a bundle reads it instead of re-reading and
-re-cleaning the source, and a lost executor costs a re-read of that
-checkpoint rather than of the whole lineage.
+The cleaned input is written once as a Parquet table in a run folder under
+the session's shared checkpoint folder.  Every table of a bundle reads that
+table - with column pruning and vectorised scans - instead of re-reading and
+re-cleaning the source, and a lost executor costs a re-read of that table
+rather than a recomputation of the whole lineage.
 """
 
 from __future__ import annotations
@@ -27,13 +28,15 @@ from burstlens.operators.summaries import (
     regional_analysis,
 )
 from burstlens.operators.trends import daily_trend, monthly_trend
-from burstlens.session import checkpoint_dir
+from burstlens.session import run_folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in a fresh run folder under
+    the shared checkpoint folder, and read it back."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def summary_bundle(clean: DataFrame, materialized: bool = False) -> dict[str, DataFrame]:
