@@ -22,7 +22,7 @@ from burstlens.operators.trends import daily_trend
 from burstlens.plans.bundles import SUMMARY_BUNDLE_COUNTS, counts_sql, materialize, summary_bundle
 from burstlens.plans.reports import REPORT_SHEETS, sheet
 from burstlens.schema import CLEAN_COLUMNS
-from burstlens.sinks.writers import dataset_name, written_counts
+from burstlens.sinks.writers import dataset_name, write_tables, written_counts
 from burstlens.sources.records import parse_records, read_records
 from burstlens.sources.workbooks import decode_workbooks, ingest_manifest, load_workbooks
 
@@ -38,12 +38,9 @@ BURST_LOG_SUMMARY_SQL = counts_sql({"incidents": "SELECT count(*) FROM clean", *
 def write_summary_bundle(spark: SparkSession, incidents_path: str, out_dir: str) -> dict[str, str]:
     """Write every summary_bundle table of a landed incident table."""
     incidents = spark.read.parquet(incidents_path)
-    written = {}
-    for name, table in summary_bundle(incidents, materialized=True).items():
-        path = _join(out_dir, name)
-        table.write.mode("overwrite").parquet(path)
-        written[name] = path
-    return written
+    tables = summary_bundle(incidents, materialized=True)
+    written = write_tables({name: (table, _join(out_dir, name)) for name, table in tables.items()})
+    return {name: written[name] for name in tables}
 
 
 def burst_log_summary(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
@@ -109,14 +106,15 @@ def posted_records_analytics(spark: SparkSession, posted: DataFrame, out_dir: st
     one dataset partitioned by posting.  Returns ``(batch_id, table_name,
     row_count)`` for every accepted posting and table, zeros included."""
     clean = materialize(clean_posted(read_records(posted)))
-    counts = []
-    for name, table in posting_analytics(clean).items():
-        path = _join(out_dir, name)
-        table.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-        counts.append(
-            spark.read.parquet(path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
-            .select("batch_id", F.lit(name).alias("table_name"), "row_count")
-        )
+    tables = posting_analytics(clean)
+    written = write_tables(
+        {name: (table, _join(out_dir, name)) for name, table in tables.items()}, partition_by=("batch_id",)
+    )
+    counts = [
+        spark.read.parquet(written[name]).groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
+        .select("batch_id", F.lit(name).alias("table_name"), "row_count")
+        for name in tables
+    ]
     postings = clean.select("batch_id").distinct().select(
         "batch_id", F.explode(F.array(*[F.lit(t) for t in ANALYTICS_TABLES])).alias("table_name")
     )
@@ -169,8 +167,10 @@ def posted_records_report(spark: SparkSession, requests: DataFrame, posted: Data
     needed = ok.select("batch_id").distinct()
     clean = materialize(clean_posted(read_records(posted)).join(needed, "batch_id", "left_semi"))
     names = [n for sheets in REPORT_SHEETS.values() for n in sheets]
+    targets = {}
     for name in names:
         wanting = ok.where(F.array_contains("sheets", name)).select("request_id", "batch_id")
         table = sheet(clean, name, by=("batch_id",)).join(wanting, "batch_id")
-        table.write.mode("overwrite").partitionBy("request_id").parquet(_join(out_dir, dataset_name(name)))
+        targets[name] = (table, _join(out_dir, dataset_name(name)))
+    write_tables(targets, partition_by=("request_id",))
     return status.select("request_id", "status", "sheets", "total_records", "error")

@@ -98,6 +98,25 @@ def write_csv(clean: DataFrame, path: str, columns: tuple[str, ...] = EXPORT_COL
     return path
 
 
+def write_tables(tables: dict[str, tuple[DataFrame, str]], fmt: str = "parquet", concurrent: int = 4, partition_by: tuple[str, ...] = ()) -> dict[str, str]:
+    """Write independent tables (``name -> (DataFrame, path)``), overwriting
+    each path.  Up to ``concurrent`` write jobs are submitted at once so the
+    scheduler can overlap their stages instead of leaving executors idle
+    between many small jobs.  Returns ``name -> path``."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item: tuple[str, tuple[DataFrame, str]]) -> tuple[str, str]:
+        name, (table, path) = item
+        writer = table.write.mode("overwrite").format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        return dict(pool.map(write, tables.items()))
+
+
 def dataset_name(*parts: str) -> str:
     """A folder-safe name made of the given parts."""
     return "-".join(re.sub(r"[^0-9A-Za-z_.]+", "_", p).strip("_") for p in parts)
@@ -111,13 +130,12 @@ def write_report(clean: DataFrame, out_dir: str, report_type: str, run_stamp: st
     Returns ``(sheet_name, row_count)`` read back from what was written.
     """
     sheets = build_report(clean, report_type)
-    spark = clean.sparkSession
-    written = {}
-    for name, table in sheets.items():
-        path = f"{out_dir.rstrip('/')}/{dataset_name(report_type, run_stamp, name)}"
-        table.write.mode("overwrite").format(fmt).save(path)
-        written[name] = path
-    return written_counts(spark, written, "sheet_name", fmt)
+    targets = {
+        name: (table, f"{out_dir.rstrip('/')}/{dataset_name(report_type, run_stamp, name)}")
+        for name, table in sheets.items()
+    }
+    written = write_tables(targets, fmt)
+    return written_counts(clean.sparkSession, {n: written[n] for n in sheets}, "sheet_name", fmt)
 
 
 def written_counts(spark: SparkSession, written: dict[str, str], name_column: str = "table_name", fmt: str = "parquet") -> DataFrame:
@@ -142,5 +160,6 @@ __all__ = [
     "write_csv",
     "write_records",
     "write_report",
+    "write_tables",
     "written_counts",
 ]

@@ -96,6 +96,12 @@ def decode_workbooks(listing: DataFrame) -> DataFrame:
         "path",
         F.when(F.col("path").endswith(WORKBOOK_SUFFIX), F.col("content")).alias("content"),
     )
+    # Decoding is per file and CPU-bound: when the listing arrives in fewer
+    # splits than there are cores (a listing table in one row group), spread
+    # the files by path so they decode in parallel.
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    if slim.rdd.getNumPartitions() < cores:
+        slim = slim.repartition(cores, "path")
     return slim.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
