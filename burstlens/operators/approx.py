@@ -1,7 +1,10 @@
 """Approximate figures for very large tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-relative standard deviation.  Heavy hitters use a Misra-Gries summary per
+Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 2%
+target relative standard deviation: 4096 registers, about 1.7% standard
+error, so a 5% error bound holds at three standard errors, and counts below
+a few thousand are near exact (linear counting).  A 1% target quadruples the
+register buffer of every partial aggregate for little practical gain.  Heavy hitters use a Misra-Gries summary per
 partition - a fixed number of counters whatever the data - and the
 summaries are merged by a Spark aggregation.
 """
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from burstlens.operators.grouping import TOTAL, rows
 from burstlens.session import ship_code
 
-HLL_RSD = 0.01
+HLL_RSD = 0.02
 
 
 def approx_overview(df: DataFrame, rsd: float = HLL_RSD) -> DataFrame:
