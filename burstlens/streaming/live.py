@@ -94,23 +94,31 @@ def run_complete(
     return writer.start()
 
 
-def streaming_monthly_trend(spark: SparkSession, source_dir: str, out_path: str, checkpoint_location: str) -> DataFrame:
+def streaming_monthly_trend(
+    spark: SparkSession, source_dir: str, out_path: str, checkpoint_location: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Bring the monthly trend at ``out_path`` up to date with every file in
-    ``source_dir`` and return it."""
-    run_complete(live_monthly_trend(incident_stream(spark, source_dir, 1)), out_path, checkpoint_location).awaitTermination()
+    ``source_dir`` and return it.  ``files_per_trigger`` caps the files one
+    micro-batch takes (a rate limit); by default a batch takes all that landed."""
+    stream = incident_stream(spark, source_dir, files_per_trigger)
+    run_complete(live_monthly_trend(stream), out_path, checkpoint_location).awaitTermination()
     return spark.read.parquet(out_path)
 
 
-def streaming_officer_counts(spark: SparkSession, source_dir: str, out_path: str, checkpoint_location: str) -> DataFrame:
+def streaming_officer_counts(
+    spark: SparkSession, source_dir: str, out_path: str, checkpoint_location: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Bring the per-officer counts at ``out_path`` up to date and return them."""
-    run_complete(live_officer_counts(incident_stream(spark, source_dir, 1)), out_path, checkpoint_location).awaitTermination()
+    stream = incident_stream(spark, source_dir, files_per_trigger)
+    run_complete(live_officer_counts(stream), out_path, checkpoint_location).awaitTermination()
     return spark.read.parquet(out_path)
 
 
-def streaming_overview(spark: SparkSession, source_dir: str, out_path: str, checkpoint_location: str) -> DataFrame:
+def streaming_overview(
+    spark: SparkSession, source_dir: str, out_path: str, checkpoint_location: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Bring the overview row at ``out_path`` up to date and return it."""
-    query = run_complete(
-        live_value_counts(incident_stream(spark, source_dir, 1)), out_path, checkpoint_location, overview_from_value_counts
-    )
+    stream = incident_stream(spark, source_dir, files_per_trigger)
+    query = run_complete(live_value_counts(stream), out_path, checkpoint_location, overview_from_value_counts)
     query.awaitTermination()
     return spark.read.parquet(out_path)
