@@ -16,6 +16,30 @@ HEADER_RULES = (
 )
 
 
+# Columns that identify rows and are never renamed by the header rules.
+EXEMPT_COLUMNS = ("source_file", "row_id")
+
+
+def normalize_name(name: object) -> str:
+    """Python form of ``normalize_header`` for column names (metadata held
+    by the driver, not data): non-text names are only stringified."""
+    import re
+
+    if not isinstance(name, str):
+        return str(name)
+    return re.sub(r"[^\w]+", "_", name.lower().strip())
+
+
+def map_name(normalized: str, overrides: dict[str, str] | None = None) -> str:
+    """Python form of ``map_header`` with optional explicit overrides."""
+    if overrides and normalized in overrides:
+        return overrides[normalized]
+    for needles, field in HEADER_RULES:
+        if any(n in normalized for n in needles):
+            return field
+    return normalized
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -28,10 +52,14 @@ def normalize_header(c: Column | str) -> Column:
     return F.regexp_replace(stripped, r"[^\p{L}\p{N}_]+", "_")
 
 
-def map_header(normalized: Column | str) -> Column:
-    """Canonical field for a normalised header, or the header itself."""
+def map_header(normalized: Column | str, overrides: dict[str, str] | None = None) -> Column:
+    """Canonical field for a normalised header, or the header itself.
+    ``overrides`` (normalised header -> name) win over the rules."""
     h = _col(normalized)
     expr = None
+    if overrides:
+        lookup = F.create_map(*[F.lit(x) for kv in overrides.items() for x in kv])
+        expr = F.when(lookup[h].isNotNull(), lookup[h])
     for needles, field in HEADER_RULES:
         cond = h.contains(needles[0])
         for needle in needles[1:]:

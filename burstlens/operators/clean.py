@@ -31,6 +31,27 @@ _CANONICAL_TYPES = {
 }
 
 
+class HeaderCollision(ValueError):
+    """Two columns would get the same name under the header rules."""
+
+
+def conform_headers(df: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Rename any table's columns onto the canonical fields: normalise each
+    name, then apply the header rules (``overrides`` first).  ``source_file``
+    and ``row_id`` are kept as they are.  Raises ``HeaderCollision`` naming
+    both columns when two would get the same name."""
+    from burstlens.functions.headers import EXEMPT_COLUMNS, map_name, normalize_name
+
+    names: dict[str, str] = {}
+    for original in df.columns:
+        target = original if original in EXEMPT_COLUMNS else map_name(normalize_name(original), overrides)
+        if target in names.values():
+            other = next(k for k, v in names.items() if v == target)
+            raise HeaderCollision(f"columns {other!r} and {original!r} both map to {target!r}; pass an override")
+        names[original] = target
+    return df.select(*[F.col(f"`{c}`").alias(t) for c, t in names.items()])
+
+
 def ensure_columns(df: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
     """Add every absent canonical field as an all-null column."""
     fields = dict(_CANONICAL_TYPES if fields is None else fields)
@@ -143,7 +164,9 @@ def unparsed_dates(raw: DataFrame, day_first: bool = False) -> DataFrame:
 
 __all__ = [
     "CANONICAL_FIELDS",
+    "HeaderCollision",
     "clean_columns",
+    "conform_headers",
     "clean_incidents",
     "ensure_columns",
     "fill_unknown",

@@ -108,14 +108,15 @@ def decode_workbooks(listing: DataFrame) -> DataFrame:
 # Header handling ------------------------------------------------------------
 
 
-def mapped_headers(headers: Column) -> Column:
-    """Canonical names of a file's headers, as an array."""
-    return F.transform(headers, lambda h: map_header(normalize_header(h)))
+def mapped_headers(headers: Column, overrides: dict[str, str] | None = None) -> Column:
+    """Canonical names of a file's headers, as an array.  ``overrides``
+    (normalised header -> name) win over the header rules."""
+    return F.transform(headers, lambda h: map_header(normalize_header(h), overrides))
 
 
-def has_collision(headers: Column) -> Column:
+def has_collision(headers: Column, overrides: dict[str, str] | None = None) -> Column:
     """True when two headers of the file map to the same name."""
-    mapped = mapped_headers(headers)
+    mapped = mapped_headers(headers, overrides)
     return F.size(mapped) != F.size(F.array_distinct(mapped))
 
 
@@ -131,21 +132,21 @@ def normalize_headers(decoded: DataFrame) -> DataFrame:
     )
 
 
-def map_headers(decoded: DataFrame) -> DataFrame:
+def map_headers(decoded: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """``normalize_headers`` plus the mapped name and a collision flag.
 
     The window runs over header cells only (files times columns).
     """
-    headers = normalize_headers(decoded).withColumn("mapped", map_header("normalized"))
+    headers = normalize_headers(decoded).withColumn("mapped", map_header("normalized", overrides))
     same = Window.partitionBy("source_file", "mapped")
     return headers.withColumn("collision", F.count(F.lit(1)).over(same) > 1)
 
 
-def file_status(decoded: DataFrame) -> DataFrame:
+def file_status(decoded: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """Per file: final status (decode status, then header collisions),
     error text and record count."""
     files = decoded.where(F.col("is_file"))
-    collision = (F.col("status") == "ok") & has_collision(F.col("headers"))
+    collision = (F.col("status") == "ok") & has_collision(F.col("headers"), overrides)
     status = F.when(collision, F.lit("error")).otherwise(F.col("status"))
     error = F.when(collision, F.lit("two headers map to the same field")).otherwise(F.col("error"))
     return files.select(
@@ -157,9 +158,9 @@ def file_status(decoded: DataFrame) -> DataFrame:
     )
 
 
-def ingest_manifest(decoded: DataFrame) -> DataFrame:
+def ingest_manifest(decoded: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """One row per file: id (SHA-256 of the path), status, error, records."""
-    return file_status(decoded).select(
+    return file_status(decoded, overrides).select(
         F.sha2(F.col("source_file"), 256).alias("file_id"),
         "source_file",
         "status",
@@ -168,10 +169,10 @@ def ingest_manifest(decoded: DataFrame) -> DataFrame:
     )
 
 
-def ensure_columns_report(decoded: DataFrame) -> DataFrame:
+def ensure_columns_report(decoded: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """Five rows per loadable file: whether it supplies each canonical field."""
-    ok = file_status(decoded).where(F.col("status") == "ok")
-    mapped = mapped_headers(F.col("headers"))
+    ok = file_status(decoded, overrides).where(F.col("status") == "ok")
+    mapped = mapped_headers(F.col("headers"), overrides)
     fields = F.array(*[F.lit(f) for f in CANONICAL_FIELDS])
     return ok.select(
         "source_file",
@@ -197,12 +198,12 @@ def scan_workbooks(decoded: DataFrame) -> DataFrame:
     )
 
 
-def workbook_rows(decoded: DataFrame) -> DataFrame:
+def workbook_rows(decoded: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """Raw incident rows of the loadable workbooks: the five canonical fields
     as text (null when the file lacks one), ``source_file`` and ``row_id``
     (sheet row minus one).  Files with colliding headers give no rows."""
-    rows = decoded.where(~F.col("is_file") & ~has_collision(F.col("headers")))
-    mapped = mapped_headers(F.col("headers"))
+    rows = decoded.where(~F.col("is_file") & ~has_collision(F.col("headers"), overrides))
+    mapped = mapped_headers(F.col("headers"), overrides)
 
     def field(name: str) -> Column:
         pos = F.array_position(mapped, F.lit(name))
@@ -215,10 +216,10 @@ def workbook_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def load_workbooks(decoded: DataFrame) -> DataFrame:
+def load_workbooks(decoded: DataFrame, overrides: dict[str, str] | None = None, day_first: bool = False) -> DataFrame:
     """Cleaned incident rows of every loadable workbook."""
-    exprs = clean_columns()
-    raw = workbook_rows(decoded)
+    exprs = clean_columns(day_first)
+    raw = workbook_rows(decoded, overrides)
     return raw.select(
         "source_file",
         "row_id",

@@ -101,3 +101,22 @@ def test_ensure_columns_report(decoded):
     present = {(r.source_file, r.field): r.present for r in workbooks.ensure_columns_report(decoded).collect()}
     assert all(present[("/in/a.xlsx", f)] for f in ("officer_name", "burst_date", "pipe_size", "region", "burst_location"))
     assert present[("/in/empty.xlsx", "pipe_size")] is False
+
+
+def test_overrides_resolve_a_collision(decoded):
+    overrides = {"time": "burst_time"}
+    status = {r.source_file: r.status for r in workbooks.ingest_manifest(decoded, overrides).collect()}
+    assert status["/in/clash.xlsx"] == "ok"
+    rows = workbooks.load_workbooks(decoded, overrides).where("source_file = '/in/clash.xlsx'").collect()
+    assert [(r.officer_name, r.burst_date.day) for r in rows] == [("Cy", 1)]
+
+
+def test_conform_headers_of_a_table(spark):
+    from burstlens.operators.clean import HeaderCollision, conform_headers
+
+    df = spark.createDataFrame([(1, "Ada", "2024-01-05", "North")], "row_id long, `Officer Name` string, `Date of Burst` string, `Service Area` string")
+    assert conform_headers(df).columns == ["row_id", "officer_name", "burst_date", "region"]
+    clash = spark.createDataFrame([("a", "b")], "`Date` string, `Time` string")
+    with pytest.raises(HeaderCollision, match="'Date' and 'Time'"):
+        conform_headers(clash)
+    assert conform_headers(clash, {"time": "burst_time"}).columns == ["burst_date", "burst_time"]
