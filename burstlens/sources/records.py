@@ -40,8 +40,13 @@ def _strict_date(text: Column) -> Column:
 
 def parse_records(posted: DataFrame) -> DataFrame:
     """One row per distinct ``(batch_id, seq)`` with the typed fields and a
-    ``problem`` column naming what is wrong with the record, if anything."""
-    one = posted.dropDuplicates(["batch_id", "seq"])
+    ``problem`` column naming what is wrong with the record, if anything.
+
+    Rows repeating a ``(batch_id, seq)`` are copies, so a hash ``distinct``
+    over the three columns removes them; rows without a posting id belong to
+    no posting and are left out.
+    """
+    one = posted.where(F.col("batch_id").isNotNull()).select("batch_id", "seq", "record").distinct()
     parsed = one.select(
         "batch_id",
         "seq",
