@@ -29,6 +29,7 @@ NULL_TEXTS = frozenset(
 BUILTIN_DATE_FORMATS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
 
 _DAY_ZERO = datetime(1899, 12, 30)
+_DAY_ZERO_1904 = datetime(1904, 1, 1)
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
@@ -49,10 +50,12 @@ def column_index(letters: str) -> int:
     return n - 1
 
 
-def serial_to_text(serial: float) -> str:
-    """A 1900-system day serial as ``yyyy-MM-dd HH:mm:ss``, to the second."""
+def serial_to_text(serial: float, date1904: bool = False) -> str:
+    """A day serial as ``yyyy-MM-dd HH:mm:ss``, to the second.  Day 0 is
+    1899-12-30, or 1904-01-01 for workbooks in the 1904 date system."""
     seconds = round(serial * 86400.0)
-    return (_DAY_ZERO + timedelta(seconds=seconds)).strftime("%Y-%m-%d %H:%M:%S")
+    base = _DAY_ZERO_1904 if date1904 else _DAY_ZERO
+    return (base + timedelta(seconds=seconds)).strftime("%Y-%m-%d %H:%M:%S")
 
 
 def number_to_text(raw: str) -> str:
@@ -81,10 +84,15 @@ def _text_of(elem) -> str:
     return "".join(parts)
 
 
-def _first_sheet_path(zf: zipfile.ZipFile, names: set[str]) -> str:
+def _first_sheet_path(zf: zipfile.ZipFile, names: set[str]) -> tuple[str, bool]:
+    """Path of the first sheet, and whether the workbook counts dates in the
+    1904 system."""
     if "xl/workbook.xml" not in names:
         raise WorkbookError("no xl/workbook.xml")
     root = ElementTree.fromstring(zf.read("xl/workbook.xml"))
+    date1904 = any(
+        _local(e.tag) == "workbookPr" and e.get("date1904", "0").lower() in ("1", "true") for e in root.iter()
+    )
     sheets = [e for e in root.iter() if _local(e.tag) == "sheet"]
     if not sheets:
         raise WorkbookError("workbook has no sheets")
@@ -100,7 +108,7 @@ def _first_sheet_path(zf: zipfile.ZipFile, names: set[str]) -> str:
     path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
     if path not in names:
         raise WorkbookError(f"first sheet {path} is missing")
-    return path
+    return path, date1904
 
 
 def _shared_strings(zf: zipfile.ZipFile, names: set[str]) -> list[str]:
@@ -133,7 +141,7 @@ def _date_styles(zf: zipfile.ZipFile, names: set[str]) -> set[int]:
     return styles
 
 
-def _cell_text(cell, shared: list[str], date_styles: set[int]) -> str | None:
+def _cell_text(cell, shared: list[str], date_styles: set[int], date1904: bool = False) -> str | None:
     kind = cell.get("t", "n")
     value = None
     for child in cell:
@@ -156,7 +164,7 @@ def _cell_text(cell, shared: list[str], date_styles: set[int]) -> str | None:
         return None
     style = int(cell.get("s", "0"))
     if style in date_styles:
-        return serial_to_text(float(value))
+        return serial_to_text(float(value), date1904)
     return number_to_text(value)
 
 
@@ -172,7 +180,7 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         names = set(zf.namelist())
-        sheet = _first_sheet_path(zf, names)
+        sheet, date1904 = _first_sheet_path(zf, names)
         shared = _shared_strings(zf, names)
         date_styles = _date_styles(zf, names)
         stream = zf.open(sheet)
@@ -194,7 +202,7 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                 ref = _CELL_REF.match(cell.get("r", ""))
                 col = column_index(ref.group(1)) if ref else next_col
                 next_col = col + 1
-                text = _cell_text(cell, shared, date_styles)
+                text = _cell_text(cell, shared, date_styles, date1904)
                 if row_number == 1:
                     if text not in (None, ""):
                         cells[col] = text

@@ -120,3 +120,14 @@ def test_conform_headers_of_a_table(spark):
     with pytest.raises(HeaderCollision, match="'Date' and 'Time'"):
         conform_headers(clash)
     assert conform_headers(clash, {"time": "burst_time"}).columns == ["burst_date", "burst_time"]
+
+
+def test_custom_date_formats_and_the_1904_system():
+    from burstlens.sources.xlsx import read_first_sheet
+
+    custom = xlsx([["Date", "Cost"], [45296.5, 12.5]], date_columns=(0,), date_format='dd"/"mm"/"yyyy hh:mm')
+    assert dict(read_first_sheet(custom))[2] == {0: "2024-01-05 12:00:00", 1: "12.5"}
+    money = xlsx([["Cost"], [45296.5]], date_columns=(0,), date_format='"£"#,##0.00')
+    assert dict(read_first_sheet(money))[2] == {0: "45296.5"}
+    old = xlsx([["Date"], [43834.0]], date_columns=(0,), date1904=True)
+    assert dict(read_first_sheet(old))[2] == {0: "2024-01-05 00:00:00"}

@@ -19,7 +19,14 @@ def _col(i: int) -> str:
     return s
 
 
-def xlsx(rows: list[list], shared: bool = True, date_columns: tuple[int, ...] = (), second_sheet: list[list] | None = None) -> bytes:
+def xlsx(
+    rows: list[list],
+    shared: bool = True,
+    date_columns: tuple[int, ...] = (),
+    second_sheet: list[list] | None = None,
+    date_format: str | None = None,
+    date1904: bool = False,
+) -> bytes:
     """A workbook whose first sheet holds ``rows`` (None is a blank cell).
 
     Strings go to the shared-string table (or inline), numbers in
@@ -57,11 +64,16 @@ def xlsx(rows: list[list], shared: bool = True, date_columns: tuple[int, ...] =
     sst = "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in strings)
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_REL}"><sheets>{sheet_entries}</sheets></workbook>')
+        pr = '<workbookPr date1904="1"/>' if date1904 else ""
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_REL}">{pr}<sheets>{sheet_entries}</sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>')
+        fmt_id, custom = (22, "") if date_format is None else (
+            164, f'<numFmts count="1"><numFmt numFmtId="164" formatCode="{escape(date_format, {'"': '&quot;'})}"/></numFmts>'
+        )
         z.writestr(
             "xl/styles.xml",
-            f'<styleSheet xmlns="{_MAIN}"><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs></styleSheet>',
+            f'<styleSheet xmlns="{_MAIN}">{custom}<cellXfs count="2"><xf numFmtId="0"/>'
+            f'<xf numFmtId="{fmt_id}" applyNumberFormat="1"/></cellXfs></styleSheet>',
         )
         z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{sst}</sst>')
         for i, s in enumerate(sheets, start=1):
