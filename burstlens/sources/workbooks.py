@@ -44,29 +44,46 @@ def _decoded_file(path, status, error=None, last_row=None, headers=None) -> dict
 
 def _decode_one(path: str, content) -> Iterator[dict]:
     """File record first, then one record per data row 2..last (inner blank
-    rows included, as empty cell lists)."""
+    rows included, as empty cell lists).
+
+    The sheet is read twice: once to check the whole file and find its
+    header and last row, once to stream the rows, so a file that fails
+    part-way yields no rows and memory stays flat however long the sheet.
+    """
     if not path.endswith(WORKBOOK_SUFFIX):
         yield _decoded_file(path, "unsupported", f"not a {WORKBOOK_SUFFIX} file")
         return
+    data = bytes(content) if content is not None else b""
+    header_cells: dict[int, str] = {}
+    last_row = 1
     try:
-        rows = list(read_first_sheet(bytes(content) if content is not None else b""))
+        for r, cells in read_first_sheet(data):
+            if r == 1:
+                header_cells = cells
+            else:
+                last_row = r
     except WorkbookError as exc:
         yield _decoded_file(path, "error", str(exc))
         return
-    header_cells = rows[0][1] if rows and rows[0][0] == 1 else {}
     width = max(header_cells) + 1 if header_cells else 0
     headers = [header_cells.get(i, f"Unnamed: {i}") for i in range(width)]
-    data = [(r, c) for r, c in rows if r > 1]
-    last_row = data[-1][0] if data else 1
     yield _decoded_file(path, "ok", None, last_row, headers)
-    present = dict(data)
-    for r in range(2, last_row + 1):
-        cells = present.get(r, {})
-        values = [cells.get(i) for i in range(max(cells) + 1)] if cells else []
-        yield {
-            "source_file": path, "is_file": False, "status": None, "error": None,
-            "last_row": None, "headers": headers, "sheet_row": r, "cells": values,
-        }
+    expected = 2
+    for r, cells in read_first_sheet(data):
+        if r == 1:
+            continue
+        for blank in range(expected, r):
+            yield _row_record(path, headers, blank, {})
+        yield _row_record(path, headers, r, cells)
+        expected = r + 1
+
+
+def _row_record(path: str, headers: list[str], row: int, cells: dict[int, str]) -> dict:
+    values = [cells.get(i) for i in range(max(cells) + 1)] if cells else []
+    return {
+        "source_file": path, "is_file": False, "status": None, "error": None,
+        "last_row": None, "headers": headers, "sheet_row": row, "cells": values,
+    }
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
