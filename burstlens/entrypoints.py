@@ -141,6 +141,10 @@ def officer_records(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.officer_records(cleaned(spark, folder))
 
 
+def officer_records_flat(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.officer_records_flat(cleaned(spark, folder))
+
+
 def region_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.region_summary(cleaned(spark, folder))
 

@@ -68,6 +68,17 @@ def officer_records(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def officer_records_flat(df: DataFrame) -> DataFrame:
+    """Each officer's rows as flat rows numbered 1..n in drill-down order
+    (date with nulls last, source file, row id): the same content as
+    ``officer_records`` without building any officer's rows in one task."""
+    from burstlens.operators.numbering import number_rows
+
+    order = [F.col("burst_date").asc_nulls_last(), F.col("source_file").asc(), F.col("row_id").asc()]
+    rows_ = df.select("officer_name", *RECORD_FIELDS)
+    return number_rows(rows_, order, by=("officer_name",)).select("officer_name", "position", *RECORD_FIELDS)
+
+
 def region_summary(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per region: rows, top officer, most common size, distinct officers."""
     return df.groupBy(*by, "region").agg(
@@ -271,6 +282,12 @@ REGION_SHARE_SQL = with_clean(
     f"""SELECT region, total_bursts, {_share_sql('total_bursts', 'sum(total_bursts) OVER ()', 1)} AS percentage
 FROM (SELECT region, count(*) AS total_bursts FROM clean GROUP BY 1)"""
 )
+OFFICER_RECORDS_FLAT_SQL = with_clean(
+    """SELECT officer_name,
+       row_number() OVER (PARTITION BY officer_name ORDER BY burst_date NULLS LAST, source_file, row_id) AS position,
+       row_id, source_file, burst_date, pipe_size, region, burst_location, month
+FROM clean"""
+)
 OFFICER_COUNTS_SQL = with_clean("SELECT officer_name, count(*) AS total_bursts FROM clean GROUP BY 1")
 REGION_COUNTS_SQL = with_clean("SELECT region, count(*) AS total_bursts FROM clean GROUP BY 1")
 PIPE_SIZE_COUNTS_SQL = with_clean("SELECT pipe_size, count(*) AS total_bursts FROM clean GROUP BY 1")
