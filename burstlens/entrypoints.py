@@ -9,12 +9,19 @@ session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burstlens.operators import approx, clean, profile, ranking, summaries, trends
 from burstlens.operators.grouping import count_by
-from burstlens.plans import bundles, reports
+from burstlens.plans import bundles, jobs, reports
+from burstlens.plans.bundles import materialize
 from burstlens.schema import CLEAN_COLUMNS
+from burstlens.session import run_folder
+from burstlens.sinks import writers
+from burstlens.sources import records, workbooks
 from burstlens.sources.tables import read_table
 
 DEFAULT_OFFICER = "Tamsin Quenby"
@@ -255,7 +262,7 @@ def display_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_report(spark: SparkSession, folder: str, report_type: str = "all") -> DataFrame:
-    sheets = reports.build_report(bundles.materialize(cleaned(spark, folder)), report_type)
+    sheets = reports.build_report(materialize(cleaned(spark, folder)), report_type)
     return bundles.table_row_counts(sheets, name_column="sheet_name", with_position=True)
 
 
@@ -271,38 +278,26 @@ def analytics_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.sources import workbooks
-
     return workbooks.decode_workbooks(read_table(spark, folder, "workbook_uploads"))
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.sources import workbooks
-
     return workbooks.scan_workbooks(_decoded(spark, folder))
 
 
 def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.sources import workbooks
-
     return workbooks.ingest_manifest(_decoded(spark, folder))
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.sources import workbooks
-
     return workbooks.normalize_headers(_decoded(spark, folder))
 
 
 def map_headers(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.sources import workbooks
-
     return workbooks.map_headers(_decoded(spark, folder))
 
 
 def ensure_columns(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.sources import workbooks
-
     return workbooks.ensure_columns_report(_decoded(spark, folder))
 
 
@@ -310,78 +305,49 @@ def ensure_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.sources import records
-
     return records.read_records(read_table(spark, folder, "posted_records"))
 
 
 def rejected_postings(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.sources import records
-
     return records.rejected_postings(read_table(spark, folder, "posted_records"))
 
 
 # Jobs that write datasets ---------------------------------------------------
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    from burstlens.session import run_folder
-
-    return run_folder(spark, job)
-
-
 def write_records(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from burstlens.sinks import writers
-
-    path = writers.write_records(cleaned(spark, folder), _run_folder(spark, "write_records"))
+    path = writers.write_records(cleaned(spark, folder), run_folder(spark, "write_records"))
     lines = spark.read.text(path)
     return lines.select(F.get_json_object("value", "$.row_id").cast("bigint").alias("row_id"), F.col("value").alias("record"))
 
 
 def write_csv(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.sinks import writers
-
     df = cleaned(spark, folder)
-    writers.write_csv(df, _run_folder(spark, "write_csv"))
+    writers.write_csv(df, run_folder(spark, "write_csv"))
     return writers.csv_lines(df)
 
 
 def write_report(spark: SparkSession, folder: str, report_type: str = "all", run_stamp: str | None = None) -> DataFrame:
-    from datetime import datetime, timezone
-
-    from burstlens.plans.bundles import materialize
-    from burstlens.sinks import writers
-
     stamp = run_stamp or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     df = materialize(cleaned(spark, folder))
-    return writers.write_report(df, _run_folder(spark, "write_report"), report_type, stamp)
+    return writers.write_report(df, run_folder(spark, "write_report"), report_type, stamp)
 
 
 def burst_log_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.plans import jobs
-
-    return jobs.burst_log_summary(spark, burst_log(spark, folder), _run_folder(spark, "burst_log_summary"))
+    return jobs.burst_log_summary(spark, burst_log(spark, folder), run_folder(spark, "burst_log_summary"))
 
 
 def workbook_upload_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.plans import jobs
-
     listing = read_table(spark, folder, "workbook_uploads")
-    return jobs.workbook_upload_summary(spark, listing, _run_folder(spark, "workbook_upload_summary"))
+    return jobs.workbook_upload_summary(spark, listing, run_folder(spark, "workbook_upload_summary"))
 
 
 def posted_records_analytics(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.plans import jobs
-
     posted = read_table(spark, folder, "posted_records")
-    return jobs.posted_records_analytics(spark, posted, _run_folder(spark, "posted_records_analytics"))
+    return jobs.posted_records_analytics(spark, posted, run_folder(spark, "posted_records_analytics"))
 
 
 def posted_records_report(spark: SparkSession, folder: str) -> DataFrame:
-    from burstlens.plans import jobs
-
     requests = read_table(spark, folder, "report_requests")
     posted = read_table(spark, folder, "posted_records")
-    return jobs.posted_records_report(spark, requests, posted, _run_folder(spark, "posted_records_report"))
+    return jobs.posted_records_report(spark, requests, posted, run_folder(spark, "posted_records_report"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from burstlens.functions import size_with_unit
 from burstlens.operators.clean import with_clean
-from burstlens.operators.grouping import TOTAL, rows
+from burstlens.operators.grouping import TOTAL, count_by, rows
 from burstlens.operators.ranking import sort_incidents, top_officers
 from burstlens.operators.summaries import (
     officer_report,
@@ -18,7 +18,6 @@ from burstlens.operators.summaries import (
     region_summary,
 )
 from burstlens.operators.trends import daily_trend
-from burstlens.operators.grouping import count_by
 from burstlens.schema import UNKNOWN
 
 # Report types and the sheets each one holds, in sheet order.
