@@ -51,7 +51,7 @@ def _decode_one(path: str, content) -> Iterator[dict]:
     part-way yields no rows and memory stays flat however long the sheet.
     """
     if not path.endswith(WORKBOOK_SUFFIX):
-        yield _decoded_file(path, "unsupported", f"not a {WORKBOOK_SUFFIX} file")
+        yield _decoded_file(path, "unsupported")
         return
     data = bytes(content) if content is not None else b""
     header_cells: dict[int, str] = {}

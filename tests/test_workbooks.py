@@ -68,7 +68,9 @@ def test_manifest(decoded):
     assert got["/in/clash.xlsx"][0] == "error"
     assert got["/in/broken.xlsx"][0] == "error" and got["/in/zero.xlsx"][0] == "error"
     for name in ("/in/old.xls", "/in/upper.XLSX", "/in/notes.txt"):
-        assert got[name] == ("unsupported", None, False)
+        assert got[name] == ("unsupported", None, True)
+    # the error text is present exactly on error rows
+    assert all((status == "error") == (not no_error) for status, _, no_error in got.values())
 
 
 def test_scan_cells(decoded):
