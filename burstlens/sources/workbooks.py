@@ -33,6 +33,7 @@ DECODED_SCHEMA = (
 )
 
 _ROWS_PER_BATCH = 5000
+_BUFFERED_ROWS = 100_000
 
 
 def _decoded_file(path, status, error=None, last_row=None, headers=None) -> dict:
@@ -46,9 +47,10 @@ def _decode_one(path: str, content) -> Iterator[dict]:
     """File record first, then one record per data row 2..last (inner blank
     rows included, as empty cell lists).
 
-    The sheet is read twice: once to check the whole file and find its
-    header and last row, once to stream the rows, so a file that fails
-    part-way yields no rows and memory stays flat however long the sheet.
+    The whole sheet is checked before any row is emitted, so a file that
+    fails part-way yields no rows.  Rows of sheets up to ``_BUFFERED_ROWS``
+    are kept from that check; longer sheets are read a second time to
+    stream their rows, so memory stays flat however long the sheet.
     """
     if not path.endswith(WORKBOOK_SUFFIX):
         yield _decoded_file(path, "unsupported")
@@ -56,22 +58,26 @@ def _decode_one(path: str, content) -> Iterator[dict]:
     data = bytes(content) if content is not None else b""
     header_cells: dict[int, str] = {}
     last_row = 1
+    buffered: list[tuple[int, dict[int, str]]] | None = []
     try:
         for r, cells in read_first_sheet(data):
             if r == 1:
                 header_cells = cells
-            else:
-                last_row = r
+                continue
+            last_row = r
+            if buffered is not None:
+                buffered.append((r, cells))
+                if len(buffered) > _BUFFERED_ROWS:
+                    buffered = None
     except WorkbookError as exc:
         yield _decoded_file(path, "error", str(exc))
         return
     width = max(header_cells) + 1 if header_cells else 0
     headers = [header_cells.get(i, f"Unnamed: {i}") for i in range(width)]
     yield _decoded_file(path, "ok", None, last_row, headers)
+    rows = buffered if buffered is not None else ((r, c) for r, c in read_first_sheet(data) if r > 1)
     expected = 2
-    for r, cells in read_first_sheet(data):
-        if r == 1:
-            continue
+    for r, cells in rows:
         for blank in range(expected, r):
             yield _row_record(path, headers, blank, {})
         yield _row_record(path, headers, r, cells)

@@ -133,3 +133,13 @@ def test_custom_date_formats_and_the_1904_system():
     assert dict(read_first_sheet(money))[2] == {0: "45296.5"}
     old = xlsx([["Date"], [43834.0]], date_columns=(0,), date1904=True)
     assert dict(read_first_sheet(old))[2] == {0: "2024-01-05 00:00:00"}
+
+
+def test_long_sheets_stream_the_same_rows(monkeypatch):
+    from burstlens.sources import workbooks as wb
+
+    buffered = list(wb._decode_one("/in/a.xlsx", A))
+    monkeypatch.setattr(wb, "_BUFFERED_ROWS", 1)
+    streamed = list(wb._decode_one("/in/a.xlsx", A))
+    assert buffered == streamed
+    assert [r["sheet_row"] for r in streamed[1:]] == [2, 3, 4, 5]
