@@ -11,6 +11,58 @@ from burstlens.operators.grouping import rows
 from burstlens.schema import UNKNOWN
 
 
+def headline_figures(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Every headline figure in one aggregation pass (one row, or one per
+    ``by`` group): rows, distinct officers/regions/sizes, first and last
+    burst, and the missing-value counts.  ``overview``, ``date_range`` and
+    ``missing_data`` can all be read off this row."""
+    officer, date = F.col("officer_name"), F.col("burst_date")
+    return df.groupBy(*by).agg(
+        rows().alias("total"),
+        F.count_distinct("officer_name").alias("officers"),
+        F.count_distinct("region").alias("regions"),
+        F.count_distinct("pipe_size").alias("sizes"),
+        F.min(date).alias("lo"),
+        F.max(date).alias("hi"),
+        F.count_if(officer.isNull()).alias("officer_null"),
+        F.count_if(officer.isNull() | (officer == UNKNOWN)).alias("officer_unknown"),
+        F.count_if(date.isNull()).alias("date_null"),
+        F.count_if(F.col("pipe_size") == UNKNOWN).alias("size_unknown"),
+        F.count_if(F.col("region") == UNKNOWN).alias("region_unknown"),
+        F.count_if(F.col("burst_location") == UNKNOWN).alias("location_unknown"),
+    )
+
+
+def overview_from_headline(headline: DataFrame) -> DataFrame:
+    return headline.select(
+        F.col("total").alias("total_bursts"),
+        F.col("total").alias("total_records"),
+        F.col("officers").alias("unique_officers"),
+        F.col("regions").alias("unique_regions"),
+        F.col("sizes").alias("unique_pipe_sizes"),
+    )
+
+
+def date_range_from_headline(headline: DataFrame) -> DataFrame:
+    return headline.select(
+        F.coalesce(F.date_format("lo", "yyyy-MM-dd"), F.lit(UNKNOWN)).alias("start_date"),
+        F.coalesce(F.date_format("hi", "yyyy-MM-dd"), F.lit(UNKNOWN)).alias("end_date"),
+    )
+
+
+def missing_data_from_headline(headline: DataFrame) -> DataFrame:
+    return headline.select(
+        F.stack(
+            F.lit(5),
+            F.lit("officer_name"), "officer_null", "officer_unknown",
+            F.lit("burst_date"), "date_null", "date_null",
+            F.lit("pipe_size"), "size_unknown", "size_unknown",
+            F.lit("region"), "region_unknown", "region_unknown",
+            F.lit("burst_location"), "location_unknown", "location_unknown",
+        ).alias("field", "missing_count", "null_or_unknown_count")
+    )
+
+
 def overview(df: DataFrame) -> DataFrame:
     """One row: total rows and exact distinct officers, regions and sizes."""
     return df.agg(

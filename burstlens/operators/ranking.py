@@ -22,8 +22,13 @@ def top_officers(df: DataFrame, k: int = 10, by: tuple[str, ...] = ()) -> DataFr
     Without groups this plans as a partial count plus
     ``TakeOrderedAndProject`` over the aggregated rows.
     """
+    return top_of_counts(count_by(df, *by, "officer_name"), k, by)
+
+
+def top_of_counts(counts: DataFrame, k: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """The first ``k`` rows of per-officer counts ``(*by, officer_name,
+    total_bursts)`` by count, then name, numbered from 1."""
     order = [F.col(TOTAL).desc(), F.col("officer_name").asc()]
-    counts = count_by(df, *by, "officer_name")
     if not by:
         return rank_rows(counts.orderBy(*order).limit(k), order).select("officer_name", TOTAL, "position")
     ranked = rank_rows(counts, order, partition=list(by))

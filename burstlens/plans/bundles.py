@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.operators.clean import with_clean
-from burstlens.operators.grouping import count_by, rows
-from burstlens.operators.profile import date_range, missing_data, overview
-from burstlens.operators.ranking import sort_incidents, top_officers
+from burstlens.operators.grouping import TOTAL, count_by, rows
+from burstlens.operators.profile import (
+    date_range_from_headline,
+    headline_figures,
+    missing_data_from_headline,
+    overview_from_headline,
+)
+from burstlens.operators.ranking import sort_incidents, top_of_counts
 from burstlens.operators.summaries import (
     officer_performance,
     officer_pipe_size_counts,
@@ -39,27 +44,55 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def summary_bundle(clean: DataFrame, materialized: bool = False) -> dict[str, DataFrame]:
-    """Everything the upload view shows, as named tables over one input."""
-    df = clean if materialized else materialize(clean)
+SUMMARY_BUNDLE_TABLES = (
+    "raw_data", "grouped_data", "officer_pipe_size_counts", "officer_records", "overview", "date_range",
+    "missing_data", "region_counts", "pipe_size_counts", "top_officers", "region_summary",
+    "pipe_size_summary", "monthly_trends", "total_records",
+)
+
+
+def summary_bundle_bases(df: DataFrame) -> dict[str, DataFrame]:
+    """The summary tables that need a pass over the incidents, plus the
+    one-row ``headline`` figures the others are read from."""
     return {
         "raw_data": sort_incidents(df),
         "grouped_data": officer_summary(df),
         "officer_pipe_size_counts": officer_pipe_size_counts(df),
         "officer_records": officer_records(df),
-        "overview": overview(df),
-        "date_range": date_range(df),
-        "missing_data": missing_data(df),
-        "region_counts": count_by(df, "region"),
-        "pipe_size_counts": count_by(df, "pipe_size"),
-        "top_officers": top_officers(df, 10),
+        "headline": headline_figures(df),
         "region_summary": region_summary(df),
         "pipe_size_summary": pipe_size_summary(df),
         "monthly_trends": monthly_trend(df),
-        "total_records": df.agg(rows().alias("total_records")),
     }
 
 
+def summary_bundle_derived(bases: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The summary tables that are exact projections of the base tables,
+    so they cost no further pass over the incidents."""
+    headline = bases["headline"]
+    return {
+        "overview": overview_from_headline(headline),
+        "date_range": date_range_from_headline(headline),
+        "missing_data": missing_data_from_headline(headline),
+        "region_counts": bases["region_summary"].select("region", TOTAL),
+        "pipe_size_counts": bases["pipe_size_summary"].select("pipe_size", TOTAL),
+        "top_officers": top_of_counts(bases["grouped_data"].select("officer_name", TOTAL), 10),
+        "total_records": headline.select(F.col("total").alias("total_records")),
+    }
+
+
+def summary_bundle(clean: DataFrame, materialized: bool = False) -> dict[str, DataFrame]:
+    """Everything the upload view shows, as named tables over one input.
+
+    Tables that are projections of others share their plans, so when the
+    bundle is evaluated as one job the shared aggregations run once.
+    """
+    df = clean if materialized else materialize(clean)
+    bases = summary_bundle_bases(df)
+    tables = {**bases, **summary_bundle_derived(bases)}
+    return {name: tables[name] for name in SUMMARY_BUNDLE_TABLES}
+
+
 def analytics_bundle(clean: DataFrame, materialized: bool = False) -> dict[str, DataFrame]:
     """The four analytics chart series as named tables over one input."""
     df = clean if materialized else materialize(clean)

@@ -19,9 +19,17 @@ from burstlens.operators.clean import clean_incidents
 from burstlens.operators.grouping import count_by
 from burstlens.operators.summaries import officer_performance, regional_analysis
 from burstlens.operators.trends import daily_trend
-from burstlens.plans.bundles import SUMMARY_BUNDLE_COUNTS, counts_sql, materialize, summary_bundle
+from burstlens.plans.bundles import (
+    SUMMARY_BUNDLE_COUNTS,
+    SUMMARY_BUNDLE_TABLES,
+    counts_sql,
+    materialize,
+    summary_bundle_bases,
+    summary_bundle_derived,
+)
 from burstlens.plans.reports import REPORT_SHEETS, sheet
 from burstlens.schema import CLEAN_COLUMNS
+from burstlens.session import run_folder
 from burstlens.sinks.writers import dataset_name, write_tables, written_counts
 from burstlens.sources.records import parse_records, read_records
 from burstlens.sources.workbooks import decode_workbooks, ingest_manifest, load_workbooks
@@ -36,11 +44,21 @@ BURST_LOG_SUMMARY_SQL = counts_sql({"incidents": "SELECT count(*) FROM clean", *
 
 
 def write_summary_bundle(spark: SparkSession, incidents_path: str, out_dir: str) -> dict[str, str]:
-    """Write every summary_bundle table of a landed incident table."""
+    """Write every summary_bundle table of a landed incident table.
+
+    The tables that need a pass over the incidents are written first (the
+    one-row headline figures to a scratch run folder); the rest are
+    projections of those small written tables.
+    """
     incidents = spark.read.parquet(incidents_path)
-    tables = summary_bundle(incidents, materialized=True)
-    written = write_tables({name: (table, _join(out_dir, name)) for name, table in tables.items()})
-    return {name: written[name] for name in tables}
+    bases = summary_bundle_bases(incidents)
+    paths = {name: _join(out_dir, name) for name in bases}
+    paths["headline"] = run_folder(spark, "headline")
+    write_tables({name: (table, paths[name]) for name, table in bases.items()})
+    landed = {name: spark.read.parquet(path) for name, path in paths.items()}
+    derived = summary_bundle_derived(landed)
+    write_tables({name: (table, _join(out_dir, name)) for name, table in derived.items()})
+    return {name: _join(out_dir, name) for name in SUMMARY_BUNDLE_TABLES}
 
 
 def burst_log_summary(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from burstlens.functions import size_with_unit
 from burstlens.operators.clean import with_clean
-from burstlens.operators.grouping import TOTAL, count_by, rows
+from burstlens.operators.grouping import TOTAL, count_by
+from burstlens.operators.profile import headline_figures
 from burstlens.operators.ranking import sort_incidents, top_officers
 from burstlens.operators.summaries import (
     officer_report,
@@ -47,22 +48,9 @@ def summary_report(df: DataFrame, top_k: int = 5, by: tuple[str, ...] = ()) -> D
     """The Summary sheet as ``(section, position, label, value)`` lines.
 
     Overview, date range and missing-data figures come from one aggregation
-    pass; the top officers from one more.
+    pass (``headline_figures``); the top officers from one more.
     """
-    officer, date = F.col("officer_name"), F.col("burst_date")
-    figures = df.groupBy(*by).agg(
-        rows().alias("total"),
-        F.count_distinct("officer_name").alias("officers"),
-        F.count_distinct("region").alias("regions"),
-        F.count_distinct("pipe_size").alias("sizes"),
-        F.min(date).alias("lo"),
-        F.max(date).alias("hi"),
-        F.count_if(officer.isNull()).alias("m_officer"),
-        F.count_if(date.isNull()).alias("m_date"),
-        F.count_if(F.col("pipe_size") == UNKNOWN).alias("m_size"),
-        F.count_if(F.col("region") == UNKNOWN).alias("m_region"),
-        F.count_if(F.col("burst_location") == UNKNOWN).alias("m_location"),
-    )
+    figures = headline_figures(df, by)
     lo = F.coalesce(F.date_format("lo", "yyyy-MM-dd"), F.lit(UNKNOWN))
     hi = F.coalesce(F.date_format("hi", "yyyy-MM-dd"), F.lit(UNKNOWN))
 
@@ -77,8 +65,8 @@ def summary_report(df: DataFrame, top_k: int = 5, by: tuple[str, ...] = ()) -> D
         ("OVERVIEW", 5, "Date Range", F.concat_ws(" to ", lo, hi)),
     ]
     for i, (field, col) in enumerate(
-        [("officer_name", "m_officer"), ("burst_date", "m_date"), ("pipe_size", "m_size"),
-         ("region", "m_region"), ("burst_location", "m_location")],
+        [("officer_name", "officer_null"), ("burst_date", "date_null"), ("pipe_size", "size_unknown"),
+         ("region", "region_unknown"), ("burst_location", "location_unknown")],
         start=1,
     ):
         lines.append(("MISSING DATA", i, FIELD_LABELS[field], txt(col)))
