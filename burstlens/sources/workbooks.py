@@ -14,14 +14,15 @@ decode is reported in the manifest and never stops the others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burstlens.functions import map_header, normalize_header
 from burstlens.operators.clean import clean_columns
-from burstlens.schema import CANONICAL_FIELDS
+from burstlens.schema import CANONICAL_FIELDS, FILE_LISTING_SCHEMA
 from burstlens.session import ship_code
 from burstlens.sources.xlsx import WorkbookError, read_first_sheet
 
@@ -128,6 +129,41 @@ def decode_workbooks(listing: DataFrame) -> DataFrame:
     return slim.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
+def as_listing(files: DataFrame) -> DataFrame:
+    """A file listing with the column names used here: Spark's
+    ``binaryFile`` source calls the file time ``modificationTime``."""
+    if "modificationTime" in files.columns and "modification_time" not in files.columns:
+        files = files.withColumnRenamed("modificationTime", "modification_time")
+    return files.select(*FILE_LISTING_SCHEMA.fieldNames())
+
+
+def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under ``path`` (recursively) as a binary-file listing.
+
+    Spark's ``binaryFile`` source yields no row for a zero-byte file, yet an
+    empty upload must still appear in the manifest; such files are found in
+    the file-system listing (names only, on the driver, as any scan plans its
+    splits) and added with empty content.  Hidden names (``_``/``.``) are
+    skipped, as every Spark file source does.
+    """
+    files = as_listing(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path))
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    empty = []
+    if fs.exists(hadoop_path):
+        listing = fs.listFiles(hadoop_path, True)
+        while listing.hasNext():
+            status = listing.next()
+            name = status.getPath().getName()
+            if status.getLen() == 0 and not name.startswith(("_", ".")):
+                when = datetime.fromtimestamp(status.getModificationTime() / 1000.0, tz=timezone.utc)
+                empty.append((status.getPath().toString(), when, 0, bytearray()))
+    if not empty:
+        return files
+    return files.unionByName(spark.createDataFrame(empty, FILE_LISTING_SCHEMA))
+
+
 # Header handling ------------------------------------------------------------
 
 

@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from burstlens.plans.bundles import materialize
-from burstlens.sources.workbooks import decode_workbooks, ingest_manifest, load_workbooks
+from burstlens.sources.workbooks import as_listing, decode_workbooks, ingest_manifest, load_workbooks
 
 EPOCH = "ingest_batch"
 
@@ -38,11 +39,27 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+# Columns of Spark's binaryFile source, which a streaming read must be given.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
+
+def watch_upload_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Files landing in ``path`` as a stream of binary-file rows."""
+    return spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(path)
+
+
 def ingest_batch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
     """Process one micro-batch of listing rows into the two tables."""
     spark = batch.sparkSession
     incidents_path, manifest_path = _paths(table_dir)
-    files = batch.select("path", "modification_time", "length", "content").dropDuplicates(["path", "modification_time"])
+    files = as_listing(batch).dropDuplicates(["path", "modification_time"])
     earlier = _read_or_none(spark, manifest_path)
     if earlier is not None:
         seen = earlier.where(F.col(EPOCH) < epoch_id).select(

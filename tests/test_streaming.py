@@ -88,3 +88,21 @@ def test_incremental_ingest_adds_each_file_once(spark, scratch):
     assert got == [("/up/a.xlsx", 1, "75"), ("/up/b.xlsx", 1, "Unknown")]
     manifest = {r.source_file: r.status for r in incremental.current_manifest(spark, table).collect()}
     assert manifest == {"/up/a.xlsx": "ok", "/up/b.xlsx": "ok", "/up/bad.xlsx": "error"}
+
+
+def test_incremental_ingest_from_a_watched_folder(spark, scratch):
+    folder, table, ckpt = (os.path.join(scratch, n) for n in ("incoming", "table", "ckpt"))
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.xlsx"), "wb") as fh:
+        fh.write(xlsx([["Officer", "Date"], ["Ada", "2024-01-05"]]))
+
+    def run():
+        stream = incremental.watch_upload_folder(spark, folder)
+        incremental.start_ingest(stream, table, ckpt).awaitTermination()
+
+    run()
+    with open(os.path.join(folder, "b.xlsx"), "wb") as fh:
+        fh.write(xlsx([["Officer", "Region"], ["Ben", "East"], ["Cy", None]]))
+    run()
+    got = _rows(incremental.current_incidents(spark, table).select("row_id", "officer_name", "region"))
+    assert got == [(1, "Ada", "Unknown"), (1, "Ben", "East"), (2, "Cy", "Unknown")]

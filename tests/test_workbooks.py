@@ -143,3 +143,16 @@ def test_long_sheets_stream_the_same_rows(monkeypatch):
     streamed = list(wb._decode_one("/in/a.xlsx", A))
     assert buffered == streamed
     assert [r["sheet_row"] for r in streamed[1:]] == [2, 3, 4, 5]
+
+
+def test_upload_folder_lists_empty_files_too(spark, scratch):
+    import os
+
+    os.makedirs(os.path.join(scratch, "up", "2024-01"))
+    for name, content in [("2024-01/a.xlsx", A), ("2024-01/empty.xlsx", b""), ("notes.txt", b"hi"), ("_hidden.xlsx", A)]:
+        with open(os.path.join(scratch, "up", name), "wb") as fh:
+            fh.write(content)
+    listing = workbooks.read_upload_folder(spark, os.path.join(scratch, "up"))
+    manifest = {os.path.basename(r.source_file): (r.status, r.total_records)
+                for r in workbooks.ingest_manifest(workbooks.decode_workbooks(listing)).collect()}
+    assert manifest == {"a.xlsx": ("ok", 4), "empty.xlsx": ("error", None), "notes.txt": ("unsupported", None)}
