@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.functions import blank_to_unknown, pipe_size_label, to_month
-from burstlens.operators.clean import clean_incidents
+from burstlens.operators.clean import PIPE_SIZE_SQL, clean_incidents, unknown_sql
 from burstlens.operators.grouping import count_by
 from burstlens.operators.summaries import officer_performance, regional_analysis
 from burstlens.operators.trends import daily_trend
@@ -31,7 +31,7 @@ from burstlens.plans.reports import REPORT_SHEETS, sheet
 from burstlens.schema import CLEAN_COLUMNS
 from burstlens.session import run_folder
 from burstlens.sinks.writers import dataset_name, write_tables, written_counts
-from burstlens.sources.records import parse_records, read_records
+from burstlens.sources.records import ACCEPTED_RECORDS_SELECT, FLAGGED_RECORDS_SQL, parse_records, read_records
 from burstlens.sources.workbooks import decode_workbooks, ingest_manifest, load_workbooks
 
 
@@ -192,3 +192,47 @@ def posted_records_report(spark: SparkSession, requests: DataFrame, posted: Data
         targets[name] = (table, _join(out_dir, dataset_name(name)))
     write_tables(targets, partition_by=("request_id",))
     return status.select("request_id", "status", "sheets", "total_records", "error")
+
+
+# Reference SQL (DuckDB dialect) for the per-posting jobs, built on the
+# strict reading of posted records.
+_CLEAN_POSTED_SQL = (
+    f"SELECT batch_id, {unknown_sql('officer_name')} AS officer_name, burst_date, "
+    f"{PIPE_SIZE_SQL} AS pipe_size, {unknown_sql('region')} AS region FROM accepted"
+)
+POSTED_RECORDS_ANALYTICS_SQL = f"""
+WITH {FLAGGED_RECORDS_SQL}, accepted AS ({ACCEPTED_RECORDS_SELECT}), c AS ({_CLEAN_POSTED_SQL})
+SELECT batch_id, 'daily_trends' AS table_name, count(DISTINCT CAST(burst_date AS DATE)) AS row_count FROM c GROUP BY batch_id
+UNION ALL SELECT batch_id, 'officer_performance', count(DISTINCT officer_name) FROM c GROUP BY batch_id
+UNION ALL SELECT batch_id, 'regional_analysis', count(DISTINCT region) FROM c GROUP BY batch_id
+UNION ALL SELECT batch_id, 'pipe_size_analysis', count(DISTINCT pipe_size) FROM c GROUP BY batch_id
+"""
+
+
+def _sheets_case_sql() -> str:
+    whens = " ".join(
+        f"WHEN '{t}' THEN [{', '.join(repr(n) for n in names)}]" for t, names in REPORT_SHEETS.items()
+    )
+    return f"CASE report_type {whens} END"
+
+
+_REPORT_TYPES_SQL = ", ".join(f"'{t}'" for t in REPORT_SHEETS)
+POSTED_RECORDS_REPORT_SQL = f"""
+WITH {FLAGGED_RECORDS_SQL},
+postings AS (SELECT batch_id, count(*) AS n, bool_or(bad) AS any_bad FROM flagged GROUP BY batch_id),
+checked AS (
+  SELECT q.request_id, q.report_type, p.n,
+         CASE WHEN q.report_type IS NULL OR q.report_type NOT IN ({_REPORT_TYPES_SQL}) THEN 'unknown report type'
+              WHEN q.batch_id IS NULL THEN 'no posting given'
+              WHEN p.n IS NULL THEN 'posting does not exist'
+              WHEN p.any_bad THEN 'posting rejected: it holds an invalid record'
+              WHEN p.n = 0 THEN 'posting has no records' END AS error
+  FROM report_requests q LEFT JOIN postings p ON q.batch_id = p.batch_id
+)
+SELECT request_id,
+       CASE WHEN error IS NULL THEN 'ok' ELSE 'error' END AS status,
+       CASE WHEN error IS NULL THEN {_sheets_case_sql()} ELSE CAST([] AS VARCHAR[]) END AS sheets,
+       CASE WHEN error IS NULL THEN n END AS total_records,
+       error
+FROM checked
+"""

@@ -92,21 +92,25 @@ def read_records(posted: DataFrame) -> DataFrame:
     return records.join(bad, "batch_id", "left_anti").select(*RECORD_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) stating what read_records returns.  DuckDB's
-# JSON check accepts NaN and Infinity tokens, so they are rejected by pattern.
-READ_RECORDS_SQL = f"""
-WITH r AS (
+# Reference SQL (DuckDB dialect).  FLAGGED_RECORDS_SQL is a chain of CTEs
+# ending in ``flagged``: one row per distinct record with ``bad`` set when
+# read_records rejects it.  DuckDB's JSON check accepts NaN and Infinity
+# tokens, so they are rejected by pattern.
+FLAGGED_RECORDS_SQL = f"""
+r AS (
   SELECT DISTINCT batch_id, seq, record,
          CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' AND ends_with(trim(record), '}}')
            AND NOT regexp_matches(record, '[:,\\[]\\s*-?(NaN|Infinity)') ELSE false END AS ok_json
-  FROM posted_records
+  FROM posted_records WHERE batch_id IS NOT NULL
 ), p AS (
   SELECT *, CASE WHEN ok_json THEN json_extract_string(record, '$.burst_date') END AS date_text FROM r
 ), flagged AS (
   SELECT *, NOT ok_json OR (date_text IS NOT NULL AND (NOT regexp_matches(date_text, '{STRICT_DATE_PATTERN}')
             OR TRY_CAST(date_text AS TIMESTAMP) IS NULL)) AS bad
   FROM p
-)
+)"""
+
+ACCEPTED_RECORDS_SELECT = """
 SELECT batch_id, seq,
        json_extract_string(record, '$.officer_name') AS officer_name,
        TRY_CAST(date_text AS TIMESTAMP) AS burst_date,
@@ -118,3 +122,5 @@ SELECT batch_id, seq,
 FROM flagged
 WHERE batch_id NOT IN (SELECT batch_id FROM flagged WHERE bad)
 """
+
+READ_RECORDS_SQL = f"WITH {FLAGGED_RECORDS_SQL}\n{ACCEPTED_RECORDS_SELECT}"
