@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.functions import null_non_finite_column
+from burstlens.operators.clean import with_clean
 from burstlens.plans.reports import build_report
 from burstlens.session import ship_code
 
@@ -148,7 +149,38 @@ def written_counts(spark: SparkSession, written: dict[str, str], name_column: st
     return reduce(DataFrame.unionByName, parts)
 
 
+# Reference SQL (DuckDB dialect) stating the exported records and CSV lines.
+# Non-finite costs are spelled as Spark writes them (NaN, Infinity).
+_COST_TEXT_SQL = (
+    "CASE WHEN repair_cost IS NULL THEN NULL WHEN isnan(repair_cost) THEN 'NaN' "
+    "WHEN repair_cost = 'inf'::DOUBLE THEN 'Infinity' WHEN repair_cost = '-inf'::DOUBLE THEN '-Infinity' "
+    "ELSE CAST(repair_cost AS VARCHAR) END"
+)
+
+
+def _quoted_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} IS NULL THEN '' ELSE '\"' || replace({expr}, '\"', '\"\"') || '\"' END"
+
+
+_CSV_FIELDS_SQL = (
+    "source_file", "CAST(row_id AS VARCHAR)", "officer_name", "strftime(burst_date, '%Y-%m-%d %H:%M:%S')",
+    "pipe_size", "region", "burst_location", "month", _COST_TEXT_SQL,
+)
+WRITE_CSV_SQL = with_clean(
+    "SELECT row_id, " + " || ',' || ".join(_quoted_sql(c) for c in _CSV_FIELDS_SQL) + " AS line FROM clean"
+)
+WRITE_RECORDS_SQL = with_clean(
+    """SELECT row_id, CAST(json_object('source_file', source_file, 'row_id', row_id, 'officer_name', officer_name,
+       'burst_date', strftime(burst_date, '%Y-%m-%d %H:%M:%S'), 'pipe_size', pipe_size, 'region', region,
+       'burst_location', burst_location, 'month', month,
+       'repair_cost', CASE WHEN isnan(repair_cost) OR isinf(repair_cost) THEN NULL ELSE repair_cost END) AS VARCHAR) AS record
+FROM clean"""
+)
+
+
 __all__ = [
+    "WRITE_CSV_SQL",
+    "WRITE_RECORDS_SQL",
     "csv_header",
     "csv_lines",
     "dataset_name",

@@ -124,3 +124,14 @@ WHERE batch_id NOT IN (SELECT batch_id FROM flagged WHERE bad)
 """
 
 READ_RECORDS_SQL = f"WITH {FLAGGED_RECORDS_SQL}\n{ACCEPTED_RECORDS_SELECT}"
+
+REJECTED_POSTINGS_SQL = f"""
+WITH {FLAGGED_RECORDS_SQL},
+bad AS (
+  SELECT batch_id, seq,
+         CASE WHEN NOT ok_json THEN 'invalid JSON object' ELSE 'burst_date not yyyy-MM-dd[ HH:mm:ss]' END AS reason
+  FROM flagged WHERE bad
+)
+SELECT batch_id, count(*) AS bad_records, min(seq) AS first_bad_seq, arg_min(reason, seq) AS reason
+FROM bad GROUP BY batch_id
+"""
