@@ -277,8 +277,13 @@ def analytics_bundle(spark: SparkSession, folder: str) -> DataFrame:
 # Uploaded workbooks ---------------------------------------------------------
 
 
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The upload listing table, spread so its files decode in parallel."""
+    return workbooks.spread_files(read_table(spark, folder, "workbook_uploads"))
+
+
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return workbooks.decode_workbooks(read_table(spark, folder, "workbook_uploads"))
+    return workbooks.decode_workbooks(_listing(spark, folder))
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,8 +343,7 @@ def burst_log_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_upload_summary(spark: SparkSession, folder: str) -> DataFrame:
-    listing = read_table(spark, folder, "workbook_uploads")
-    return jobs.workbook_upload_summary(spark, listing, run_folder(spark, "workbook_upload_summary"))
+    return jobs.workbook_upload_summary(spark, _listing(spark, folder), run_folder(spark, "workbook_upload_summary"))
 
 
 def posted_records_analytics(spark: SparkSession, folder: str) -> DataFrame:

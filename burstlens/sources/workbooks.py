@@ -120,15 +120,20 @@ def decode_workbooks(listing: DataFrame) -> DataFrame:
         "path",
         F.when(F.col("path").endswith(WORKBOOK_SUFFIX), F.col("content")).alias("content"),
     )
-    # Decoding is per file and CPU-bound: when the listing arrives in fewer
-    # splits than there are cores (a listing table in one row group), spread
-    # the files by path so they decode in parallel.
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    if slim.rdd.getNumPartitions() < cores:
-        slim = slim.repartition(cores, "path")
     return slim.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
+def spread_files(listing: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a listing read in fewer splits than there are cores (a listing
+    table stored in one row group) over partitions by path, so files decode
+    in parallel.  Apply it to a plain scan; a listing from the ``binaryFile``
+    source is already split by file size."""
+    cores = partitions or listing.sparkSession.sparkContext.defaultParallelism
+    if listing.rdd.getNumPartitions() < cores:
+        return listing.repartition(cores, "path")
+    return listing
+
+
 def as_listing(files: DataFrame) -> DataFrame:
     """A file listing with the column names used here: Spark's
     ``binaryFile`` source calls the file time ``modificationTime``."""
