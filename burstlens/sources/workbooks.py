@@ -265,15 +265,25 @@ def scan_workbooks(decoded: DataFrame) -> DataFrame:
 def workbook_rows(decoded: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """Raw incident rows of the loadable workbooks: the five canonical fields
     as text (null when the file lacks one), ``source_file`` and ``row_id``
-    (sheet row minus one).  Files with colliding headers give no rows."""
-    rows = decoded.where(~F.col("is_file") & ~has_collision(F.col("headers"), overrides))
+    (sheet row minus one).  Files with colliding headers give no rows.
+
+    Headers are normalised and mapped once per file, and the position of each
+    canonical field joins the rows by ``source_file``: the per-file table is
+    small, so adaptive execution broadcasts it and the rows do not move.
+    Decode once (materialise ``decoded``) before deriving several outputs.
+    """
     mapped = mapped_headers(F.col("headers"), overrides)
+    positions = file_status(decoded, overrides).where(F.col("status") == "ok").select(
+        "source_file",
+        *[F.array_position(mapped, F.lit(f)).cast("int").alias(f"_pos_{f}") for f in CANONICAL_FIELDS],
+    )
+    rows = decoded.where(~F.col("is_file")).select("source_file", "sheet_row", "cells")
 
     def field(name: str) -> Column:
-        pos = F.array_position(mapped, F.lit(name))
-        return F.when(pos > 0, F.try_element_at("cells", pos.cast("int"))).alias(name)
+        pos = F.col(f"_pos_{name}")
+        return F.when(pos > 0, F.try_element_at("cells", pos)).alias(name)
 
-    return rows.select(
+    return rows.join(positions, "source_file").select(
         "source_file",
         (F.col("sheet_row") - 1).alias("row_id"),
         *[field(f) for f in CANONICAL_FIELDS],
