@@ -184,7 +184,9 @@ def posted_records_report(spark: SparkSession, requests: DataFrame, posted: Data
     ok = status.where(F.col("status") == "ok").select("request_id", "batch_id", "sheets")
     needed = ok.select("batch_id").distinct()
     clean = materialize(clean_posted(read_records(posted)).join(needed, "batch_id", "left_semi"))
-    names = [n for sheets in REPORT_SHEETS.values() for n in sheets]
+    # Only the sheet kinds some ok request needs (at most nine names).
+    wanted = {r[0] for r in ok.select(F.explode("sheets")).distinct().collect()}
+    names = [n for sheets in REPORT_SHEETS.values() for n in sheets if n in wanted]
     targets = {}
     for name in names:
         wanting = ok.where(F.array_contains("sheets", name)).select("request_id", "batch_id")
