@@ -45,3 +45,16 @@ def test_reports_refuse_empty_input(empty):
 def test_bundle_counts_on_empty_input(empty):
     counts = dict(tuple(r) for r in bundles.table_row_counts(bundles.summary_bundle(empty)).collect())
     assert counts["raw_data"] == 0 and counts["overview"] == 1 and counts["missing_data"] == 5
+
+
+def test_no_dated_rows(spark):
+    raw = spark.createDataFrame(
+        [(1, "f", 2, "Ada", "TBC", "100", "North", "x", 1.0, None), (2, "f", 3, "Ben", None, "50", "South", "y", 2.0, None)],
+        BURST_LOG_SCHEMA.simpleString().replace("struct<", "").rstrip(">").replace(":", " "),
+    )
+    undated = clean.clean_incidents(raw, keep_extra=False)
+    assert tuple(profile.date_range(undated).first()) == ("Unknown", "Unknown")
+    assert trends.monthly_trend(undated).count() == 0 and trends.daily_trend(undated).count() == 0
+    shares = summaries.pipe_size_share(undated).collect()
+    assert [(r.total_bursts, r.percentage) for r in shares] == [(0, None), (0, None)]
+    assert {r.officer_name: r.total_bursts for r in summaries.officer_performance(undated).collect()} == {"Ada": 0, "Ben": 0}
