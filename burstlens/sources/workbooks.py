@@ -5,7 +5,9 @@ table with ``path``, ``modification_time``, ``length`` and ``content``.  Each
 file is decoded once, in parallel, by ``decode_workbooks``; everything after
 that (header normalisation and mapping, collision checks, the manifest, the
 long cell table and the wide incident rows) is Spark expressions over the
-decoded rows, with no shuffle and no join.
+decoded rows.  Headers are mapped once per file, and the wide rows take
+their field positions from that per-file table through a join that
+adaptive execution broadcasts when it is small.
 
 Only names ending in ``.xlsx`` (exact case) are read; a file that fails to
 decode is reported in the manifest and never stops the others.
