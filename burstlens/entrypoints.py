@@ -117,6 +117,10 @@ def file_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.file_quality_profile(burst_log(spark, folder))
 
 
+def file_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.file_quality_trend(burst_log(spark, folder))
+
+
 def repeated_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return profile.repeated_incidents(cleaned(spark, folder))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstlens.functions import blank_to_unknown, parse_burst_date, pipe_size_label
+from burstlens.functions import blank_to_unknown, parse_burst_date, percent_of, pipe_size_label
 from burstlens.operators.clean import PIPE_SIZE_SQL, burst_date_sql, unknown_sql, with_clean
 from burstlens.operators.grouping import rows
 from burstlens.schema import UNKNOWN
@@ -159,6 +159,21 @@ def file_quality_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def file_quality_trend(raw: DataFrame) -> DataFrame:
+    """Per load month (``yyyy-MM`` of ``loaded_at`` in the session time
+    zone): rows loaded, rows without a readable date, rows whose date text
+    was present but unreadable, and the undated share in percent (2
+    decimals, half-to-even) - to watch the feed's quality over time."""
+    text = F.col("burst_date")
+    parsed = parse_burst_date(text)
+    per_month = raw.groupBy(F.date_format("loaded_at", "yyyy-MM").alias("load_month")).agg(
+        rows().alias("total_rows"),
+        F.count_if(parsed.isNull()).alias("undated_rows"),
+        F.count_if(text.isNotNull() & (F.trim(text) != "") & parsed.isNull()).alias("unparsed_dates"),
+    )
+    return per_month.withColumn("undated_share", percent_of(F.col("undated_rows"), F.col("total_rows"), 2))
+
+
 def repeated_incidents(df: DataFrame) -> DataFrame:
     """Sets of rows alike in all five canonical fields (null date equal to
     null date) that hold two or more rows; nothing is removed."""
