@@ -121,6 +121,10 @@ def file_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     return profile.file_quality_trend(burst_log(spark, folder))
 
 
+def arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.arrival_lag(burst_log(spark, folder))
+
+
 def repeated_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return profile.repeated_incidents(cleaned(spark, folder))
 

@@ -174,6 +174,21 @@ def file_quality_trend(raw: DataFrame) -> DataFrame:
     return per_month.withColumn("undated_share", percent_of(F.col("undated_rows"), F.col("total_rows"), 2))
 
 
+def arrival_lag(raw: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per load month (``yyyy-MM`` of ``loaded_at`` in the session time
+    zone): rows loaded, rows with a readable burst date, rows loaded more
+    than ``late_after_days`` days after their burst, and the longest delay in
+    days - to watch the feed for late uploads.  Late rows are counted, never
+    dropped, everywhere else."""
+    lag = F.datediff(F.to_date("loaded_at"), F.to_date(parse_burst_date(F.col("burst_date"))))
+    return raw.groupBy(F.date_format("loaded_at", "yyyy-MM").alias("load_month")).agg(
+        rows().alias("total_rows"),
+        F.count(lag).alias("dated_rows"),
+        F.count_if(lag > late_after_days).alias("late_rows"),
+        F.max(lag).cast("bigint").alias("max_lag_days"),
+    )
+
+
 def repeated_incidents(df: DataFrame) -> DataFrame:
     """Sets of rows alike in all five canonical fields (null date equal to
     null date) that hold two or more rows; nothing is removed."""
