@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from burstlens.session import checkpoint_dir
 
+# Largest per-(partition, group) offsets table that is broadcast to the rows;
+# beyond it the rows are joined to it with a shuffle join.
+MAX_BROADCAST_OFFSETS = 500_000
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position", by: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with ``name`` = 1..n in ``order`` within each ``by`` group
@@ -31,14 +35,19 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position", by:
     counts = tagged.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_start"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part", *[F.col(b).alias(f"_by_{b}") for b in by], "_start",
+        F.col("_part").alias("_offset_part"), *[F.col(b).alias(f"_by_{b}") for b in by], "_start",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    cond = tagged["_part"] == offsets["_part"]
+    if by:
+        # One row per (partition, group): made concrete and counted, then
+        # broadcast only when its size allows.
+        offsets = offsets.checkpoint(eager=True)
+        side = F.broadcast(offsets) if offsets.count() <= MAX_BROADCAST_OFFSETS else offsets
+    else:
+        # One row per partition: always small enough to broadcast.
+        side = F.broadcast(offsets)
+    cond = F.col("_part") == F.col("_offset_part")
     for b in by:
-        cond = cond & tagged[b].eqNullSafe(offsets[f"_by_{b}"])
-    # Without groups the offsets table has one row per partition: safe to broadcast.
-    # With groups it grows with their number, so the planner decides at run time.
-    side = F.broadcast(offsets) if not by else offsets
+        cond = cond & F.col(b).eqNullSafe(F.col(f"_by_{b}"))
     position = (F.col("_offset") + (F.col("_mid") - F.col("_start")) + F.lit(1)).cast("bigint").alias(name)
-    return tagged.join(side, cond).select(position, *[tagged[c] for c in df.columns])
+    return tagged.join(side, cond).select(position, *[F.col(c) for c in df.columns])
