@@ -1,0 +1,25 @@
+"""Joining a large table to a side that is usually small.
+
+Sides such as rejected postings, requested postings or one row per file are
+small in practice but grow with the data, so a broadcast is never assumed:
+the side is computed once into the shared checkpoint folder, counted, and
+broadcast only when it holds at most ``max_rows`` rows.  Beyond that the
+join stays a shuffle join, which adaptive execution can still split when a
+key is hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from burstlens.session import checkpoint_dir
+
+DEFAULT_MAX_ROWS = 500_000
+
+
+def bounded_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` computed once, hinted for broadcast when its size allows."""
+    checkpoint_dir(df.sparkSession)
+    side = df.checkpoint(eager=True)
+    return F.broadcast(side) if side.count() <= max_rows else side

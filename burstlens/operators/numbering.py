@@ -14,12 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from burstlens.operators.joins import bounded_side
 from burstlens.session import checkpoint_dir
 
-# Largest per-(partition, group) offsets table that is broadcast to the rows;
-# beyond it the rows are joined to it with a shuffle join.
-MAX_BROADCAST_OFFSETS = 500_000
-
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position", by: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with ``name`` = 1..n in ``order`` within each ``by`` group
@@ -38,14 +35,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position", by:
         F.col("_part").alias("_offset_part"), *[F.col(b).alias(f"_by_{b}") for b in by], "_start",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    if by:
-        # One row per (partition, group): made concrete and counted, then
-        # broadcast only when its size allows.
-        offsets = offsets.checkpoint(eager=True)
-        side = F.broadcast(offsets) if offsets.count() <= MAX_BROADCAST_OFFSETS else offsets
-    else:
-        # One row per partition: always small enough to broadcast.
-        side = F.broadcast(offsets)
+    # Without groups: one row per partition, always small enough to broadcast.
+    # With groups: one row per (partition, group), broadcast behind a count.
+    side = bounded_side(offsets) if by else F.broadcast(offsets)
     cond = F.col("_part") == F.col("_offset_part")
     for b in by:
         cond = cond & F.col(b).eqNullSafe(F.col(f"_by_{b}"))
