@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from burstlens.functions import blank_to_unknown, pipe_size_label, to_month
 from burstlens.operators.clean import PIPE_SIZE_SQL, clean_incidents, unknown_sql
 from burstlens.operators.grouping import count_by
-from burstlens.operators.joins import bounded_side
+from burstlens.operators.joins import DEFAULT_MAX_ROWS
 from burstlens.operators.summaries import officer_performance, regional_analysis
 from burstlens.operators.trends import daily_trend
 from burstlens.plans.bundles import (
@@ -183,14 +183,21 @@ def posted_records_report(spark: SparkSession, requests: DataFrame, posted: Data
     """
     status = materialize(request_status(requests, posted))
     ok = status.where(F.col("status") == "ok").select("request_id", "batch_id", "sheets")
-    needed = bounded_side(ok.select("batch_id").distinct())
+    # The ok requests are counted once (from the landed status table); all
+    # joins against them broadcast only when that count allows.
+    small = ok.count() <= DEFAULT_MAX_ROWS
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    needed = side(ok.select("batch_id").distinct())
     clean = materialize(clean_posted(read_records(posted)).join(needed, "batch_id", "left_semi"))
     # Only the sheet kinds some ok request needs (at most nine names).
     wanted = {r[0] for r in ok.select(F.explode("sheets")).distinct().collect()}
     names = [n for sheets in REPORT_SHEETS.values() for n in sheets if n in wanted]
     targets = {}
     for name in names:
-        wanting = bounded_side(ok.where(F.array_contains("sheets", name)).select("request_id", "batch_id"))
+        wanting = side(ok.where(F.array_contains("sheets", name)).select("request_id", "batch_id"))
         table = sheet(clean, name, by=("batch_id",)).join(wanting, "batch_id")
         targets[name] = (table, _join(out_dir, dataset_name(name)))
     write_tables(targets, partition_by=("request_id",))
