@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from burstlens.operators.joins import bounded_side
+from burstlens.session import checkpoint_dir
+
 TOTAL = "total_bursts"
 
 
@@ -62,15 +65,53 @@ def canonical_order() -> list[Column]:
 
 def first_seen(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
     """Per ``keys``, the most frequent ``value``; ties go to the value whose
-    earliest row is first in canonical order.  Returns ``(*keys, alias)``."""
-    per_value = df.groupBy(*keys, value).agg(
-        rows().alias("_n"),
-        F.min(canonical_order_key()).alias("_first"),
+    earliest row is first in canonical order.  Returns ``(*keys, alias)``.
+
+    One hash-aggregated pass over the rows finds, per (keys, value,
+    officer), the row count and earliest burst date - all fixed-width
+    aggregation buffers, so no sort of the rows.  The values are ranked on
+    those aggregates by count, first officer and earliest date.  Only when
+    two values of a group still tie there (same officer, same timestamp) are
+    their rows read again to compare source file and row id.  The small
+    ranked table is checkpointed, so the rows are scanned once.
+    """
+    keys = list(keys)
+    pass_keys = list(dict.fromkeys([*keys, value, "officer_name"]))
+    per_officer = df.groupBy(*pass_keys).agg(rows().alias("_n"), F.min("burst_date").alias("_d"))
+    first = F.min(
+        F.struct(
+            F.col("officer_name").alias("o"),
+            F.col("_d").isNull().alias("u"),
+            F.col("_d").alias("d"),
+        )
+    )
+    per_value = per_officer.groupBy(*keys, value).agg(F.sum("_n").alias("_n"), first.alias("_f"))
+    rank = F.struct((-F.col("_n")).alias("neg_n"), F.col("_f").alias("f"))
+    best = per_value.groupBy(*keys).agg(F.min(rank).alias("_best"))
+    checkpoint_dir(df.sparkSession)
+    top = (
+        per_value.join(best, keys)
+        .where(rank.eqNullSafe(F.col("_best")))
+        .select(*keys, value, F.col("_f.o").alias("_o"), F.col("_f.d").alias("_d"))
+        .withColumn("_tied", F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1)
+        .checkpoint(eager=True)
     )
-    best = F.min(
-        F.struct((-F.col("_n")).alias("neg_n"), F.col("_first").alias("first"), F.col(value).alias("value"))
+    settled = top.where(~F.col("_tied")).select(*keys, F.col(value).alias(alias))
+    tied = top.where(F.col("_tied"))
+    if tied.isEmpty():
+        return settled
+    # Values tied on count, first officer and earliest date: compare the
+    # source file and row id of exactly those earliest rows.
+    candidates = bounded_side(tied.select(*keys, value, "_o", "_d"))
+    at_first = (F.col("officer_name") == F.col("_o")) & F.col("burst_date").eqNullSafe(F.col("_d"))
+    earliest = (
+        df.join(candidates, [*keys, value])
+        .where(at_first)
+        .groupBy(*keys, value)
+        .agg(F.min(F.struct("source_file", "row_id")).alias("_r"))
     )
-    return per_value.groupBy(*keys).agg(best.getField("value").alias(alias))
+    resolved = earliest.groupBy(*keys).agg(F.min(F.struct(F.col("_r").alias("r"), F.col(value).alias("v"))).alias("_w"))
+    return settled.unionByName(resolved.select(*keys, F.col("_w.v").alias(alias)))
 
 
 def top_with_count(df: DataFrame, keys: list[str], value: str, alias: str, count_alias: str) -> DataFrame:

@@ -170,3 +170,26 @@ def test_share_rounds_half_to_even(spark):
 def test_results_survive_repartitioning(golden):
     assert rows(summaries.officer_report(golden.repartition(7))) == rows(summaries.officer_report(golden.coalesce(1)))
     assert rows(summaries.pipe_size_summary(golden.repartition(5, "row_id"))) == rows(summaries.pipe_size_summary(golden))
+
+
+def test_first_seen_breaks_full_ties_by_source_file_and_row(spark):
+    from burstlens.operators.grouping import first_seen
+
+    # Made-up rows: sizes 50 and 75 tie on count, first officer and first
+    # timestamp for Ada, so the earliest source file decides; Ben's 100 wins
+    # on count.
+    raw = spark.createDataFrame(
+        [
+            (1, "b.xlsx", "Ada", "2024-01-05", "50", "N", "x"),
+            (2, "a.xlsx", "Ada", "2024-01-05", "75", "N", "x"),
+            (3, "c.xlsx", "Ada", "2024-02-01", "50", "N", "x"),
+            (4, "c.xlsx", "Ada", "2024-02-01", "75", "N", "x"),
+            (5, "a.xlsx", "Ben", None, "100", "S", "y"),
+            (6, "a.xlsx", "Ben", "2024-03-01", "100", "S", "y"),
+            (7, "a.xlsx", "Ben", "2024-03-01", "50", "S", "y"),
+        ],
+        "row_id bigint, source_file string, officer_name string, burst_date string, pipe_size string, region string, burst_location string",
+    )
+    df = clean.clean_incidents(raw)
+    assert rows(first_seen(df, ["officer_name"], "pipe_size", "top")) == [("Ada", "75"), ("Ben", "100")]
+    assert rows(first_seen(df, ["region"], "pipe_size", "top")) == [("N", "75"), ("S", "100")]

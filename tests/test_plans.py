@@ -9,6 +9,12 @@ import pytest
 from burstlens import entrypoints as ep
 
 
+@pytest.fixture(autouse=True, scope="module")
+def fresh_plans(spark):
+    """Plans here must read the files, not tables other tests cached."""
+    spark.catalog.clearCache()
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
