@@ -33,7 +33,13 @@ def jobs() -> dict[str, object]:
 
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
-    parser = argparse.ArgumentParser(prog="burstlens", description="Run a burstlens job over landed tables.")
+    listing = "\n".join(f"  {name:34s} {(fn.__doc__ or '').strip().splitlines()[0]}" for name, fn in sorted(available.items()))
+    parser = argparse.ArgumentParser(
+        prog="burstlens",
+        description="Run a burstlens job over landed tables.",
+        epilog="jobs:\n" + listing,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("folder", help="folder holding burst_log.parquet, workbook_uploads.parquet, ...")
     parser.add_argument("--out", help="write the result here instead of printing it")
