@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
         epilog="jobs:\n" + listing,
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=sorted(available))
+    parser.add_argument("job", choices=sorted(available), metavar="job", help="one of the jobs listed below")
     parser.add_argument("folder", help="folder holding burst_log.parquet, workbook_uploads.parquet, ...")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
