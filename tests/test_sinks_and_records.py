@@ -121,3 +121,26 @@ def test_approximations_stay_within_bounds(spark, small_folder):
             assert officer not in reported
     for officer, estimate in reported.items():
         assert abs(estimate - exact_counts[officer]) <= 0.001 * n
+
+
+def test_heavy_hitters_prune_and_stay_within_bounds(spark):
+    # Skewed made-up values: a few heavy ones and thousands of rare ones, far
+    # more distinct values than the 200 counters that error=0.01 allows.
+    n = 120_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 10 == 0, F.lit("heavy-a"))
+        .when(F.col("id") % 25 == 1, F.lit("heavy-b"))
+        .when(F.col("id") % 90 == 2, F.lit("mid-c"))
+        .otherwise(F.concat(F.lit("rare-"), (F.col("id") % 7919).cast("string")))
+        .alias("officer_name")
+    ).repartition(8)
+    exact = {r.officer_name: r.total_bursts for r in count_by(df, "officer_name").collect()}
+    got = {r.officer_name: r.total_bursts for r in approx.heavy_hitters(df, "officer_name", 0.03, 0.01).collect()}
+    for value, count in exact.items():
+        if count >= 0.03 * n:
+            assert value in got
+        if count < 0.02 * n:
+            assert value not in got
+    for value, estimate in got.items():
+        assert abs(estimate - exact[value]) <= 0.01 * n
+    assert "heavy-a" in got and "heavy-b" in got
