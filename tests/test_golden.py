@@ -193,3 +193,15 @@ def test_first_seen_breaks_full_ties_by_source_file_and_row(spark):
     df = clean.clean_incidents(raw)
     assert rows(first_seen(df, ["officer_name"], "pipe_size", "top")) == [("Ada", "75"), ("Ben", "100")]
     assert rows(first_seen(df, ["region"], "pipe_size", "top")) == [("N", "75"), ("S", "100")]
+
+
+def test_null_non_finite_at_any_depth(spark):
+    nan, inf = float("nan"), float("inf")
+    df = spark.createDataFrame(
+        [(1, nan, [1.0, inf, None], {"a": -inf, "b": 2.0}, (nan,)), (2, 3.0, [], {}, None)],
+        "id bigint, x double, xs array<double>, m map<string, double>, s struct<x: double>",
+    )
+    got = {r.id: r for r in clean.null_non_finite(df).collect()}
+    assert got[1].x is None and got[1].xs == [1.0, None, None]
+    assert got[1].m == {"a": None, "b": 2.0} and got[1].s.x is None
+    assert got[2].x == 3.0 and got[2].xs == [] and got[2].s is None
