@@ -151,8 +151,9 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     Spark's ``binaryFile`` source yields no row for a zero-byte file, yet an
     empty upload must still appear in the manifest; such files are found in
     the file-system listing (names only, on the driver, as any scan plans its
-    splits) and added with empty content.  Hidden names (``_``/``.``) are
-    skipped, as every Spark file source does.
+    splits) and added with empty content.  Hidden names (``_``/``.``), and
+    anything inside hidden folders, are skipped, as every Spark file source
+    does.
     """
     files = as_listing(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path))
     jvm = spark.sparkContext._jvm
@@ -160,11 +161,13 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     empty = []
     if fs.exists(hadoop_path):
+        root = fs.makeQualified(hadoop_path).toString().rstrip("/")
         listing = fs.listFiles(hadoop_path, True)
         while listing.hasNext():
             status = listing.next()
-            name = status.getPath().getName()
-            if status.getLen() == 0 and not name.startswith(("_", ".")):
+            below_root = status.getPath().toString()[len(root):].strip("/").split("/")
+            hidden = any(part.startswith(("_", ".")) for part in below_root)
+            if status.getLen() == 0 and not hidden:
                 when = datetime.fromtimestamp(status.getModificationTime() / 1000.0, tz=timezone.utc)
                 empty.append((status.getPath().toString(), when, 0, bytearray()))
     if not empty:

@@ -149,7 +149,10 @@ def test_upload_folder_lists_empty_files_too(spark, scratch):
     import os
 
     os.makedirs(os.path.join(scratch, "up", "2024-01"))
-    for name, content in [("2024-01/a.xlsx", A), ("2024-01/empty.xlsx", b""), ("notes.txt", b"hi"), ("_hidden.xlsx", A)]:
+    os.makedirs(os.path.join(scratch, "up", "_temporary"))
+    files = [("2024-01/a.xlsx", A), ("2024-01/empty.xlsx", b""), ("notes.txt", b"hi"), ("_hidden.xlsx", A),
+             ("_temporary/part.xlsx", b"")]
+    for name, content in files:
         with open(os.path.join(scratch, "up", name), "wb") as fh:
             fh.write(content)
     listing = workbooks.read_upload_folder(spark, os.path.join(scratch, "up"))
