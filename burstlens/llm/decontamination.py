@@ -117,7 +117,9 @@ def _find(row: dict, phrases: _Phrases, slack: int) -> tuple[np.ndarray, ...]:
     which = np.repeat(np.arange(len(alive)), repeats)
     at = keys[np.repeat(begins[rarest], repeats) + run_positions(repeats)] & ((1 << 33) - 1)
     doc = np.searchsorted(doc_starts, at, side="right") - 1
-    start = at - order[which, 0]
+    shifts = np.arange(-slack, slack + 1)
+    start = np.add.outer(at - order[which, 0], shifts).ravel()
+    which, doc = np.repeat(which, len(shifts)), np.repeat(doc, len(shifts))
     for k in range(1, order.shape[1]):
         offset = order[which, k]
         term = lists[which, offset]
