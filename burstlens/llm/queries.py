@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.llm import decontamination, languages, mixing, neardup
+from burstlens.llm import decontamination, languages, mixing, neardup, scoring
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.train(docs.where(_fold(3) != 1))
     held_out = docs.select(F.col("doc_id").alias("doc_id"), "text")
     return languages.identify(held_out, model).withColumn("held_out", _fold(3) == 1)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability under a language model of six sevenths of the documents."""
+    found = scoring.score(_table(spark, folder, "documents"), _fold(7) != 2)
+    return found.withColumn("held_out", ~F.col("trained")).drop("trained")
