@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.llm import decontamination, languages, mixing, neardup, scoring
+from burstlens.llm import decontamination, extraction, languages, mixing, neardup, scoring, warc
+from burstlens.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +55,25 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its log10 probability under a language model of six sevenths of the documents."""
     found = scoring.score(_table(spark, folder, "documents"), _fold(7) != 2)
     return found.withColumn("held_out", ~F.col("trained")).drop("trained")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the text of its article."""
+    found = extraction.main_text(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to compressed web archives and report every record read back."""
+    pages = _table(spark, folder, "pages")
+    records = pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.col("html").alias("payload"))
+    path = run_folder(spark, "page-archives")
+    warc.write_archives(warc.mark_revisits(records), path)
+    return warc.read_archives(spark, path, payloads=False).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "error",
+    )
