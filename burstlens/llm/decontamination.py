@@ -16,7 +16,7 @@ from burstlens.session import ship_code
 #: Bytes as words see them: 0-9, a-z and all of non-ASCII stay, A-Z become lower case, the rest separates.
 _WORD_BYTES = bytes(
     b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower()
-)
+)
 #: Text of one index segment, which is built and searched in memory.
 SEGMENT_BYTES = 8 << 20
 #: Words of test items searched for at a time; a longer test set takes several passes.

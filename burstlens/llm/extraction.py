@@ -21,7 +21,7 @@ MAIN_TAGS = {"article", "main"}
 NOISE_TAGS = {
     "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
     "select", "style", "svg", "template", "textarea", "title",
-}
+}
 NOISE_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "navigation", "search"}
 #: Words in an element's class or id that mark menus, notices, adverts and comments.
 NOISE_NAMES = {
@@ -29,16 +29,16 @@ NOISE_NAMES = {
     "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "notices", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe",
-}
+}
 #: Elements that stand in a line of text; all others begin and end a block.
 INLINE_TAGS = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
     "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
     "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 VOID_TAGS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr",
-}
+}
 
 _name_words = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)

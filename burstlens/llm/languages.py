@@ -32,7 +32,7 @@ SCRIPTS = [
     (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, "Ethiopic"), (0x1780, "Khmer"), (0x1E00, "Latin"),
     (0x1F00, "Greek"), (0x2000, "Latin"), (0x3040, "Kana"), (0x3100, "Han"), (0xAC00, "Hangul"), (0xD7B0, "Other"),
     (0xF900, "Han"), (0xFB00, "Other"), (0x20000, "Han"),
-]
+]
 _SCRIPT_NAMES = list(dict.fromkeys(name for _, name in SCRIPTS))
 _SCRIPT_STARTS = np.array([start for start, _ in SCRIPTS])
 _SCRIPT_OF_RANGE = np.array([_SCRIPT_NAMES.index(name) for _, name in SCRIPTS])

@@ -78,7 +78,7 @@ def mixed_sizes(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     return _with_plan(sizes, plan).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * copies).cast("long").alias("taken"),
         copies.cast("int").alias("copies"),
-    )
+    )
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rate: float = 3.0) -> DataFrame:

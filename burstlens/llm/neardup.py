@@ -121,7 +121,7 @@ def near_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
             F.struct(F.lit(k).cast("long").alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bytes"))
             for k, m in enumerate(masks)
         ])
-    )
+    )
     index = prints.select("fingerprint", postings.alias("p")).select("p.positions", "p.bytes", "fingerprint")
     ship_code()
     return (

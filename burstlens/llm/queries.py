@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.llm import decontamination, extraction, languages, mixing, neardup, scoring, warc
+from burstlens.llm import decontamination, extraction, languages, licences, mixing, neardup, scoring, tokens, vectors, warc
 from burstlens.session import run_folder
 
 
@@ -77,3 +79,24 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("refers_to").cast("long").alias("refers_to"),
         "error",
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, how many others are near it, its group, and whether it is the one to keep."""
+    found = vectors.near_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licence sentences it holds and the licences they show."""
+    return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document, its tokens under a unigram tokenizer.
+
+    ``vocabulary`` is a SentencePiece file; by default the 32,000 pieces in the
+    folder that TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokens.count_tokens(_table(spark, folder, "documents"), tokens.read_pieces(path))

@@ -220,7 +220,7 @@ def score(docs: DataFrame, trained: Column) -> DataFrame:
     learned = F.aggregate(
         F.zip_with("n_tokens", "trained", lambda n, t: F.when(t, n).otherwise(0)), F.lit(0).cast("long"),
         lambda total, n: total + n,
-    )
+    )
     n_all, n, n_tuning = blocks.agg(
         F.coalesce(F.sum(tokens), F.lit(0)),
         F.coalesce(F.sum(learned), F.lit(0)),
