@@ -18,10 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-like layouts; hours 00-23 and minutes/seconds 00-59 so no engine rolls
-# "24:00" or ":60" over into the next day.
+# "24:00" or ":60" over into the next day.  Patterns end in \z: $ would also
+# match before a final newline.
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]"
-ISO_DATE_PATTERN = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( {_TIME}(:[0-5][0-9])?|T{_TIME})?$"
-SLASH_DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+ISO_DATE_PATTERN = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( {_TIME}(:[0-5][0-9])?|T{_TIME})?\z"
+SLASH_DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def parse_burst_date(raw: Column | str, day_first: bool = False) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from burstlens.schema import UNKNOWN
 
-_WHOLE_WITH_POINT_ZERO = r"^[0-9]+\.0$"
+_WHOLE_WITH_POINT_ZERO = r"^[0-9]+\.0\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +30,7 @@ def pipe_size_label(c: Column | str) -> Column:
     text = _col(c).cast("string")
     return (
         F.when(text.isNull() | (text == "") | (F.lower(text) == "nan"), F.lit(UNKNOWN))
-        .when(text.rlike(_WHOLE_WITH_POINT_ZERO), F.regexp_replace(text, r"\.0$", ""))
+        .when(text.rlike(_WHOLE_WITH_POINT_ZERO), F.regexp_replace(text, r"\.0\z", ""))
         .otherwise(text)
     )
 
@@ -38,4 +38,4 @@ def pipe_size_label(c: Column | str) -> Column:
 def size_with_unit(c: Column | str) -> Column:
     """Display form of a size: digits-only sizes get ``mm`` (``100mm``)."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]+$"), F.concat(text, F.lit("mm"))).otherwise(text)
+    return F.when(text.rlike(r"^[0-9]+\z"), F.concat(text, F.lit("mm"))).otherwise(text)

@@ -1,26 +1,19 @@
 """Approximate figures for very large tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 2%
-target relative standard deviation: 4096 registers, about 1.7% standard
-error, so a 5% error bound holds at three standard errors, and counts below
-a few thousand are near exact (linear counting).  A 1% target quadruples the
-register buffer of every partial aggregate for little practical gain.  Heavy hitters use a Misra-Gries summary per
-partition - a fixed number of counters whatever the data - and the
-summaries are merged by a Spark aggregation.
+Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
+target relative standard deviation, so that a 5% error bound holds for every
+group of a table with many groups.  Heavy hitters use ``approx_top_k``, whose
+sketches keep a fixed number of counters whatever the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.operators.grouping import TOTAL, rows
-from burstlens.session import ship_code
 
-HLL_RSD = 0.02
+HLL_RSD = 0.01
 
 
 def approx_overview(df: DataFrame, rsd: float = HLL_RSD) -> DataFrame:
@@ -41,49 +34,18 @@ def approx_unique_officers_by_region(df: DataFrame, rsd: float = HLL_RSD) -> Dat
     )
 
 
-def _misra_gries(column: str, capacity: int):
-    """Per-partition Misra-Gries summary of ``column`` with ``capacity``
-    counters, plus the partition's row count.  Each estimate undercounts by
-    at most (partition rows) / (capacity + 1)."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        seen = 0
-        for batch in batches:
-            values = batch[column]
-            seen += len(values)
-            for value, n in values.value_counts(dropna=False).items():
-                counters[value] = counters.get(value, 0) + int(n)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {v: n - cut for v, n in counters.items() if n > cut}
-        yield pd.DataFrame(
-            {
-                "value": [None, *counters.keys()],
-                "n": [seen, *counters.values()],
-                "is_total": [True] + [False] * len(counters),
-            }
-        )
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str, min_share: float, error: float) -> DataFrame:
     """Values holding at least ``min_share`` of the rows, with estimated
     counts off by at most ``error`` * N; values below
-    ``min_share - error`` are never reported.  Memory per task is fixed by
-    ``error`` alone."""
-    capacity = int(2.0 / error)
-    ship_code()
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, capacity), "value string, n long, is_total boolean"
+    ``min_share - error`` are never reported."""
+    most = int(1 / (min_share - error)) + 1
+    counted = df.agg(
+        F.expr(f"approx_top_k(`{column}`, {most}, {int(8 / error)})").alias("top"), rows().alias("n")
     )
-    merged = summaries.groupBy("value", "is_total").agg(F.sum("n").alias("n"))
-    total = F.sum(F.when(F.col("is_total"), F.col("n"))).over(Window.partitionBy())
     return (
-        merged.withColumn("_total", total)
-        .where(~F.col("is_total") & (F.col("n") >= F.lit(min_share - error / 2.0) * F.col("_total")))
-        .select(F.col("value").alias(column), F.col("n").cast("double").alias(TOTAL))
+        counted.select("n", F.explode("top").alias("top"))
+        .where(F.col("top.count") >= F.lit(min_share - error / 2) * F.col("n"))
+        .select(F.col("top.item").alias(column), F.col("top.count").cast("double").alias(TOTAL))
     )
 
 

@@ -2,9 +2,9 @@
 
 Two "most frequent" rules exist and both are kept:
 
-* ``mode`` - ties go to the smallest value in code point order.  Built on
-  Spark's ``mode(..., deterministic)`` aggregate, which aggregates partially
-  on the map side, so one hot group never lands whole in one task.
+* ``top_value`` - ties go to the smallest value in code point order.  Read
+  from ``value_counts``, whose first step counts rows on the map side, so one
+  hot group never lands whole in one task.
 * ``first_seen`` - ties go to the value whose earliest row comes first in the
   canonical order (officer, date with nulls last, source file, row id).  A
   two-level aggregate: count and earliest row per (group, value), then the
@@ -32,9 +32,33 @@ def dated_rows() -> Column:
     return F.count("burst_date")
 
 
-def most_frequent(column: str) -> Column:
-    """Most frequent value, ties to the smallest in code point order."""
-    return F.mode(F.col(column), deterministic=True)
+def value_counts(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """How often each value of ``columns`` occurs per ``keys``: ``(*keys,
+    column, value, n, dated)``.
+
+    The rows go through one hash aggregate over all the columns together;
+    everything else works on its result.  ``total``, ``distinct_values`` and
+    ``top_value`` read figures per key from it.
+    """
+    cells = df.groupBy(*dict.fromkeys([*keys, *columns])).agg(rows().alias("n"), dated_rows().alias("dated"))
+    pairs = [x for c in columns for x in (F.lit(c), F.col(c))]
+    long = cells.select(*keys, "n", "dated", F.stack(F.lit(len(columns)), *pairs).alias("column", "value"))
+    return long.groupBy(*keys, "column", "value").agg(F.sum("n").alias("n"), F.sum("dated").alias("dated"))
+
+
+def total(column: str, count: str = "n") -> Column:
+    """All rows of a key (``dated``: those with a date), read from the counts of one column."""
+    return F.sum(F.when(F.col("column") == column, F.col(count)))
+
+
+def distinct_values(column: str) -> Column:
+    return F.count(F.when((F.col("column") == column) & F.col("value").isNotNull(), 1))
+
+
+def top_value(column: str) -> Column:
+    """The most frequent value and its rows, as ``value`` and ``n``; ties go to the smallest value."""
+    best = F.min(F.when(F.col("column") == column, F.struct((-F.col("n")).alias("less"), F.col("value").alias("value"))))
+    return F.struct(best["value"].alias("value"), (-best["less"]).alias("n"))
 
 
 def count_by(df: DataFrame, *keys: str, name: str = TOTAL) -> DataFrame:

@@ -23,10 +23,13 @@ from burstlens.operators.grouping import (
     TOTAL,
     count_by,
     dated_rows,
+    distinct_values,
     first_seen,
-    most_frequent,
     rows,
+    top_value,
     top_with_count,
+    total,
+    value_counts,
 )
 
 RECORD_FIELDS = ("row_id", "source_file", "burst_date", "pipe_size", "region", "burst_location", "month")
@@ -34,10 +37,11 @@ RECORD_FIELDS = ("row_id", "source_file", "burst_date", "pipe_size", "region", "
 
 def officer_summary(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per officer: rows, distinct regions and most common size (mode)."""
-    return df.groupBy(*by, "officer_name").agg(
-        rows().alias(TOTAL),
-        F.count_distinct("region").alias("unique_regions"),
-        most_frequent("pipe_size").alias("most_common_pipe_size"),
+    keys = [*by, "officer_name"]
+    return value_counts(df, keys, ["region", "pipe_size"]).groupBy(*keys).agg(
+        total("region").alias(TOTAL),
+        distinct_values("region").alias("unique_regions"),
+        top_value("pipe_size")["value"].alias("most_common_pipe_size"),
     )
 
 
@@ -80,27 +84,43 @@ def officer_records_flat(df: DataFrame) -> DataFrame:
 
 def region_summary(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per region: rows, top officer, most common size, distinct officers."""
-    return df.groupBy(*by, "region").agg(
-        rows().alias(TOTAL),
-        most_frequent("officer_name").alias("top_officer"),
-        most_frequent("pipe_size").alias("most_common_pipe_size"),
-        F.count_distinct("officer_name").alias("unique_officers"),
+    return _region_figures(df, by).drop("most_common_pipe_count")
+
+
+def _region_figures(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    keys = [*by, "region"]
+    return value_counts(df, keys, ["officer_name", "pipe_size"]).groupBy(*keys).agg(
+        total("officer_name").alias(TOTAL),
+        top_value("officer_name")["value"].alias("top_officer"),
+        top_value("pipe_size")["value"].alias("most_common_pipe_size"),
+        distinct_values("officer_name").alias("unique_officers"),
+        top_value("pipe_size")["n"].alias("most_common_pipe_count"),
+    )
+
+
+def region_detail(df: DataFrame, region: str) -> DataFrame:
+    """Drill-down for one region; no rows if the region never occurs."""
+    return _region_figures(filter_incidents(df, "region", region)).select(
+        "region", TOTAL, "unique_officers", "top_officer", "most_common_pipe_size", "most_common_pipe_count"
     )
 
 
 def pipe_size_summary(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per size: rows, top region (first-seen ties) and top officer (mode)."""
     keys = [*by, "pipe_size"]
-    base = df.groupBy(*keys).agg(rows().alias(TOTAL), most_frequent("officer_name").alias("top_officer"))
+    base = value_counts(df, keys, ["officer_name"]).groupBy(*keys).agg(
+        total("officer_name").alias(TOTAL), top_value("officer_name")["value"].alias("top_officer")
+    )
     regions = first_seen(df, keys, "region", "top_region")
     return base.join(regions, keys).select(*keys, TOTAL, "top_region", "top_officer")
 
 
 def officer_performance(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per officer: dated rows and the most common size over all rows."""
-    return df.groupBy(*by, "officer_name").agg(
-        dated_rows().alias(TOTAL),
-        most_frequent("pipe_size").alias("most_common_pipe_size"),
+    keys = [*by, "officer_name"]
+    return value_counts(df, keys, ["pipe_size"]).groupBy(*keys).agg(
+        total("pipe_size", "dated").alias(TOTAL),
+        top_value("pipe_size")["value"].alias("most_common_pipe_size"),
     )
 
 
@@ -122,25 +142,26 @@ def officer_report(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def region_report(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Regional Analysis sheet: dated rows, officers, main size (mode)."""
-    return df.groupBy(*by, "region").agg(
-        dated_rows().alias(TOTAL),
-        F.count_distinct("officer_name").alias("unique_officers"),
-        most_frequent("pipe_size").alias("most_common_pipe_size"),
+    keys = [*by, "region"]
+    return value_counts(df, keys, ["officer_name", "pipe_size"]).groupBy(*keys).agg(
+        total("officer_name", "dated").alias(TOTAL),
+        distinct_values("officer_name").alias("unique_officers"),
+        top_value("pipe_size")["value"].alias("most_common_pipe_size"),
     )
 
 
 def with_share(counts: DataFrame, decimals: int, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``percentage``: each row's share of the summed ``total_bursts``
     (per ``by`` group).  The window runs over aggregated rows only."""
-    total = F.sum(TOTAL).over(Window.partitionBy(*by))
-    return counts.withColumn("percentage", percent_of(F.col(TOTAL), total, decimals))
+    whole = F.sum(TOTAL).over(Window.partitionBy(*by))
+    return counts.withColumn("percentage", percent_of(F.col(TOTAL), whole, decimals))
 
 
 def pipe_size_report(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Pipe Size Analysis sheet: dated rows, share of dated rows (2
     decimals) and most active officer (mode)."""
-    per_size = df.groupBy(*by, "pipe_size").agg(
-        dated_rows().alias(TOTAL), most_frequent("officer_name").alias("most_active_officer")
+    per_size = value_counts(df, [*by, "pipe_size"], ["officer_name"]).groupBy(*by, "pipe_size").agg(
+        total("officer_name", "dated").alias(TOTAL), top_value("officer_name")["value"].alias("most_active_officer")
     )
     return with_share(per_size, 2, by).select(*by, "pipe_size", TOTAL, "percentage", "most_active_officer")
 

@@ -130,7 +130,7 @@ def posted_records_analytics(spark: SparkSession, posted: DataFrame, out_dir: st
         {name: (table, _join(out_dir, name)) for name, table in tables.items()}, partition_by=("batch_id",)
     )
     counts = [
-        spark.read.parquet(written[name]).groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
+        spark.read.schema(tables[name].schema).parquet(written[name]).groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
         .select("batch_id", F.lit(name).alias("table_name"), "row_count")
         for name in tables
     ]

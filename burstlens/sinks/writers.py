@@ -7,18 +7,15 @@ instead of appending copies.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.functions import null_non_finite_column
 from burstlens.operators.clean import with_clean
 from burstlens.plans.reports import build_report
-from burstlens.session import ship_code
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
@@ -79,24 +76,19 @@ def csv_header(columns: tuple[str, ...] = EXPORT_COLUMNS) -> str:
     return ",".join('"' + c.replace('"', '""') + '"' for c in columns)
 
 
-def _with_header(header: str):
-    def prepend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = True
-        for batch in batches:
-            if first:
-                batch = pd.concat([pd.DataFrame({"value": [header]}), batch], ignore_index=True)
-                first = False
-            yield batch
-
-    return prepend
-
-
 def write_csv(clean: DataFrame, path: str, columns: tuple[str, ...] = EXPORT_COLUMNS) -> str:
     """Write a CSV dataset: each part file starts with the quoted header and
-    holds ``csv_lines`` records.  Returns ``path``."""
-    ship_code()
-    lines = csv_lines(clean, columns).select(F.col("line").alias("value"))
-    lines.mapInPandas(_with_header(csv_header(columns)), "value string").write.mode("overwrite").text(path)
+    holds ``csv_lines`` records; without rows, one file holds the header
+    alone.  Returns ``path``."""
+    header = csv_header(columns)
+    lines = csv_lines(clean, columns)
+    if lines.isEmpty():
+        values = lines.sparkSession.range(1).select(F.lit(header).alias("value"))
+    else:
+        # The low 33 bits number the rows of a partition, and a partition becomes one file.
+        is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+        values = lines.select(F.when(is_first, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line")).alias("value"))
+    values.write.mode("overwrite").text(path)
     return path
 
 
@@ -104,9 +96,14 @@ def write_tables(tables: dict[str, tuple[DataFrame, str]], fmt: str = "parquet",
     """Write independent tables (``name -> (DataFrame, path)``), overwriting
     each path.  Up to ``concurrent`` write jobs are submitted at once so the
     scheduler can overlap their stages instead of leaving executors idle
-    between many small jobs.  Returns ``name -> path``."""
+    between many small jobs.  With ``partition_by``, rows are first brought
+    together by those columns, so that a value gets one file, or several when
+    it holds many rows.  Returns ``name -> path``."""
+
     def write(item: tuple[str, tuple[DataFrame, str]]) -> tuple[str, str]:
         name, (table, path) = item
+        if partition_by:
+            table = table.hint("rebalance", *partition_by)
         writer = table.write.mode("overwrite").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -31,43 +31,60 @@ _PARSE_SCHEMA = ", ".join(f"{f} string" for f in _TEXT_FIELDS) + ", _corrupt str
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
     "columnNameOfCorruptRecord": "_corrupt",
 }
-STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def _strict_date(text: Column) -> Column:
     return F.when(text.rlike(STRICT_DATE_PATTERN), text.try_cast("timestamp_ntz")).cast("timestamp_ntz")
 
 
-def parse_records(posted: DataFrame) -> DataFrame:
-    """One row per distinct ``(batch_id, seq)`` with the typed fields and a
-    ``problem`` column naming what is wrong with the record, if anything.
+def _is_one_object(record: Column) -> Column:
+    """True for the text of exactly one JSON object.
 
-    Rows repeating a ``(batch_id, seq)`` are copies, so a hash ``distinct``
-    over the three columns removes them; rows without a posting id belong to
-    no posting and are left out.
+    The parser stops at the end of the first value it finds.  Text that goes
+    on after an object can be closed as a list of one element or as the value
+    of a key, but not as both.
     """
-    one = posted.where(F.col("batch_id").isNotNull()).select("batch_id", "seq", "record").distinct()
-    parsed = one.select(
-        "batch_id",
-        "seq",
-        F.trim(F.col("record")).alias("_text"),
-        F.from_json("record", _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_r"),
+    parse = lambda before, after, kind: F.from_json(F.concat(F.lit(before), record, F.lit(after)), kind, _PARSE_OPTIONS)
+    as_list = parse("[", "]", "array<string>")
+    as_value = parse('{"value":', "}", "value string, _corrupt string")
+    starts_well = record.rlike(r"^[ \t\r\n]*\{")
+    return starts_well & F.coalesce((F.size(as_list) == 1) & as_value["_corrupt"].isNull(), F.lit(False))
+
+
+def _own_text(name: str) -> Column:
+    """A field as text.  The parser reprints numbers (100.50 as 100.5), so a
+    number's text is taken from the record itself."""
+    parsed = F.col(f"_r.{name}")
+    written = F.regexp_extract("record", rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(written.try_cast("double") == parsed.try_cast("double"), written).otherwise(parsed).alias(name)
+
+
+def parse_records(posted: DataFrame) -> DataFrame:
+    """One row per record with the typed fields and a ``problem`` column
+    naming what is wrong with the record, if anything.  Rows without a
+    posting id belong to no posting and are left out."""
+    parsed = posted.where(F.col("batch_id").isNotNull()).select(
+        "batch_id", "seq", "record", F.from_json("record", _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_r")
     )
     date_text = F.col("_r.burst_date")
     burst_date = _strict_date(date_text)
-    is_object = F.col("_text").startswith("{") & F.col("_text").endswith("}")
     problem = (
-        F.when(F.col("_r").isNull() | F.col("_r._corrupt").isNotNull() | ~is_object, F.lit("invalid JSON object"))
+        F.when(
+            F.col("_r").isNull() | F.col("_r._corrupt").isNotNull() | ~_is_one_object(F.col("record")),
+            F.lit("invalid JSON object"),
+        )
         .when(date_text.isNotNull() & burst_date.isNull(), F.lit("burst_date not yyyy-MM-dd[ HH:mm:ss]"))
     )
     return parsed.select(
         "batch_id",
         "seq",
-        *[F.col(f"_r.{f}").alias(f) for f in ("officer_name",)],
+        _own_text("officer_name"),
         burst_date.alias("burst_date"),
-        *[F.col(f"_r.{f}").alias(f) for f in ("pipe_size", "region", "burst_location", "month")],
+        *map(_own_text, ("pipe_size", "region", "burst_location", "month")),
         F.col("_r.repair_cost").try_cast("double").alias("repair_cost"),
         problem.alias("problem"),
     )

@@ -15,6 +15,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from decimal import Decimal
 from xml.etree import ElementTree
 
 # Cell texts that count as blank (the common spreadsheet null markers).
@@ -61,9 +62,7 @@ def serial_to_text(serial: float, date1904: bool = False) -> str:
 def number_to_text(raw: str) -> str:
     """Shortest decimal text of a number; whole numbers without a fraction."""
     value = float(raw)
-    if value.is_integer() and abs(value) < 1e16:
-        return str(int(value))
-    return repr(value)
+    return str(int(value)) if value.is_integer() else format(Decimal(repr(value)), "f")
 
 
 def _is_date_format(code: str) -> bool:
@@ -164,7 +163,10 @@ def _cell_text(cell, shared: list[str], date_styles: set[int], date1904: bool =
         return None
     style = int(cell.get("s", "0"))
     if style in date_styles:
-        return serial_to_text(float(value), date1904)
+        try:
+            return serial_to_text(float(value), date1904)
+        except OverflowError:  # no such day, as in a cell that shows an error
+            return None
     return number_to_text(value)
 
 
@@ -186,11 +188,16 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         stream = zf.open(sheet)
     except WorkbookError:
         raise
-    except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError, OSError, EOFError) as exc:
+    except Exception as exc:  # damaged, encrypted and unknown contents fail in many ways
         raise WorkbookError(f"not a readable workbook: {exc}") from exc
     row_number = 0
     try:
-        for _event, elem in ElementTree.iterparse(stream):
+        sheet_data = None
+        for event, elem in ElementTree.iterparse(stream, events=("start", "end")):
+            if event == "start":
+                if _local(elem.tag) == "sheetData":
+                    sheet_data = elem
+                continue
             if _local(elem.tag) != "row":
                 continue
             row_number = int(elem.get("r", row_number + 1))
@@ -203,13 +210,11 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                 col = column_index(ref.group(1)) if ref else next_col
                 next_col = col + 1
                 text = _cell_text(cell, shared, date_styles, date1904)
-                if row_number == 1:
-                    if text not in (None, ""):
-                        cells[col] = text
-                elif text is not None and text not in NULL_TEXTS:
+                if text is not None and text not in NULL_TEXTS:
                     cells[col] = text
-            elem.clear()
+            if sheet_data is not None:
+                sheet_data.clear()  # rows already read
             if cells:
                 yield row_number, cells
-    except (zipfile.BadZipFile, ElementTree.ParseError, ValueError, IndexError, OSError, EOFError) as exc:
+    except Exception as exc:
         raise WorkbookError(f"not a readable workbook: {exc}") from exc

@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from burstlens.plans.bundles import materialize
 from burstlens.sources.workbooks import as_listing, decode_workbooks, ingest_manifest, load_workbooks
@@ -32,11 +31,19 @@ def _paths(table_dir: str) -> tuple[str, str]:
     return f"{base}/incidents", f"{base}/manifest"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+INCIDENTS_SCHEMA = (
+    "source_file string, row_id bigint, officer_name string, burst_date timestamp_ntz, pipe_size string, "
+    f"region string, burst_location string, month string, {EPOCH} bigint"
+)
+MANIFEST_SCHEMA = (
+    "file_id string, source_file string, status string, error string, total_records bigint, "
+    f"modification_time timestamp, {EPOCH} bigint"
+)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 # Columns of Spark's binaryFile source, which a streaming read must be given.
@@ -56,18 +63,23 @@ def watch_upload_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_batch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
-    """Process one micro-batch of listing rows into the two tables."""
+    """Process one micro-batch of listing rows into the two tables.
+
+    Of several versions of a path, the latest is loaded.  Paths and times
+    decide which files are new, so only their contents travel on.
+    """
     spark = batch.sparkSession
     incidents_path, manifest_path = _paths(table_dir)
-    files = as_listing(batch).dropDuplicates(["path", "modification_time"])
-    earlier = _read_or_none(spark, manifest_path)
-    if earlier is not None:
-        seen = earlier.where(F.col(EPOCH) < epoch_id).select(
-            F.col("source_file").alias("path"), "modification_time"
-        )
-        files = files.join(seen, ["path", "modification_time"], "left_anti")
-    decoded = materialize(decode_workbooks(files))
-    times = files.select(F.col("path").alias("source_file"), "modification_time")
+    listing = as_listing(batch).withColumn("_copy", F.monotonically_increasing_id())
+    latest = F.max(F.struct("modification_time", "_copy")).alias("_latest")
+    chosen = listing.groupBy("path").agg(latest).select("path", "_latest.modification_time", "_latest._copy")
+    if _exists(spark, manifest_path):
+        earlier = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).where(F.col(EPOCH) < epoch_id)
+        seen = earlier.select(F.col("source_file").alias("path"), "modification_time")
+        chosen = chosen.join(seen, ["path", "modification_time"], "left_anti")
+    chosen = materialize(chosen)
+    decoded = materialize(decode_workbooks(listing.join(chosen.select("path", "_copy"), ["path", "_copy"], "left_semi")))
+    times = chosen.select(F.col("path").alias("source_file"), "modification_time")
     (
         load_workbooks(decoded).withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -94,7 +106,7 @@ def start_ingest(listing_stream: DataFrame, table_dir: str, checkpoint_location:
 def current_manifest(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per path: the status of its latest version."""
     _, manifest_path = _paths(table_dir)
-    manifest = spark.read.parquet(manifest_path)
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
     latest = Window.partitionBy("source_file").orderBy(F.col("modification_time").desc(), F.col(EPOCH).desc())
     return manifest.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank")
 
@@ -103,4 +115,5 @@ def current_incidents(spark: SparkSession, table_dir: str) -> DataFrame:
     """The incident table: rows of each path's latest version only."""
     incidents_path, _ = _paths(table_dir)
     keep = current_manifest(spark, table_dir).select("source_file", EPOCH)
-    return spark.read.parquet(incidents_path).join(keep, ["source_file", EPOCH], "left_semi").drop(EPOCH)
+    incidents = spark.read.schema(INCIDENTS_SCHEMA).parquet(incidents_path)
+    return incidents.join(keep, ["source_file", EPOCH], "left_semi").drop(EPOCH)
