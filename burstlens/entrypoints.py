@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.operators import approx, clean, profile, ranking, summaries, trends
+from burstlens.operators import approx, clean, insights, profile, ranking, summaries, trends
 from burstlens.operators.grouping import count_by
 from burstlens.plans import bundles, jobs, reports
 from burstlens.plans.bundles import materialize
@@ -226,6 +226,26 @@ def officer_detail(spark: SparkSession, folder: str, officer: str = DEFAULT_OFFI
     return summaries.officer_detail(_cleaned_where(spark, folder, "officer_name", officer), officer)
 
 
+def region_detail(spark: SparkSession, folder: str, region: str = "Northgate Basin") -> DataFrame:
+    """Drill-down figures for one region."""
+    return summaries.region_detail(_cleaned_where(spark, folder, "region", region), region)
+
+
+def recurring_burst_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Places that burst on several days, and how soon again."""
+    return insights.recurring_burst_locations(cleaned(spark, folder))
+
+
+def repair_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair costs per region and pipe size."""
+    return insights.repair_cost_summary(cleaned(spark, folder))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Officers, regions and sizes that are written in several ways."""
+    return insights.spelling_variants(cleaned(spark, folder))
+
+
 def officer_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Each officer's rows by day, size and region."""
     return summaries.officer_breakdowns(cleaned(spark, folder))
@@ -314,6 +334,11 @@ def summary_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.summary_report(cleaned(spark, folder))
 
 
+def raw_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The Raw Data sheet: every incident with display headers, numbered."""
+    return reports.raw_data_report(cleaned(spark, folder))
+
+
 def display_table(spark: SparkSession, folder: str) -> DataFrame:
     """The officers, regions and pipes tables as display cells."""
     return reports.display_table(cleaned(spark, folder))
@@ -430,3 +455,15 @@ def posted_records_report(spark: SparkSession, folder: str) -> DataFrame:
     requests = read_table(spark, folder, "report_requests")
     posted = read_table(spark, folder, "posted_records")
     return jobs.posted_records_report(spark, requests, posted, run_folder(spark, "posted_records_report"))
+
+
+def workbook_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every uploaded workbook's own figures, with its full report written."""
+    return jobs.workbook_reports(spark, _listing(spark, folder), run_folder(spark, "workbook_reports"))
+
+
+def requested_officer_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures for the officer each report request names, with that officer's records written."""
+    requests = read_table(spark, folder, "report_requests")
+    posted = read_table(spark, folder, "posted_records")
+    return jobs.requested_officer_reports(spark, requests, posted, run_folder(spark, "requested_officer_reports"))

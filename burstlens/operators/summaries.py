@@ -288,6 +288,15 @@ JOIN (SELECT officer_name, pipe_size, count(*) AS n,
       FROM clean WHERE officer_name = 'Tamsin Quenby' GROUP BY 1, 2) t USING (officer_name)
 WHERE t.rn = 1"""
 )
+REGION_DETAIL_SQL = with_clean(
+    """SELECT region, count(*) AS total_bursts, count(DISTINCT officer_name) AS unique_officers,
+       (SELECT officer_name FROM clean WHERE region = 'Northgate Basin' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_officer,
+       (SELECT pipe_size FROM clean WHERE region = 'Northgate Basin' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+         AS most_common_pipe_size,
+       (SELECT count(*) FROM clean WHERE region = 'Northgate Basin' GROUP BY pipe_size ORDER BY 1 DESC LIMIT 1)
+         AS most_common_pipe_count
+FROM clean WHERE region = 'Northgate Basin' GROUP BY region"""
+)
 OFFICER_BREAKDOWNS_SQL = with_clean(
     """SELECT officer_name, 'day' AS dimension, strftime(burst_date, '%Y-%m-%d') AS value, count(*) AS total_bursts
 FROM clean WHERE burst_date IS NOT NULL GROUP BY 1, 3

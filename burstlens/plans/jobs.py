@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from burstlens.functions import blank_to_unknown, pipe_size_label, to_month
 from burstlens.operators.clean import PIPE_SIZE_SQL, clean_incidents, unknown_sql
-from burstlens.operators.grouping import count_by
+from burstlens.operators.grouping import TOTAL, count_by, distinct_values, top_value, total, value_counts
 from burstlens.operators.joins import DEFAULT_MAX_ROWS
+from burstlens.operators.profile import headline_figures
 from burstlens.operators.summaries import officer_performance, regional_analysis
 from burstlens.operators.trends import daily_trend
 from burstlens.plans.bundles import (
@@ -29,7 +30,7 @@ from burstlens.plans.bundles import (
     summary_bundle_derived,
 )
 from burstlens.plans.reports import REPORT_SHEETS, sheet
-from burstlens.schema import CLEAN_COLUMNS
+from burstlens.schema import CLEAN_COLUMNS, UNKNOWN
 from burstlens.session import run_folder
 from burstlens.sinks.writers import dataset_name, write_tables, written_counts
 from burstlens.sources.records import ACCEPTED_RECORDS_SELECT, FLAGGED_RECORDS_SQL, parse_records, read_records
@@ -85,6 +86,35 @@ def workbook_upload_summary(spark: SparkSession, listing: DataFrame, out_dir: st
     return spark.read.parquet(incidents_path)
 
 
+def workbook_reports(spark: SparkSession, listing: DataFrame, out_dir: str) -> DataFrame:
+    """Give every loadable workbook its own figures and full report.
+
+    All files are computed together, grouped by file, and each sheet is one
+    dataset with a folder per file (``<sheet>/file_id=<id>``).  A workbook
+    without data rows gets zeros and no sheets.
+    """
+    decoded = materialize(decode_workbooks(listing))
+    files = ingest_manifest(decoded).where(F.col("status") == "ok").select("file_id", "source_file")
+    incidents = materialize(load_workbooks(decoded).withColumn("file_id", F.sha2("source_file", 256)))
+    by = ("file_id",)
+    sheets = REPORT_SHEETS["all"]
+    write_tables(
+        {name: (sheet(incidents, name, by), _join(out_dir, dataset_name(name))) for name in sheets}, partition_by=by
+    )
+    found = F.coalesce("total", F.lit(0)) > 0
+    date = lambda c: F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(UNKNOWN))
+    return files.join(headline_figures(incidents, by), "file_id", "left").select(
+        "source_file",
+        F.coalesce("total", F.lit(0)).alias(TOTAL),
+        F.coalesce("officers", F.lit(0)).alias("unique_officers"),
+        F.coalesce("regions", F.lit(0)).alias("unique_regions"),
+        F.coalesce("sizes", F.lit(0)).alias("unique_pipe_sizes"),
+        date("lo").alias("start_date"),
+        date("hi").alias("end_date"),
+        F.when(found, F.lit(len(sheets))).otherwise(F.lit(0)).cast("bigint").alias("sheets"),
+    )
+
+
 # Posted records -------------------------------------------------------------
 
 
@@ -204,6 +234,36 @@ def posted_records_report(spark: SparkSession, requests: DataFrame, posted: Data
     return status.select("request_id", "status", "sheets", "total_records", "error")
 
 
+def requested_officer_reports(spark: SparkSession, requests: DataFrame, posted: DataFrame, out_dir: str) -> DataFrame:
+    """Serve every request that names an officer with that officer's figures.
+
+    The officer's records in the request's posting are written under
+    ``records/request_id=<id>``; requests for the same posting and officer
+    share one computation.  A request whose officer has no record there has
+    the status ``error`` and writes nothing.
+    """
+    named = requests.where(F.col("officer_name").isNotNull()).select("request_id", "batch_id", "officer_name")
+    key = ["batch_id", "officer_name"]
+    wanted = materialize(clean_posted(read_records(posted)).join(named.select(*key).distinct(), key, "left_semi"))
+    figures = value_counts(wanted, key, ["region", "pipe_size"]).groupBy(*key).agg(
+        total("region").alias(TOTAL),
+        distinct_values("region").alias("unique_regions"),
+        top_value("pipe_size")["value"].alias("most_common_pipe_size"),
+        top_value("pipe_size")["n"].alias("most_common_pipe_count"),
+    )
+    records = wanted.join(named, key)
+    write_tables({"records": (records, _join(out_dir, "records"))}, partition_by=("request_id",))
+    return named.join(figures, key, "left").select(
+        "request_id",
+        "officer_name",
+        F.when(F.col(TOTAL).isNotNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
+        TOTAL,
+        "unique_regions",
+        "most_common_pipe_size",
+        "most_common_pipe_count",
+    )
+
+
 # Reference SQL (DuckDB dialect) for the per-posting jobs, built on the
 # strict reading of posted records.
 _CLEAN_POSTED_SQL = (
