@@ -346,13 +346,13 @@ def display_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_report(spark: SparkSession, folder: str, report_type: str = "all") -> DataFrame:
     """Sheet names, order and row counts of a report type."""
-    sheets = reports.build_report(materialize(cleaned(spark, folder)), report_type)
+    sheets = reports.build_report(materialize(cleaned(spark, folder)), report_type, numbered=False)
     return bundles.table_row_counts(sheets, name_column="sheet_name", with_position=True)
 
 
 def summary_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the upload view's tables, built from one input."""
-    return bundles.table_row_counts(bundles.summary_bundle(cleaned(spark, folder)))
+    return bundles.table_row_counts(bundles.summary_bundle(cleaned(spark, folder), numbered=False))
 
 
 def analytics_bundle(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,7 +88,7 @@ def null_non_finite(df: DataFrame, columns: list[str] | None = None) -> DataFram
     at any nesting depth, so the rows can be written as valid JSON."""
     types = {f.name: f.dataType for f in df.schema.fields}
     names = list(types) if columns is None else columns
-    return df.withColumns({n: null_non_finite_column(F.col(n), types[n]) for n in names})
+    return df.withColumns({n: null_non_finite_column(F.col(f"`{n}`"), types[n]) for n in names})
 
 
 def clean_columns(day_first: bool = False) -> dict[str, Column]:

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from burstlens.operators.joins import bounded_side
 from burstlens.session import checkpoint_dir
 
 TOTAL = "total_bursts"
@@ -126,7 +125,7 @@ def first_seen(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFr
         return settled
     # Values tied on count, first officer and earliest date: compare the
     # source file and row id of exactly those earliest rows.
-    candidates = bounded_side(tied.select(*keys, value, "_o", "_d"))
+    candidates = tied.select(*keys, value, "_o", "_d")
     at_first = (F.col("officer_name") == F.col("_o")) & F.col("burst_date").eqNullSafe(F.col("_d"))
     earliest = (
         df.join(candidates, [*keys, value])

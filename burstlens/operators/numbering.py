@@ -3,10 +3,9 @@ one task.
 
 The rows are range-partitioned and sorted (Spark samples the full sort key,
 so a hot officer or source file is spread over several partitions), then
-checkpointed so that partition boundaries stay fixed.  A row's position is
-the number of rows of its group in earlier partitions plus its index among
-its group's rows in its own partition.  Only the per-partition counts - at
-most one row per partition and group - travel to the rows.
+written once with the partition and index where they stand.  A row's position
+is the number of rows of its group in earlier partitions plus its index among
+its group's rows in its own partition; both come from those two columns alone.
 """
 
 from __future__ import annotations
@@ -14,32 +13,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from burstlens.operators.joins import bounded_side
-from burstlens.session import checkpoint_dir
+from burstlens.session import run_folder
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position", by: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with ``name`` = 1..n in ``order`` within each ``by`` group
     (over the whole table when ``by`` is empty).  ``order`` must be a total
     order within a group, for example ending in a unique row id."""
-    checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*[F.col(b).asc() for b in by], *order).checkpoint(eager=True)
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    counts = tagged.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_start"))
+    spark, path = df.sparkSession, run_folder(df.sparkSession, "numbered")
+    ordered = df.orderBy(*[F.col(b).asc() for b in by], *order)
+    placed = ordered.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_index"))
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
+    counts = placed.groupBy("_part", *by).agg(F.count("*").alias("_n"), F.min("_index").alias("_start"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         F.col("_part").alias("_offset_part"), *[F.col(b).alias(f"_by_{b}") for b in by], "_start",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    # Without groups: one row per partition, always small enough to broadcast.
-    # With groups: one row per (partition, group), broadcast behind a count.
-    side = bounded_side(offsets) if by else F.broadcast(offsets)
-    cond = F.col("_part") == F.col("_offset_part")
+    if not by:
+        offsets = F.broadcast(offsets)  # one row per partition
+    same = F.col("_part") == F.col("_offset_part")
     for b in by:
-        cond = cond & F.col(b).eqNullSafe(F.col(f"_by_{b}"))
-    position = (F.col("_offset") + (F.col("_mid") - F.col("_start")) + F.lit(1)).cast("bigint").alias(name)
-    return tagged.join(side, cond).select(position, *[F.col(c) for c in df.columns])
+        same = same & F.col(b).eqNullSafe(F.col(f"_by_{b}"))
+    position = (F.col("_offset") + F.col("_index") - F.col("_start") + 1).cast("bigint").alias(name)
+    return placed.join(offsets, same).select(position, *[F.col(f"`{c}`") for c in df.columns])

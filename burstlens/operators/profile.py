@@ -120,7 +120,7 @@ def leading_column_cardinality(df: DataFrame, n: int = 3) -> DataFrame:
         )
     counts = df.agg(
         rows().alias("_total"),
-        *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(names)],
+        *[F.count_distinct(F.col(f"`{c}`")).alias(f"_d{i}") for i, c in enumerate(names)],
     )
     stacked = []
     for i, c in enumerate(names):

@@ -51,11 +51,11 @@ SUMMARY_BUNDLE_TABLES = (
 )
 
 
-def summary_bundle_bases(df: DataFrame) -> dict[str, DataFrame]:
+def summary_bundle_bases(df: DataFrame, numbered: bool = True) -> dict[str, DataFrame]:
     """The summary tables that need a pass over the incidents, plus the
     one-row ``headline`` figures the others are read from."""
     return {
-        "raw_data": sort_incidents(df),
+        "raw_data": sort_incidents(df) if numbered else df,
         "grouped_data": officer_summary(df),
         "officer_pipe_size_counts": officer_pipe_size_counts(df),
         "officer_records": officer_records(df),
@@ -81,14 +81,17 @@ def summary_bundle_derived(bases: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def summary_bundle(clean: DataFrame, materialized: bool = False) -> dict[str, DataFrame]:
+def summary_bundle(clean: DataFrame, materialized: bool = False, numbered: bool = True) -> dict[str, DataFrame]:
     """Everything the upload view shows, as named tables over one input.
 
+    Numbering ``raw_data`` sorts and stores all rows at once; callers that
+    only count rows can do without (``numbered=False``).
+
     Tables that are projections of others share their plans, so when the
     bundle is evaluated as one job the shared aggregations run once.
     """
     df = clean if materialized else materialize(clean)
-    bases = summary_bundle_bases(df)
+    bases = summary_bundle_bases(df, numbered)
     tables = {**bases, **summary_bundle_derived(bases)}
     return {name: tables[name] for name in SUMMARY_BUNDLE_TABLES}
 

@@ -124,17 +124,17 @@ def sheet(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
     return builders[name]()
 
 
-def build_report(df: DataFrame, report_type: str = "all") -> dict[str, DataFrame]:
+def build_report(df: DataFrame, report_type: str = "all", numbered: bool = True) -> dict[str, DataFrame]:
     """The sheets of ``report_type`` as an ordered ``{sheet name: DataFrame}``.
 
     Raises ``ReportError`` for an unknown type or for input with no rows.
-    Nothing is computed beyond a one-row emptiness probe until a sheet is
-    used.
+    Numbering the Raw Data sheet sorts and stores all rows at once; callers
+    that only count rows can do without (``numbered=False``).
     """
     names = _check_report_type(report_type)
     if df.isEmpty():
         raise ReportError("cannot build a report from input with no rows")
-    return {name: sheet(df, name) for name in names}
+    return {name: df if name == "Raw Data" and not numbered else sheet(df, name) for name in names}
 
 
 def display_table(df: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burstlens.operators.joins import bounded_side
 
 RECORD_COLUMNS = (
     "batch_id",
@@ -101,13 +100,9 @@ def rejected_postings(posted: DataFrame) -> DataFrame:
 
 
 def read_records(posted: DataFrame) -> DataFrame:
-    """Incident rows of every accepted posting (rejected postings give none).
-
-    The rejected set is usually tiny; it is counted and broadcast when its
-    size allows, else joined with a shuffle.
-    """
+    """Incident rows of every accepted posting (rejected postings give none)."""
     records = parse_records(posted)
-    bad = bounded_side(records.where(F.col("problem").isNotNull()).select("batch_id").distinct())
+    bad = records.where(F.col("problem").isNotNull()).select("batch_id").distinct()
     return records.join(bad, "batch_id", "left_anti").select(*RECORD_COLUMNS)
 
 

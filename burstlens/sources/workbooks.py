@@ -6,8 +6,7 @@ file is decoded once, in parallel, by ``decode_workbooks``; everything after
 that (header normalisation and mapping, collision checks, the manifest, the
 long cell table and the wide incident rows) is Spark expressions over the
 decoded rows.  Headers are mapped once per file, and the wide rows take
-their field positions from that per-file table through a join that
-broadcasts it when a row count shows it is small.
+their field positions from that per-file table through a join.
 
 Only names ending in ``.xlsx`` (exact case) are read; a file that fails to
 decode is reported in the manifest and never stops the others.
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 
 from burstlens.functions import map_header, normalize_header
 from burstlens.operators.clean import clean_columns
-from burstlens.operators.joins import bounded_side
 from burstlens.schema import CANONICAL_FIELDS, FILE_LISTING_SCHEMA
 from burstlens.session import ship_code
 from burstlens.sources.xlsx import WorkbookError, read_first_sheet
@@ -274,8 +272,7 @@ def workbook_rows(decoded: DataFrame, overrides: dict[str, str] | None = None) -
     (sheet row minus one).  Files with colliding headers give no rows.
 
     Headers are normalised and mapped once per file, and the position of each
-    canonical field joins the rows by ``source_file``: the per-file table is
-    counted and broadcast when its size allows, so the rows do not move.
+    canonical field joins the rows by ``source_file``.
     Decode once (materialise ``decoded``) before deriving several outputs.
     """
     mapped = mapped_headers(F.col("headers"), overrides)
@@ -289,7 +286,7 @@ def workbook_rows(decoded: DataFrame, overrides: dict[str, str] | None = None) -
         pos = F.col(f"_pos_{name}")
         return F.when(pos > 0, F.try_element_at("cells", pos)).alias(name)
 
-    return rows.join(bounded_side(positions), "source_file").select(
+    return rows.join(positions, "source_file").select(
         "source_file",
         (F.col("sheet_row") - 1).alias("row_id"),
         *[field(f) for f in CANONICAL_FIELDS],
