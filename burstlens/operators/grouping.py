@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from burstlens.session import checkpoint_dir
+from burstlens.session import run_folder
 
 TOTAL = "total_bursts"
 
@@ -96,7 +96,8 @@ def first_seen(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFr
     those aggregates by count, first officer and earliest date.  Only when
     two values of a group still tie there (same officer, same timestamp) are
     their rows read again to compare source file and row id.  The small
-    ranked table is checkpointed, so the rows are scanned once.
+    ranked table is written first, so the rows are scanned once and Spark
+    knows its size when it joins it.
     """
     keys = list(keys)
     pass_keys = list(dict.fromkeys([*keys, value, "officer_name"]))
@@ -111,14 +112,15 @@ def first_seen(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFr
     per_value = per_officer.groupBy(*keys, value).agg(F.sum("_n").alias("_n"), first.alias("_f"))
     rank = F.struct((-F.col("_n")).alias("neg_n"), F.col("_f").alias("f"))
     best = per_value.groupBy(*keys).agg(F.min(rank).alias("_best"))
-    checkpoint_dir(df.sparkSession)
     top = (
         per_value.join(best, keys)
         .where(rank.eqNullSafe(F.col("_best")))
         .select(*keys, value, F.col("_f.o").alias("_o"), F.col("_f.d").alias("_d"))
         .withColumn("_tied", F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1)
-        .checkpoint(eager=True)
     )
+    path = run_folder(df.sparkSession, "first-seen")
+    top.write.parquet(path)
+    top = df.sparkSession.read.schema(top.schema).parquet(path)
     settled = top.where(~F.col("_tied")).select(*keys, F.col(value).alias(alias))
     tied = top.where(F.col("_tied"))
     if tied.isEmpty():

@@ -62,7 +62,7 @@ def test_csv_round_trip(spark, scratch):
     assert by_id["3"][2] == " Ben " and by_id["3"][6] == "  padded  "
     assert by_id["2"][3] == ""  # null date is an empty field
     lines = {r.row_id: r.line for r in writers.csv_lines(df).collect()}
-    assert ',,"Unknown"' in lines[2] or lines[2].count(",,") >= 1
+    assert lines[2] == '"f1","2","Unknown",,"Unknown","Unknown","line one\nline two",,"12.5"'
     assert lines[1].startswith('"f1","1","Ada","2024-01-05 08:00:00","100"')
 
 
