@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
 from burstlens.llm.common import run_positions, stored, text_chunks
 from burstlens.session import ship_code
@@ -61,9 +63,6 @@ def build_index(docs: DataFrame) -> DataFrame:
             }
             yield pa.RecordBatch.from_pylist([row], schema)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
     ship_code()
     kind = _SEGMENT.format(id=docs.schema["doc_id"].dataType.simpleString())
     schema = to_arrow_schema(StructType.fromDDL(kind))
@@ -170,6 +169,7 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 13, slack: i
     """
     kinds = {"id": index.schema["doc_ids"].dataType.elementType.simpleString()}
     kind = _MATCH.format(item=items.schema["item_id"].dataType.simpleString(), **kinds)
+    item_type = to_arrow_type(items.schema["item_id"].dataType)
     ship_code()
     found = None
     for portion in _passes(items):
@@ -193,9 +193,6 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 13, slack: i
                         }
                     )
 
-        from pyspark.sql.pandas.types import to_arrow_type
-
-        item_type = to_arrow_type(items.schema["item_id"].dataType)
         matches = index.mapInArrow(run, kind)
         found = matches if found is None else found.unionByName(matches)
     return found

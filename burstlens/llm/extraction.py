@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
@@ -40,6 +41,11 @@ VOID_TAGS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr",
 }
 
+#: Elements that end when one of these begins, as their end tags may be left out; every block also ends a paragraph.
+IMPLIED_ENDS = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
+}
+
 _name_words = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
@@ -50,6 +56,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []  # tag, inside noise, inside a marked article
+        self.open_tags: Counter[str] = Counter()
         self.noise = self.main = False
         self.blocks: dict[bool, list[str]] = {True: [], False: []}
         self.line: list[str] = []
@@ -80,9 +87,11 @@ class _Page(HTMLParser):
             self.handle_data(" ")
         elif tag not in INLINE_TAGS:
             self.end_block()
+            self.end_implied(IMPLIED_ENDS.get(tag, set()) | {"p"})
         if tag in VOID_TAGS:
             return
         self.open.append((tag, self.noise, self.main))
+        self.open_tags[tag] += 1
         if not self.noise:
             self.noise = self.is_noise(tag, dict(attrs))
             if tag in MAIN_TAGS and not self.noise:
@@ -91,11 +100,28 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self.end_block()
+        if self.open_tags[tag]:
+            depth = len(self.open) - 1
+            while self.open[depth][0] != tag:
+                depth -= 1
+            self.leave(depth)
+
+    def end_implied(self, tags: set[str]) -> None:
+        """End the outermost of ``tags`` that only such elements and inline ones stand in."""
+        first = None
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                _, self.noise, self.main = self.open[k]
-                del self.open[k:]
-                return
+            if self.open[k][0] in tags:
+                first = k
+            elif self.open[k][0] not in INLINE_TAGS:
+                break
+        if first is not None:
+            self.leave(first)
+
+    def leave(self, depth: int) -> None:
+        """Close the element at ``depth`` and all inside it."""
+        _, self.noise, self.main = self.open[depth]
+        self.open_tags.subtract(tag for tag, _, _ in self.open[depth:])
+        del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
         if not self.noise:

@@ -49,8 +49,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its language, learned from the labels of two thirds of the documents."""
     docs = _table(spark, folder, "documents")
     model = languages.train(docs.where(_fold(3) != 1))
-    held_out = docs.select(F.col("doc_id").alias("doc_id"), "text")
-    return languages.identify(held_out, model).withColumn("held_out", _fold(3) == 1)
+    return languages.identify(docs, model).withColumn("held_out", _fold(3) == 1)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
