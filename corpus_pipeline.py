@@ -14,14 +14,21 @@ from burstlens.llm.common import stored
 
 
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the rejected ids.  The ids are stored first, so that
-    Spark knows how many there are when it chooses the join."""
+    """``docs`` without the rejected ids.  Rows that share an id go or stay
+    together; rows without one stay.  The ids are stored first, so that Spark
+    knows how many there are when it chooses the join."""
     return docs.join(stored(rejected.select("doc_id"), name), "doc_id", "left_anti").select(*docs.columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any recognisable language: null texts and texts without letters."""
-    found = languages.identify(docs, languages.train(docs))
+    """Drop documents without any recognisable language: null texts and texts without letters.
+
+    The same documents go where none has a ``lang`` to learn from.
+    """
+    model = languages.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN), "no-language")
 
 
