@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -70,25 +71,29 @@ def build_index(docs: DataFrame) -> DataFrame:
     return stored(rows.mapInArrow(run, kind), "positional-index")
 
 
-class _Phrases:
-    """The windows of some test items, as numbers of their terms."""
+def _phrases(items: list[tuple[object, list[bytes]]], window: int) -> SimpleNamespace:
+    """The windows of some test items, as numbers of their terms.
 
-    def __init__(self, items: list[tuple[object, list[bytes]]], window: int):
-        numbers: dict[bytes, int] = {}
-        self.item_ids = [item_id for item_id, _ in items]
-        rows, owners = [], []
-        for owner, (_, words) in enumerate(items):
-            codes = [numbers.setdefault(w, len(numbers)) for w in words]
-            for first in range(max(1, len(codes) - window + 1) if codes else 0):
-                part = codes[first : first + window]
-                rows.append(part + [-1] * (window - len(part)))
-                owners.append(owner)
-        self.terms = pa.array(numbers, pa.binary())
-        self.windows = np.array(rows, np.int64).reshape(-1, window)
-        self.owners = np.array(owners, np.int64)
+    A plain namespace, as tasks can't unpickle this library's classes from a
+    broadcast where it isn't installed.
+    """
+    numbers: dict[bytes, int] = {}
+    rows, owners = [], []
+    for owner, (_, words) in enumerate(items):
+        codes = [numbers.setdefault(w, len(numbers)) for w in words]
+        for first in range(max(1, len(codes) - window + 1) if codes else 0):
+            part = codes[first : first + window]
+            rows.append(part + [-1] * (window - len(part)))
+            owners.append(owner)
+    return SimpleNamespace(
+        item_ids=[item_id for item_id, _ in items],
+        terms=pa.array(numbers, pa.binary()),
+        windows=np.array(rows, np.int64).reshape(-1, window),
+        owners=np.array(owners, np.int64),
+    )
 
 
-def _find(row: dict, phrases: _Phrases, slack: int) -> tuple[np.ndarray, ...]:
+def _find(row: dict, phrases: SimpleNamespace, slack: int) -> tuple[np.ndarray, ...]:
     """Runs of matched words in one segment: document, item, first word and length."""
     counts = np.frombuffer(row["counts"], np.int32)
     places = np.cumsum(np.frombuffer(row["places"], np.uint32), dtype=np.uint32).astype(np.int64)
@@ -173,7 +178,7 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 13, slack: i
     ship_code()
     found = None
     for portion in _passes(items):
-        phrases = index.sparkSession.sparkContext.broadcast(_Phrases(portion, window))
+        phrases = index.sparkSession.sparkContext.broadcast(_phrases(portion, window))
 
         def run(batches: Iterable[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ _SCRIPT_NAMES = list(dict.fromkeys(name for _, name in SCRIPTS))
 _SCRIPT_STARTS = np.array([start for start, _ in SCRIPTS])
 _SCRIPT_OF_RANGE = np.array([_SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
 
-_letters = re.compile(r"[^\W\d_]+").findall
+_letters = regex.compile(r"\p{L}+").findall
 
 
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,10 +153,11 @@ def identify(docs: DataFrame, model: LanguageModel | None, switch_penalty: float
     training documents.
     """
     ship_code()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Broadcast as plain values: tasks can't unpickle this library's classes where it isn't installed.
+    shared = docs.sparkSession.sparkContext.broadcast(model and vars(model))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = LanguageModel(**shared.value) if shared.value else None
         names = pa.array([*(model.languages if model else []), UNKNOWN])
         for chunk in text_chunks(batches):
             words, lengths = [], np.zeros(chunk.num_rows, np.int64)
