@@ -308,7 +308,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     counts the other vectors linked directly, ``component_id`` is the smallest
     ``vec_id`` reachable.  Vectors that are null, empty or zero or hold null or
     non-finite components link with nothing.  Equal vectors are searched once;
-    repeated rows count as vectors of their own.
+    repeated rows, and different vectors under one ``vec_id``, count as vectors
+    of their own.
     """
     ship_code()
     usable = (
@@ -323,7 +324,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     distinct = stored(
         rows.where("set is not null")
         .groupBy("set", "embedding")
-        .agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies")),
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("id", F.monotonically_increasing_id()),
         "distinct-vectors",
     )
     linked = connected_components(_links(distinct, threshold))
@@ -331,13 +333,13 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     members = stored(
         distinct.join(linked.unionByName(roots).withColumnRenamed("node", "id"), "id"), "linked-vectors"
     )
-    found = distinct.join(members.select("id", "component"), "id", "left").join(
-        _counts(members, threshold), "id", "left"
-    )
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = members.select("id", "component").join(smallest, "component")
+    found = distinct.join(named, "id", "left").join(_counts(members, threshold), "id", "left")
     found = found.select(
         "set",
         "embedding",
-        F.coalesce("component", "id").alias("component_id"),
+        F.coalesce("component_id", "first_id").alias("component_id"),
         (F.coalesce("near", "copies") - 1).alias("n_links"),
     )
     return rows.join(found, ["set", "embedding"], "left").select(

@@ -69,6 +69,13 @@ def test_no_vectors(spark):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_different_vectors_under_one_id(spark):
+    a, b = [1.0, 0.0], [0.0, 1.0]
+    table = spark.createDataFrame([(k, 1, v, "x", 5) for k, v in ((1, a), (1, b), (2, a), (3, b), (4, [1.0, 1.0]))], SCHEMA)
+    found = sorted(tuple(r) for r in vectors.near_vectors(table).collect())
+    assert found == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 0, 4)]
+
+
 def test_a_large_graph_finds_nearest_neighbours():
     found = clustered(6000, 2, 32)
     found /= np.linalg.norm(found, axis=1)[:, None]
