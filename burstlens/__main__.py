@@ -5,7 +5,7 @@
 or, on a cluster, ``spark-submit --py-files burstlens.zip burstlens/__main__.py
 region_summary /data/landed --out /data/reports/regions``.
 
-Without ``--out`` the first rows are printed.  ``--format`` picks the output
+The output path must be new.  Without ``--out`` the first rows are printed.  ``--format`` picks the output
 format (parquet, csv or json).
 """
 
@@ -42,13 +42,13 @@ def main(argv: list[str] | None = None) -> None:
     )
     parser.add_argument("job", choices=sorted(available), metavar="job", help="one of the jobs listed below")
     parser.add_argument("folder", help="folder holding burst_log.parquet, workbook_uploads.parquet, ...")
-    parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--out", help="new path to write the result to instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"burstlens-{args.job}").getOrCreate()
     result = available[args.job](spark, args.folder)
     if args.out:
-        writer = result.write.mode("overwrite").format(args.format)
+        writer = result.write.format(args.format)
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.save(args.out)

@@ -1,10 +1,10 @@
 """End-to-end jobs: read a source, clean, write the incident table and its
 summary tables.
 
-Each job writes under an output folder it is given, overwriting earlier
-output so a re-run replaces rather than appends, and reads its own landed
-incident table back for everything downstream - one read of the source, and
-a lineage that survives lost executors.
+Each job writes under an output folder it is given and fails if its tables
+already stand there, so give every run a folder of its own.  It reads its own
+landed incident table back for everything downstream - one read of the source,
+and a lineage that survives lost executors.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def burst_log_summary(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
     table beside it.  Returns ``(table_name, row_count)`` of what was
     written."""
     incidents_path = _join(out_dir, "incidents")
-    clean_incidents(raw, keep_extra=False).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(incidents_path)
+    clean_incidents(raw, keep_extra=False).select(*CLEAN_COLUMNS).write.parquet(incidents_path)
     written = {"incidents": incidents_path}
     written.update(write_summary_bundle(spark, incidents_path, _join(out_dir, "summary")))
     return written_counts(spark, written)
@@ -78,9 +78,9 @@ def workbook_upload_summary(spark: SparkSession, listing: DataFrame, out_dir: st
     file, failures included), the cleaned incident table and its summary
     tables.  Returns the landed incidents."""
     decoded = materialize(decode_workbooks(listing))
-    ingest_manifest(decoded).write.mode("overwrite").parquet(_join(out_dir, "manifest"))
+    ingest_manifest(decoded).write.parquet(_join(out_dir, "manifest"))
     incidents_path = _join(out_dir, "incidents")
-    load_workbooks(decoded).write.mode("overwrite").parquet(incidents_path)
+    load_workbooks(decoded).write.parquet(incidents_path)
     write_summary_bundle(spark, incidents_path, _join(out_dir, "summary"))
     return spark.read.parquet(incidents_path)
 

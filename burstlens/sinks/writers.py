@@ -1,7 +1,7 @@
 """Writing cleaned incidents and reports as datasets.
 
-Every writer overwrites its target, so re-running a job replaces its output
-instead of appending copies.
+No writer touches a dataset that already exists: writing to its path fails,
+so a mistyped path costs nothing.  Give every run a path of its own.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def json_records(clean: DataFrame) -> DataFrame:
 
 def write_records(clean: DataFrame, path: str) -> str:
     """Write cleaned incidents as a JSON Lines dataset; returns ``path``."""
-    json_records(clean).select(F.col("record").alias("value")).write.mode("overwrite").text(path)
+    json_records(clean).select(F.col("record").alias("value")).write.text(path)
     return path
 
 
@@ -88,13 +88,12 @@ def write_csv(clean: DataFrame, path: str, columns: tuple[str, ...] = EXPORT_COL
         # The low 33 bits number the rows of a partition, and a partition becomes one file.
         is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
         values = lines.select(F.when(is_first, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line")).alias("value"))
-    values.write.mode("overwrite").text(path)
+    values.write.text(path)
     return path
 
 
 def write_tables(tables: dict[str, tuple[DataFrame, str]], fmt: str = "parquet", concurrent: int = 4, partition_by: tuple[str, ...] = ()) -> dict[str, str]:
-    """Write independent tables (``name -> (DataFrame, path)``), overwriting
-    each path.  Up to ``concurrent`` write jobs are submitted at once so the
+    """Write independent tables (``name -> (DataFrame, path)``).  Up to ``concurrent`` write jobs are submitted at once so the
     scheduler can overlap their stages instead of leaving executors idle
     between many small jobs.  With ``partition_by``, rows are first brought
     together by those columns, so that a value gets one file, or several when
@@ -104,7 +103,7 @@ def write_tables(tables: dict[str, tuple[DataFrame, str]], fmt: str = "parquet",
         name, (table, path) = item
         if partition_by:
             table = table.hint("rebalance", *partition_by)
-        writer = table.write.mode("overwrite").format(fmt)
+        writer = table.write.format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)

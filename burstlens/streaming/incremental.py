@@ -4,11 +4,11 @@ uploads keep arriving.
 Input is a streaming file listing (``spark.readStream.format("binaryFile")``
 over an upload folder, or a stream of listing rows).  Each micro-batch
 decodes only files not recorded before, appends their cleaned rows to the
-incident table and their status to the manifest.  Both tables are
-partitioned by micro-batch id and written with dynamic partition overwrite,
-so a micro-batch replayed after a failure replaces its own output instead of
-duplicating it; the streaming checkpoint records which input files were
-processed, so a restarted query resumes after the last committed batch.
+incident table and their status to the manifest.  Both tables only grow.  A
+micro-batch replayed after a failure appends its output again under another
+attempt id, and readers take one attempt: the manifest, written last, says
+which.  The streaming checkpoint records which input files were processed, so
+a restarted query resumes after the last committed batch.
 A file that arrives again under the same path and modification time adds
 nothing; a path that arrives with a newer modification time supersedes its
 earlier version when the tables are read.
@@ -16,6 +16,8 @@ earlier version when the tables are read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,7 @@ from burstlens.plans.bundles import materialize
 from burstlens.sources.workbooks import as_listing, decode_workbooks, ingest_manifest, load_workbooks
 
 EPOCH = "ingest_batch"
+ATTEMPT = "attempt"
 
 
 def _paths(table_dir: str) -> tuple[str, str]:
@@ -33,11 +36,11 @@ def _paths(table_dir: str) -> tuple[str, str]:
 
 INCIDENTS_SCHEMA = (
     "source_file string, row_id bigint, officer_name string, burst_date timestamp_ntz, pipe_size string, "
-    f"region string, burst_location string, month string, {EPOCH} bigint"
+    f"region string, burst_location string, month string, {ATTEMPT} string, {EPOCH} bigint"
 )
 MANIFEST_SCHEMA = (
     "file_id string, source_file string, status string, error string, total_records bigint, "
-    f"modification_time timestamp, {EPOCH} bigint"
+    f"modification_time timestamp, {ATTEMPT} string, {EPOCH} bigint"
 )
 
 
@@ -80,16 +83,10 @@ def ingest_batch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
     chosen = materialize(chosen)
     decoded = materialize(decode_workbooks(listing.join(chosen.select("path", "_copy"), ["path", "_copy"], "left_semi")))
     times = chosen.select(F.col("path").alias("source_file"), "modification_time")
-    (
-        load_workbooks(decoded).withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH).parquet(incidents_path)
-    )
-    (
-        ingest_manifest(decoded).join(times, "source_file").withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH).parquet(manifest_path)
-    )
+    marks = {ATTEMPT: F.lit(uuid.uuid4().hex), EPOCH: F.lit(epoch_id).cast("bigint")}
+    manifest = ingest_manifest(decoded).join(times, "source_file")
+    for table, path in ((load_workbooks(decoded), incidents_path), (manifest, manifest_path)):
+        table.withColumns(marks).write.mode("append").partitionBy(EPOCH).parquet(path)
 
 
 def start_ingest(listing_stream: DataFrame, table_dir: str, checkpoint_location: str, available_now: bool = True):
@@ -107,13 +104,13 @@ def current_manifest(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per path: the status of its latest version."""
     _, manifest_path = _paths(table_dir)
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
-    latest = Window.partitionBy("source_file").orderBy(F.col("modification_time").desc(), F.col(EPOCH).desc())
+    latest = Window.partitionBy("source_file").orderBy(F.col("modification_time").desc(), F.col(EPOCH).desc(), ATTEMPT)
     return manifest.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_incidents(spark: SparkSession, table_dir: str) -> DataFrame:
     """The incident table: rows of each path's latest version only."""
     incidents_path, _ = _paths(table_dir)
-    keep = current_manifest(spark, table_dir).select("source_file", EPOCH)
+    keep = current_manifest(spark, table_dir).select("source_file", EPOCH, ATTEMPT)
     incidents = spark.read.schema(INCIDENTS_SCHEMA).parquet(incidents_path)
-    return incidents.join(keep, ["source_file", EPOCH], "left_semi").drop(EPOCH)
+    return incidents.join(keep, ["source_file", EPOCH, ATTEMPT], "left_semi").drop(EPOCH, ATTEMPT)

@@ -4,14 +4,15 @@ Rows are cleaned as they arrive and folded into stateful aggregations keyed
 by month, officer or (field, value).  No watermark is set: a row loaded
 months after its burst still lands in its burst month, and the state is
 bounded by the number of months, officers or distinct values rather than by
-rows.  Each trigger overwrites the result dataset with the complete, current
-table, so a re-run of a trigger after a failure writes the same result, and
-the checkpoint makes a restarted query resume where it stopped without
-counting any input file twice.
+rows.  Each trigger writes the complete, current table.  Every start of a query
+has its own folder under the result path and replaces only what it wrote there
+itself; ``latest_result`` reads the newest.  The checkpoint makes a restarted
+query resume where it stopped without counting any input file twice.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from burstlens.operators.clean import clean_incidents
 from burstlens.operators.grouping import TOTAL, rows
 from burstlens.schema import BURST_LOG_SCHEMA
 
+STARTED = "started"  # when a query began, in nanoseconds; names its folder
+
 DISTINCT_FIELDS = ("officer_name", "region", "pipe_size")
 
 
@@ -75,15 +78,17 @@ def run_complete(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode, overwriting ``out_path``
-    with the current result (after ``finish``) on every trigger.
+    """Run a streaming aggregate in complete mode, writing the current result
+    (after ``finish``) to this run's folder under ``out_path`` on every trigger.
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running on ``processing_time`` triggers.
     """
 
+    own_folder = f"{out_path.rstrip('/')}/{STARTED}={time.time_ns()}"
+
     def write(batch: DataFrame, _epoch_id: int) -> None:
-        (finish(batch) if finish else batch).write.mode("overwrite").parquet(out_path)
+        (finish(batch) if finish else batch).write.mode("overwrite").parquet(own_folder)
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -94,6 +99,13 @@ def run_complete(
     return writer.start()
 
 
+def latest_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current table of a query that writes to ``out_path``."""
+    results = spark.read.parquet(out_path)
+    newest = results.agg(F.max(STARTED)).first()[0]
+    return results.where(F.col(STARTED) == F.lit(newest)).drop(STARTED)
+
+
 def streaming_monthly_trend(
     spark: SparkSession, source_dir: str, out_path: str, checkpoint_location: str, files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -102,7 +114,7 @@ def streaming_monthly_trend(
     micro-batch takes (a rate limit); by default a batch takes all that landed."""
     stream = incident_stream(spark, source_dir, files_per_trigger)
     run_complete(live_monthly_trend(stream), out_path, checkpoint_location).awaitTermination()
-    return spark.read.parquet(out_path)
+    return latest_result(spark, out_path)
 
 
 def streaming_officer_counts(
@@ -111,7 +123,7 @@ def streaming_officer_counts(
     """Bring the per-officer counts at ``out_path`` up to date and return them."""
     stream = incident_stream(spark, source_dir, files_per_trigger)
     run_complete(live_officer_counts(stream), out_path, checkpoint_location).awaitTermination()
-    return spark.read.parquet(out_path)
+    return latest_result(spark, out_path)
 
 
 def streaming_overview(
@@ -121,4 +133,4 @@ def streaming_overview(
     stream = incident_stream(spark, source_dir, files_per_trigger)
     query = run_complete(live_value_counts(stream), out_path, checkpoint_location, overview_from_value_counts)
     query.awaitTermination()
-    return spark.read.parquet(out_path)
+    return latest_result(spark, out_path)

@@ -1,20 +1,26 @@
-"""Landing jobs: a re-run replaces its output, and the command line runs a job."""
+"""Landing jobs: re-runs agree and leave earlier output alone, and the command line runs a job."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from burstlens.__main__ import jobs, main
 from burstlens.plans import jobs as landing
 from burstlens.sources.tables import read_table
 
 
-def test_rerun_replaces_instead_of_appending(spark, small_folder, scratch):
+def test_reruns_agree_and_never_touch_earlier_output(spark, small_folder, scratch):
     raw = read_table(spark, small_folder, "burst_log")
-    first = sorted(tuple(r) for r in landing.burst_log_summary(spark, raw, scratch).collect())
-    second = sorted(tuple(r) for r in landing.burst_log_summary(spark, raw, scratch).collect())
+    runs = [os.path.join(scratch, name) for name in ("first", "second")]
+    first, second = (sorted(tuple(r) for r in landing.burst_log_summary(spark, raw, run).collect()) for run in runs)
     assert first == second
     assert dict(first)["incidents"] == raw.count()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        landing.burst_log_summary(spark, raw.limit(0), runs[0])
+    assert spark.read.parquet(os.path.join(runs[0], "incidents")).count() == raw.count()
 
 
 def test_command_line_writes_a_job_result(spark, small_folder, scratch):

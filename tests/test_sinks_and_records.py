@@ -9,6 +9,8 @@ import io
 import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from burstlens import entrypoints as ep
@@ -66,6 +68,16 @@ def test_csv_round_trip(spark, scratch):
     assert lines[1].startswith('"f1","1","Ada","2024-01-05 08:00:00","100"')
 
 
+def test_writers_leave_existing_datasets_alone(spark, scratch):
+    df = _awkward(spark)
+    path = os.path.join(scratch, "taken")
+    spark.range(3).write.parquet(path)
+    for write in (writers.write_records, writers.write_csv, lambda df, path: writers.write_tables({"t": (df, path)})):
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            write(df, path)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_report_datasets_round_trip(spark, scratch):
     df = _awkward(spark)
     counts = {r.sheet_name: r.row_count for r in writers.write_report(df, scratch, "pipe", "run1").collect()}

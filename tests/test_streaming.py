@@ -106,3 +106,12 @@ def test_incremental_ingest_from_a_watched_folder(spark, scratch):
     run()
     got = _rows(incremental.current_incidents(spark, table).select("row_id", "officer_name", "region"))
     assert got == [(1, "Ada", "Unknown"), (1, "Ben", "East"), (2, "Cy", "Unknown")]
+
+
+def test_a_replayed_batch_counts_once(spark, scratch):
+    # A made-up upload, ingested twice as the same micro-batch.
+    listing = _listing(spark, [("/up/a.xlsx", datetime(2024, 1, 1), xlsx([["Officer"], ["Ada"], ["Ben"]]))])
+    for _ in range(2):
+        incremental.ingest_batch(listing, 0, scratch)
+    assert _rows(incremental.current_incidents(spark, scratch).select("officer_name")) == [("Ada",), ("Ben",)]
+    assert incremental.current_manifest(spark, scratch).count() == 1
