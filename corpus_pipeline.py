@@ -13,11 +13,21 @@ from burstlens.llm import decontamination, languages, mixing, neardup
 from burstlens.llm.common import stored
 
 
-def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the rejected ids.  Rows that share an id go or stay
-    together; rows without one stay.  The ids are stored first, so that Spark
-    knows how many there are when it chooses the join."""
-    return docs.join(stored(rejected.select("doc_id"), name), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number of its own for every row, ``_row``, stored so that the numbers stay."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Numbered rows whose number stands in for their id, so that an operator judges each row."""
+    return rows.withColumn("doc_id", F.col("_row"))
+
+
+def _without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """Numbered rows without the rejected ones, and without their numbers.  The
+    rejected numbers are stored first, so that Spark knows how many there are
+    when it chooses the join."""
+    return rows.join(stored(rejected, name), "_row", "left_anti").drop("_row")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,25 +38,36 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     model = languages.train(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = languages.identify(docs, model)
-    return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN), "no-language")
+    rows = _numbered(docs, "language-rows")
+    found = languages.identify(_by_row(rows), model).where(F.col("lang_pred") == languages.UNKNOWN)
+    return _without(rows, found.select(F.col("doc_id").alias("_row")), "no-language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    found = neardup.near_duplicates(docs)
-    return _without(docs, found.where(F.col("doc_id") != F.col("component_id")), "near-duplicates")
+    """Keep one row of every group of near-duplicates: one with the smallest id, or any if none has an id."""
+    rows = _numbered(docs, "near-duplicate-rows")
+    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    found = neardup.near_duplicates(rows.withColumn("doc_id", rank))
+    return _without(rows, found.where("doc_id._row != component_id._row").select("doc_id._row"), "near-duplicates")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, decontamination.contamination(docs, benchmark).where("contaminated"), "contaminated")
+    rows = _numbered(docs, "benchmark-rows")
+    found = decontamination.contamination(_by_row(rows), benchmark).where("contaminated")
+    return _without(rows, found.select(F.col("doc_id").alias("_row")), "contaminated")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and thin out documents until each source has its share of the words."""
-    return mixing.mix_sources(docs)
+    """Repeat and thin out documents until each source has its share of the words.
+
+    Chance goes by a document's id, or by its text where it has none; otherwise
+    all documents without an id would come or go together.
+    """
+    text = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text")
+    mixed = mixing.mix_sources(docs.withColumn("doc_id", F.struct("doc_id", text)))
+    return mixed.withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 STAGES = [

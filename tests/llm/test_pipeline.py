@@ -68,14 +68,40 @@ def test_texts_stay_where_no_language_is_known(spark, folder):
 
 
 @pytest.mark.parametrize("stage", STAGES)
-def test_rows_that_share_an_id_or_have_none_stay_together(spark, folder, stage):
+def test_rows_that_share_an_id_or_have_none(spark, folder, stage):
     rows = [*CLEAN[:3], CLEAN[0], (None, prose(70), None, "en")]
     found = STAGES[stage](spark, table(spark, rows), folder).groupBy("doc_id").count().collect()
     counts = {r.doc_id: r["count"] for r in found}
     if stage == "source mixing":
         assert counts.get(1, 0) % 2 == 0
     else:
-        assert counts == {1: 2, 2: 1, 3: 1, None: 1}
+        copies = 1 if stage == "near-duplicate removal" else 2
+        assert counts == {1: copies, 2: 1, 3: 1, None: 1}
+
+
+@pytest.mark.parametrize(
+    "stage, rejected",
+    [
+        ("language identification", [" 42 ½", None]),
+        ("near-duplicate removal", [prose(1), prose(1).upper(), prose(71)]),
+        ("benchmark decontamination", [CONTAMINATED[0][1]]),
+    ],
+)
+def test_each_row_is_judged_by_itself(spark, folder, stage, rejected):
+    """Rejected texts go without an id and under the id of a text that stays, and take no other row along."""
+    good = [*CLEAN[:3], (None, prose(71), None, "en"), (None, prose(72), "web", "en")]
+    bad = [(doc_id, text, "web", "en") for text in rejected for doc_id in (None, 2)]
+    if stage == "near-duplicate removal":
+        bad = [row for row in bad if row[0] is None or row[1] != prose(71)]
+    found = STAGES[stage](spark, table(spark, good + bad), folder).collect()
+    assert sorted(r.text for r in found) == sorted(row[1] for row in good)
+
+
+def test_documents_without_an_id_are_mixed_one_by_one(spark, folder):
+    rows = [(None, prose(k), "a" if k % 2 else "b", "en") for k in range(200)]
+    found = STAGES["source mixing"](spark, table(spark, rows), folder).groupBy("source").count().collect()
+    counts = {r.source: r["count"] for r in found}
+    assert abs(counts["a"] - 143) < 10 and abs(counts["b"] - 57) < 10
 
 
 @pytest.mark.parametrize("stage", STAGES)
