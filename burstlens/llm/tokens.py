@@ -1,13 +1,14 @@
 """Count the tokens of texts without building the tokens.
 
-A unigram tokenizer cuts each word into the vocabulary pieces with the best
-total score.  For a count, the search only needs to carry the best score and
-its number of pieces.
+A unigram tokenizer cuts a text into the vocabulary pieces with the best total
+score.  For a count, the search only needs to carry the best score and its
+number of pieces, and parts that no piece connects can be counted apart.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame
 from burstlens.llm.common import text_chunks
 from burstlens.session import ship_code
 
-#: Stands for a space and begins every word.
+#: Stands for a space; every text begins with one.
 SPACE = "▁"
 #: How much worse than the worst piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
 #: Distinct words whose counts a task remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
+#: Characters of the longest word whose count is remembered.
+REMEMBERED_LENGTH = 100
 
 
 def read_pieces(path: str) -> list[tuple[str, float]]:
@@ -46,8 +49,10 @@ def read_pieces(path: str) -> list[tuple[str, float]]:
 class PieceCounts(dict):
     """How many pieces each word takes, worked out when first asked for.
 
+    A word is a part of a text that no piece connects with the next, as a rule
+    a run of spaces and what follows up to the next space.
     Of segmentations with equal scores, the one whose last piece is longest
-    wins, at every place of the word.  A character outside the vocabulary
+    wins, at every place of the text.  A character outside the vocabulary
     counts one piece for each of its UTF-8 bytes, or, without
     ``byte_pieces``, one together with its unknown neighbours.
     """
@@ -60,6 +65,20 @@ class PieceCounts(dict):
         self.matches.make_automaton()
         self.unknown = min((score for _, score in pieces), default=0.0) - UNKNOWN_PENALTY
         self.byte_pieces = byte_pieces
+        # Pieces may go on with a space after these characters, so words do too.
+        joined = {before for piece, _ in pieces for before in re.findall(f"([^{SPACE}]){SPACE}", piece)}
+        word = f"{SPACE}+[^{SPACE}]*"
+        if joined:
+            word += f"(?:(?<=[{re.escape(''.join(sorted(joined)))}]){word})*"
+        if not byte_pieces and SPACE not in self.matches:
+            word = ".+"  # an unknown space counts together with unknown neighbours on both sides
+        self.find_words = re.compile(word, re.DOTALL).findall
+
+    def of_text(self, text: str | None) -> int:
+        """The tokens of a whole text (null and empty: 0)."""
+        if not text:
+            return 0
+        return sum(map(self.__getitem__, self.find_words(SPACE + text.replace(" ", SPACE).removeprefix(SPACE))))
 
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED_WORDS:
@@ -83,25 +102,18 @@ class PieceCounts(dict):
             best.append(top)
             count.append(pieces)
             after_unknown.append(is_unknown)
-        self[word] = count[-1]
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = count[-1]
         return count[-1]
 
 
-def words_of(text: str | None) -> list[str]:
-    """The text cut before every space; each part begins with the mark for one."""
-    if not text:
-        return []
-    marked = text.replace(" ", SPACE)
-    return [SPACE + word for word in marked.removeprefix(SPACE).split(SPACE)]
-
-
 def count_tokens(docs: DataFrame, pieces: Sequence[tuple[str, float]], byte_pieces: bool = True) -> DataFrame:
     """``doc_id`` and ``n_tokens``, the tokens of the whole text (null and empty: 0)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = PieceCounts(pieces, byte_pieces)
         for chunk in text_chunks(batches):
-            found = [sum(map(counts.__getitem__, words_of(text.as_py()))) for text in chunk.column("text")]
+            found = [counts.of_text(text.as_py()) for text in chunk.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "n_tokens"]
             )

@@ -14,7 +14,7 @@ from burstlens.llm import licences, tokens
 def library(pieces, byte_pieces: bool) -> Tokenizer:
     extra = [("<unk>", 0.0)] + [(f"<0x{b:02X}>", 0.0) for b in range(256) if byte_pieces]
     made = Tokenizer(models.Unigram([*extra, *pieces], unk_id=0, byte_fallback=byte_pieces))
-    made.pre_tokenizer = pre_tokenizers.Metaspace()
+    made.pre_tokenizer = pre_tokenizers.Metaspace(split=False)
     return made
 
 
@@ -28,17 +28,27 @@ def test_counts_match_the_library_with_many_ties(byte_pieces):
     """A tiny vocabulary with whole-number scores, so that many segmentations tie."""
     draw = random.Random(4)
     pieces = {"".join(draw.choices("abc" + tokens.SPACE, k=draw.randrange(1, 5))) for _ in range(60)}
-    pieces = {p for p in pieces if tokens.SPACE not in p[1:]} - {"c"}
-    scored = [(p, float(-draw.randrange(1, 5))) for p in sorted(pieces)]
-    expected, counts = library(scored, byte_pieces), tokens.PieceCounts(scored, byte_pieces)
-    for text in ["", " ", "  ", "aé中中b", *odd_texts(5, "aabbc  xé\n")]:
-        assert sum(counts[w] for w in tokens.words_of(text)) == len(expected.encode(text).ids), repr(text)
+    pieces -= {"c"}
+    without_inner = {p for p in pieces if tokens.SPACE not in p[1:]}
+    runs = {tokens.SPACE * k for k in (1, 2, 4)}
+    for chosen in (pieces, pieces | runs, without_inner, without_inner | runs, without_inner - runs):
+        scored = [(p, float(-draw.randrange(1, 5))) for p in sorted(chosen)]
+        expected, counts = library(scored, byte_pieces), tokens.PieceCounts(scored, byte_pieces)
+        for text in ["", " ", "  ", "aé中中b", "é é  é", *odd_texts(5, "aabbc  xé\n")]:
+            assert counts.of_text(text) == len(expected.encode(text).ids), repr(text)
+
+
+def test_runs_of_spaces_take_their_own_pieces():
+    counts = tokens.PieceCounts([(p.replace(" ", tokens.SPACE), -1.0) for p in ("a", "b", " ", "  ", " a", "    ")])
+    assert [counts.of_text(text) for text in ("a b", "a  b", "a    b", "a\n    b")] == [3, 3, 3, 4]
 
 
 def test_counts_with_a_public_vocabulary(spark):
     pieces = tokens.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     expected = library(pieces, True)
     texts = ["The quick brown fox jumps over 12 lazy dogs.\nÇa va? 東京", *odd_texts(6, "the andingtio.,\nñü 12Ж")]
+    texts += ["a  b", "def f(x):\n    if x:\n        return  1\n", "name      size\na            1", " " * 50 + "x" + " " * 7]
+    texts += odd_texts(7, "the     a\n")
     rows = [*enumerate(texts), (9000, None), (9001, ""), (9002, "word " * 100_000), (None, "x"), (1, texts[1])]
     docs = spark.createDataFrame([(*r, "n") for r in rows], "doc_id long, text string, n_tokens string")
     found = tokens.count_tokens(docs, pieces).collect()
