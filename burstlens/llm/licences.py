@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Every known sentence contains one of these; other texts and sentences need no further look.
-TRIGGER = "(?i)licen[sc]|copyright|warrant|redistribut|permi[st]|spdx|public domain|as is|notice shall be|endorse"
+TRIGGER = (
+    r"(?i)licen[sc]|copyright|warrant|redistribut|permi[st]|spdx|public[\W_]+domain|as[\W_]+is|notice[\W_]+shall|endorse"
+    r"|released[\W_]+under|creative[\W_]+commons|cc0"
+)
 
 #: Identifiers of known sentences, and patterns for them in lower case, without
 #: punctuation but for dots inside numbers.  $1 and $2 take what brackets hold.
@@ -59,9 +62,9 @@ RULES = [
 
 def _sentences(text: Column) -> Column:
     """Normalised sentences that may belong to a licence: lower case, words and numbers
-    only, single spaces.  A sentence ends at its full stop or semicolon; it may
-    run over several lines, up to an empty one."""
-    parts = F.filter(F.split(text, r"(?<=[.!?;])\s+|\n\s*\n"), lambda s: s.rlike(TRIGGER))
+    only, single spaces.  A sentence ends at its full stop or semicolon, but not
+    at the one of "v. 2.0"; it may run over several lines, up to an empty one."""
+    parts = F.filter(F.split(text, r"(?<=[.!?;])(?<!\bv\.)\s+|\n\s*\n"), lambda s: s.rlike(TRIGGER))
     return F.transform(
         parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"(?:[^\p{L}\p{N}.]|\.(?!\d))+", " "))
     )

@@ -101,9 +101,57 @@ def test_licences(spark):
     assert licences.find_licences(docs.limit(0)).count() == 0
 
 
-def test_every_known_sentence_passes_the_trigger(spark):
-    """Sentences written from the patterns themselves, with one choice taken at each branch."""
-    import re
+#: For every pattern, sentences that take each of its branches, and their identifiers.
+SENTENCES = {
+    "SPDX-License-Identifier: MIT": "spdx:mit",
+    "Licensed under the Apache License 2.0.": "by-name:apache-2.0",
+    "Licensed under the Apache License, Version 2.": "by-name:apache-2",
+    "You may not use this file except in compliance with the License.": "apache-comply",
+    "You may obtain a copy of the License at": "apache-copy",
+    "Software distributed under the License is distributed on an \"AS IS\" BASIS.": "apache-warranty",
+    "Use it under the GNU Affero General Public License, version 3.": "by-name:agpl-3",
+    "Use it under the terms of the GNU Affero General Public License, version 3.0.": "by-name:agpl-3.0",
+    "Use it under the GNU Lesser General Public License, version 2.1.": "by-name:lgpl-2.1",
+    "Use it under the terms of the GNU Lesser General Public License, version 3.": "by-name:lgpl-3",
+    "Use it under the GNU General Public License, version 2.": "by-name:gpl-2",
+    "Use it under the terms of the GNU General Public License, version 3.0.": "by-name:gpl-3.0",
+    "Use it under the GNU General Public License.": "gpl-unversioned",
+    "Use it under the terms of the GNU General Public License.": "gpl-unversioned",
+    "Without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.": "gpl-warranty",
+    "You should have received a copy of the GNU General Public License.": "gpl-copy",
+    "You should have received a copy of the GNU Lesser General Public License.": "gpl-copy",
+    "You should have received a copy of the GNU Affero General Public License.": "gpl-copy",
+    "This is subject to the terms of the Mozilla Public License, v. 2.0.": "by-name:mpl-2.0",
+    "This is subject to the terms of the Mozilla Public License, version 2.0.": "by-name:mpl-2.0",
+    "Licensed under the Mozilla Public License 2.0.": "by-name:mpl-2.0",
+    "Released under the Mozilla Public License, version 1.1.": "by-name:mpl-1.1",
+    "Licensed under a CC BY 4.0.": "by-name:cc-by-4.0",
+    "Released under CC BY 4.0.": "by-name:cc-by-4.0",
+    "Released\nunder CC BY-NC-ND 3.0.": "by-name:cc-by-nc-nd-3.0",
+    "Released under Creative Commons BY-SA 4.0.": "by-name:cc-by-sa-4.0",
+    "Licensed as CC0.": "by-name:cc0",
+    "Released under CC0.": "by-name:cc0",
+    "Released into the public domain.": "by-name:cc0",
+    "Dedicated to the public\ndomain": "by-name:cc0",
+    "Licensed under the MIT license.": "by-name:mit",
+    "Released under the MIT license.": "by-name:mit",
+    "Licensed under the BSD license.": "by-name:bsd",
+    "Released under a BSD-style license.": "by-name:bsd",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit-grant",
+    "The copyright notice and this permission notice shall be included in all copies.": "mit-notice",
+    "The software is provided \"as is\", without warranty of any kind.": "mit-warranty",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose": "isc-grant",
+    "Redistribution and use in source and binary forms, with or without modification": "bsd-grant",
+    "Redistributions of source code must retain the above copyright notice.": "bsd-source",
+    "Redistributions in binary form must reproduce the above copyright notice.": "bsd-binary",
+    "It may not be used to endorse or promote products derived from this software.": "bsd-endorse",
+    "This software is provided by the authors \"as is\" and any express or implied warranties": "bsd-warranty",
+}
+
 
-    for _, pattern in licences.SENTENCES:
-        assert re.search(licences.TRIGGER, re.sub(r"licen[sc]e", "license", pattern)), pattern
+def test_every_known_sentence_is_found_alone(spark):
+    docs = spark.createDataFrame([*enumerate(SENTENCES)], "doc_id long, text string")
+    found = {r.doc_id: r.sentence_ids for r in licences.find_licences(docs).collect()}
+    assert {text: found[k] for k, text in enumerate(SENTENCES)} == {text: [name] for text, name in SENTENCES.items()}
+    known = {name.split("$")[0] for name, _ in licences.SENTENCES}
+    assert all(any(name.startswith(start) for name in SENTENCES.values()) for start in known)
