@@ -13,14 +13,26 @@ from pyspark.sql import functions as F
 #: Every known sentence contains one of these; other texts and sentences need no further look.
 TRIGGER = (
     r"(?i)licen[sc]|copyright|warrant|redistribut|permi[st]|spdx|public[\W_]+domain|as[\W_]+is|notice[\W_]+shall|endorse"
-    r"|released[\W_]+under|creative[\W_]+commons|cc0"
+    r"|(?:released|distributed)[\W_]+under|creative[\W_]+commons|cc0"
 )
 
+#: Parts of Creative Commons names that are written out, and what sentences are searched for instead.
+ABBREVIATIONS = [
+    (r"\b(?:cc|creative commons) attribution\b", "creative commons by"),
+    (r"\bcreative commons (?:zero|0)\b", "cc0"),
+    (r"\bnon ?commercial\b", "nc"),
+    (r"\bshare ?alike\b", "sa"),
+    (r"\bno ?deriv(?:ative)?s?(?: works)?\b", "nd"),
+]
+
+#: How sentences lead up to a licence's name.
+_UNDER = r".*(?:licensed|released|distributed) under (?:the terms (?:and conditions )?of )?(?:(?:the|an?) )?"
+
 #: Identifiers of known sentences, and patterns for them in lower case, without
 #: punctuation but for dots inside numbers.  $1 and $2 take what brackets hold.
 SENTENCES = [
     ("spdx:$1", r".*spdx license identifier ([a-z0-9. ]+)"),
-    ("by-name:apache-$1", r".*licensed under the apache license(?: version)? (\d(?:\.\d)?).*"),
+    ("by-name:apache-$1", _UNDER + r"apache license(?: version)? (\d(?:\.\d)?).*"),
     ("apache-comply", r".*you may not use this file except in compliance with the license.*"),
     ("apache-copy", r".*you may obtain a copy of the license at.*"),
     ("apache-warranty", r".*software distributed under the license is distributed on an as is basis.*"),
@@ -31,11 +43,12 @@ SENTENCES = [
     ("gpl-warranty", r".*without even the implied warranty of merchantability or fitness for a particular purpose.*"),
     ("gpl-copy", r".*you should have received a copy of the gnu (?:lesser |affero )?general public license.*"),
     ("by-name:mpl-$1", r".*subject to the terms of the mozilla public license v(?:ersion)? ?(\d\.\d).*"),
-    ("by-name:mpl-$1", r".*(?:licensed|released) under the mozilla public license(?: version)? (\d\.\d).*"),
-    ("by-name:cc-$1-$2", r".*(?:licensed|released) under (?:a )?(?:cc|creative commons) (by(?: (?:nc|nd|sa))*) (\d\.\d).*"),
-    ("by-name:cc0", r".*(?:licensed|released|dedicated).* (?:cc0|public domain).*"),
-    ("by-name:mit", r".*(?:licensed|released) under the mit license.*"),
-    ("by-name:bsd", r".*(?:licensed|released) under (?:the|a) bsd(?: style)? license.*"),
+    ("by-name:mpl-$1", _UNDER + r"mozilla public license(?: v(?:ersion)?)? ?(\d\.\d).*"),
+    ("by-name:cc-$1-$2", _UNDER + r"(?:cc|creative commons) (by(?: (?:nc|nd|sa))*)(?: license)?(?: version)? (\d\.\d).*"),
+    ("by-name:cc-$1", _UNDER + r"(?:cc|creative commons) (by(?: (?:nc|nd|sa))*+)(?: .*)?"),
+    ("by-name:cc0", r".*(?:licensed|released|distributed|dedicated).* (?:cc0|public domain).*"),
+    ("by-name:mit", _UNDER + r"mit license.*"),
+    ("by-name:bsd", _UNDER + r"bsd(?: style)? license.*"),
     ("mit-grant", r".*permission is hereby granted free of charge to any person obtaining a copy.*"),
     ("mit-notice", r".*copyright notice and this permission notice shall be included in all copies.*"),
     ("mit-warranty", r".*the software is provided as is without warranty of any kind.*"),
@@ -62,12 +75,17 @@ RULES = [
 
 def _sentences(text: Column) -> Column:
     """Normalised sentences that may belong to a licence: lower case, words and numbers
-    only, single spaces.  A sentence ends at its full stop or semicolon, but not
+    only, single spaces, Creative Commons names abbreviated.  A sentence ends at its full stop or semicolon, but not
     at the one of "v. 2.0"; it may run over several lines, up to an empty one."""
     parts = F.filter(F.split(text, r"(?<=[.!?;])(?<!\bv\.)\s+|\n\s*\n"), lambda s: s.rlike(TRIGGER))
-    return F.transform(
-        parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"(?:[^\p{L}\p{N}.]|\.(?!\d))+", " "))
-    )
+
+    def normalised(sentence: Column) -> Column:
+        words = F.trim(F.regexp_replace(F.lower(sentence), r"(?:[^\p{L}\p{N}.]|\.(?!\d))+", " "))
+        for written_out, short in ABBREVIATIONS:
+            words = F.regexp_replace(words, written_out, short)
+        return words
+
+    return F.transform(parts, normalised)
 
 
 def _identifier(sentence: Column) -> Column:

@@ -129,6 +129,7 @@ SENTENCES = {
     "Released under CC BY 4.0.": "by-name:cc-by-4.0",
     "Released\nunder CC BY-NC-ND 3.0.": "by-name:cc-by-nc-nd-3.0",
     "Released under Creative Commons BY-SA 4.0.": "by-name:cc-by-sa-4.0",
+    "Distributed under the terms of the Creative Commons Attribution License, which permits use.": "by-name:cc-by",
     "Licensed as CC0.": "by-name:cc0",
     "Released under CC0.": "by-name:cc0",
     "Released into the public domain.": "by-name:cc0",
@@ -155,3 +156,30 @@ def test_every_known_sentence_is_found_alone(spark):
     assert {text: found[k] for k, text in enumerate(SENTENCES)} == {text: [name] for text, name in SENTENCES.items()}
     known = {name.split("$")[0] for name, _ in licences.SENTENCES}
     assert all(any(name.startswith(start) for name in SENTENCES.values()) for start in known)
+
+
+WRITTEN_OUT = {
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+    "Licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": "cc-by-sa-3.0",
+    "Licensed under the Creative Commons Attribution-Share Alike License, version 3.0.": "cc-by-sa-3.0",
+    "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd-4.0",
+    "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc-4.0",
+    "Released under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.": "cc-by-nc-sa-4.0",
+    "Released under a Creative Commons Attribution-Noncommercial-No Derivative Works 3.0 License.": "cc-by-nc-nd-3.0",
+    "Released under the terms of the Creative Commons Zero license.": "cc0",
+    "Licensed under the terms of CC BY-SA 4.0.": "cc-by-sa-4.0",
+    "Licensed under the terms of the CC0 license.": "cc0",
+    "Licensed under the terms of the MIT license.": "mit",
+    "Licensed under the terms of the BSD license.": "bsd",
+    "Licensed under the terms of the Apache License, Version 2.0.": "apache-2.0",
+    "Licensed under the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    "Licensed under the terms of the GNU General Public License, version 3.": "gpl-3",
+    "Licensed under the terms of the GNU Lesser General Public License, version 3.": "lgpl-3",
+    "Licensed under the terms of the GNU Affero General Public License, version 3.": "agpl-3",
+}
+
+
+def test_names_written_out_and_terms_of_licences(spark):
+    docs = spark.createDataFrame([*enumerate(WRITTEN_OUT)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.find_licences(docs).collect()}
+    assert {text: found[k] for k, text in enumerate(WRITTEN_OUT)} == {text: [name] for text, name in WRITTEN_OUT.items()}
