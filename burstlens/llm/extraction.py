@@ -24,13 +24,23 @@ NOISE_TAGS = {
     "select", "style", "svg", "template", "textarea", "title",
 }
 NOISE_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "navigation", "search"}
-#: Words in an element's class or id that mark menus, notices, adverts and comments.
+#: Words for menus, notices, adverts and comments, of which a class or id may consist.
 NOISE_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "notices", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe",
 }
+#: Words that such names may hold besides.
+PART_NAMES = {
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "icons", "item", "items",
+    "links", "list", "main", "posts", "section", "signup", "site", "slot", "thread", "top", "unit", "widget", "wrapper",
+}
+COMMENT_NAMES = {"comment", "comments", "disqus"}
+#: Elements whose id names a part of the page; on others, such as headings, it is the target of a link.
+NAMED_BY_ID = {"div", "ol", "ul"}
+#: Elements with code, where classes name the parts of a program.
+CODE_TAGS = ("code", "pre")
 #: Elements that stand in a line of text; all others begin and end a block.
 INLINE_TAGS = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -50,38 +60,77 @@ _name_words = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
+def _noise_words(names: str) -> frozenset[str]:
+    """The words for noise in those of the names that say nothing else."""
+    found = [{word.lower() for word in _name_words(name)} for name in names.split()]
+    return frozenset().union(*(words & NOISE_NAMES for words in found if words <= NOISE_NAMES | PART_NAMES))
+
+
+class _Named:
+    """An element with a name for noise.  Its text counts only if an article stands in it."""
+
+    def __init__(self, words: frozenset[str], outer: _Named | None):
+        self.outer = outer
+        self.comments = not COMMENT_NAMES.isdisjoint(words) or (outer is not None and outer.comments)
+        self.holds_article = False
+
+
 class _Page(HTMLParser):
     """Collects a page's text blocks, those of marked articles apart."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, inside noise, inside a marked article
+        # Tag; what it stands in: noise, a marked article, an element named for noise.
+        self.open: list[tuple[str, bool, bool, _Named | None]] = []
         self.open_tags: Counter[str] = Counter()
         self.noise = self.main = False
-        self.blocks: dict[bool, list[str]] = {True: [], False: []}
-        self.line: list[str] = []
+        self.named: _Named | None = None
+        self.lines: list[tuple[bool, list[tuple[_Named | None, str]]]] = []
+        self.line: list[tuple[_Named | None, str]] = []
         self.marked = False
         self.feed(html)
         self.close()
         self.end_block()
+        self.blocks: dict[bool, list[str]] = {True: [], False: []}
+        for main, line in self.lines:
+            text = " ".join("".join(data for named, data in line if named is None or named.holds_article).split())
+            if text:
+                self.blocks[main].append(text)
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.line).split())
-        if text:
-            self.blocks[self.main].append(text)
-        self.line = []
+        if self.line:
+            self.lines.append((self.main, self.line))
+            self.line = []
 
     def is_noise(self, tag: str, attributes: dict[str, str | None]) -> bool:
         if tag in NOISE_TAGS or (tag == "header" and not self.main):
             return True
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         return (
             "hidden" in attributes
             or (attributes.get("role") or "").lower() in NOISE_ROLES
             or bool(_HIDDEN.search(attributes.get("style") or ""))
-            or (tag not in ("html", "body") and not NOISE_NAMES.isdisjoint(w.lower() for w in _name_words(names)))
         )
 
+    def enter_named(self, tag: str, attributes: dict[str, str | None]) -> None:
+        """Note an element whose class or id says that it is noise."""
+        if tag in ("html", "body") or any(self.open_tags[code] for code in CODE_TAGS):
+            return
+        words = _noise_words(attributes.get("class") or "")
+        if tag in NAMED_BY_ID:
+            words |= _noise_words(attributes.get("id") or "")
+        if words:
+            self.named = _Named(words, self.named)
+
+    def enter_article(self) -> None:
+        """Begin a marked article, unless it is a reader's comment on an earlier one."""
+        if self.marked and self.named and self.named.comments:
+            return
+        self.main = self.marked = True
+        around = self.named
+        while around and not around.holds_article:
+            around.holds_article = True
+            around = around.outer
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
@@ -90,12 +139,15 @@ class _Page(HTMLParser):
             self.end_implied(IMPLIED_ENDS.get(tag, set()) | {"p"})
         if tag in VOID_TAGS:
             return
-        self.open.append((tag, self.noise, self.main))
+        self.open.append((tag, self.noise, self.main, self.named))
         self.open_tags[tag] += 1
         if not self.noise:
-            self.noise = self.is_noise(tag, dict(attrs))
+            attributes = dict(attrs)
+            self.noise = self.is_noise(tag, attributes)
             if tag in MAIN_TAGS and not self.noise:
-                self.main = self.marked = True
+                self.enter_article()
+            elif attributes and not self.noise:
+                self.enter_named(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
@@ -119,13 +171,13 @@ class _Page(HTMLParser):
 
     def leave(self, depth: int) -> None:
         """Close the element at ``depth`` and all inside it."""
-        _, self.noise, self.main = self.open[depth]
-        self.open_tags.subtract(tag for tag, _, _ in self.open[depth:])
+        _, self.noise, self.main, self.named = self.open[depth]
+        self.open_tags.subtract(tag for tag, *_ in self.open[depth:])
         del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
         if not self.noise:
-            self.line.append(data)
+            self.line.append((self.named, data))
 
 
 def _lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -207,7 +259,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    comments go by their markup.  A page that marks its article gives that
+    comments go by their markup; a class or id counts only where it says nothing
+    else, and never for elements that hold an article.  A page that marks its article gives that
     article.  Of other pages, the lines that remain are compared with the
     pages of the same host whose URL paths come just before and after; lines
     that a longest common subsequence shares belong to the site and go.
