@@ -56,6 +56,9 @@ IMPLIED_ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
 }
 
+#: Parameters of a URL that follow the visitor and don't choose the page.
+_TRACKING = re.compile(r"(?:utm_\w+|[a-z]*clid|(?:php|j)?sess(?:ion)?_?id)(?:=|$)", re.IGNORECASE)
+
 _name_words = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
@@ -217,12 +220,13 @@ def own_lines(lines: list[str], neighbours: Iterable[list[str] | None]) -> list[
     return [line for line, out in zip(lines, shared, strict=True) if not out]
 
 
-def _address(url: str | None) -> tuple[str, str]:
+def _address(url: str | None) -> tuple[str, str, str]:
+    """Host, path and the parameters that choose the page."""
     try:
         parts = urlsplit(url or "")
-        return parts.netloc.lower(), parts.path
     except ValueError:
-        return "", url or ""
+        return "", url or "", ""
+    return parts.netloc.lower(), parts.path, "&".join(p for p in parts.query.split("&") if not _TRACKING.match(p))
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +236,7 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = _Page(html.as_py() or "")
             texts.append("\n".join(page.blocks[True]) if page.marked else None)
             lines.append(None if page.marked else page.blocks[False])
-        hosts, paths = zip(*map(_address, chunk.column("url").to_pylist()), strict=True)
+        hosts, paths, queries = zip(*map(_address, chunk.column("url").to_pylist()), strict=True)
         yield pa.RecordBatch.from_pydict(
             {
                 "row": chunk.column("row"),
@@ -240,6 +244,7 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "url": chunk.column("url"),
                 "host": pa.array(hosts),
                 "path": pa.array(paths),
+                "query": pa.array(queries),
                 "text": pa.array(texts, pa.string()),
                 "lines": pa.array(lines, pa.list_(pa.string())),
             }
@@ -262,7 +267,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     comments go by their markup; a class or id counts only where it says nothing
     else, and never for elements that hold an article.  A page that marks its article gives that
     article.  Of other pages, the lines that remain are compared with the
-    pages of the same host whose URL paths come just before and after; lines
+    pages of the same host whose URLs come just before and after; lines
     that a longest common subsequence shares belong to the site and go.
 
     Character references are decoded, white space inside a block becomes one
@@ -274,24 +279,30 @@ def main_text(pages: DataFrame) -> DataFrame:
     id_type = pages.schema["page_id"].dataType.simpleString()
     rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "html")
     parsed = rows.mapInArrow(
-        _parse, f"row long, page_id {id_type}, url string, host string, path string, text string, lines array<string>"
+        _parse,
+        f"row long, page_id {id_type}, url string, host string, path string, query string, text string, lines array<string>",
     )
     parsed = stored(parsed, "parsed-pages")
     unmarked = parsed.where("lines is not null")
 
-    # One page for each address, numbered by host and path, so that neighbours have neighbouring numbers.
-    addresses = unmarked.groupBy("host", "path").agg(F.min("row").alias("row"))
-    numbered = number_rows(addresses, [F.col("host").asc(), F.col("path").asc()])
+    # One page for each address, as versions of a page say nothing about its frame, and one address for pages
+    # with the same lines.  These are numbered by address, so that neighbours have neighbouring numbers.
+    address = ["host", "path", "query"]
+    versions = unmarked.select(*address, F.struct("row", F.xxhash64("lines").alias("content")).alias("version"))
+    addresses = stored(versions.groupBy(*address).agg(F.min("version").alias("v")).select(*address, "v.*"), "addresses")
+    different = addresses.groupBy("host", "content").agg(F.min(F.struct("path", "query", "row")).alias("first"))
+    numbered = number_rows(different.select("host", "content", "first.*"), [F.col(c).asc() for c in address])
     shown = stored(numbered.join(unmarked.select("row", "lines"), "row"), "numbered-pages")
     sides = {
         name: shown.select((F.col("position") + step).alias("position"), "host", F.col("lines").alias(name))
         for name, step in (("before", 1), ("after", -1))
     }
-    around = shown.select("position", "host", "path")
+    around = shown.select("position", "host", "content")
     for side in sides.values():
         around = around.join(side, ["position", "host"], "left")
+    around = addresses.join(around, ["host", "content"]).select(*address, "before", "after")
     compared = (
-        unmarked.join(around.drop("position"), ["host", "path"])
+        unmarked.join(around, address)
         .select("page_id", "url", "lines", "before", "after")
         .mapInArrow(_drop_shared, f"page_id {id_type}, url string, text string")
     )
