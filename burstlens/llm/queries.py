@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.llm import decontamination, extraction, languages, licences, mixing, neardup, scoring, tokens, vectors, warc
+from burstlens.llm import decontamination, extraction, languages, licences, mixing, neardup, scoring, sharding, tokens, vectors, warc
 from burstlens.session import run_folder
 
 
@@ -99,3 +99,22 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return tokens.count_tokens(_table(spark, folder, "documents"), tokens.read_pieces(path))
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Per document, its place in one of eight shards of nearly equal size.
+
+    ``law`` names what the shards have in common, their bytes; ``grown_shard``
+    belongs to another law and is null.
+    """
+    points = sharding.document_points(_table(spark, folder, "documents"))
+    placed = sharding.assign_shards(points, max(1, sharding.total_bytes(points)) / shards)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
