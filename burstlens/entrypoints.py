@@ -346,13 +346,13 @@ def display_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_report(spark: SparkSession, folder: str, report_type: str = "all") -> DataFrame:
     """Sheet names, order and row counts of a report type."""
-    sheets = reports.build_report(materialize(cleaned(spark, folder)), report_type, numbered=False)
+    sheets = reports.build_report(materialize(cleaned(spark, folder)), report_type)
     return bundles.table_row_counts(sheets, name_column="sheet_name", with_position=True)
 
 
 def summary_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the upload view's tables, built from one input."""
-    return bundles.table_row_counts(bundles.summary_bundle(cleaned(spark, folder), numbered=False))
+    return bundles.table_row_counts(bundles.summary_bundle(cleaned(spark, folder)))
 
 
 def analytics_bundle(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,10 +421,9 @@ def write_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned rows written as fully quoted CSV, with each record's line."""
-    df = cleaned(spark, folder)
-    writers.write_csv(df, run_folder(spark, "write_csv"))
-    return writers.csv_lines(df)
+    """Cleaned rows written as fully quoted CSV, with each record's line as read back from the files."""
+    path = writers.write_csv(cleaned(spark, folder), run_folder(spark, "write_csv"))
+    return writers.csv_lines(writers.read_csv(spark, path))
 
 
 def write_report(spark: SparkSession, folder: str, report_type: str = "all", run_stamp: str | None = None) -> DataFrame:

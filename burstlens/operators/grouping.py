@@ -16,10 +16,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from burstlens.schema import UNKNOWN
 from burstlens.session import run_folder
 
 TOTAL = "total_bursts"
 
+# What a tally knows of each group of incidents, besides the columns it is grouped by.
+TALLIED_ROWS, TALLIED_DATES = "tallied_rows", "tallied_dates"
+FIRST_BURST, LAST_BURST, UNKNOWN_LOCATIONS = "first_burst", "last_burst", "unknown_locations"
+
+
+def is_tally(df: DataFrame) -> bool:
+    return TALLIED_ROWS in df.columns
+
+
+def tally(df: DataFrame, *columns: str) -> DataFrame:
+    """One row per combination of ``columns`` with its rows, dated rows, first
+    and last burst and unknown locations.
+
+    Tallies add up: ``df`` holds incidents or the rows of a finer tally, also of
+    several loads put together.  Counts, summaries and headline figures take
+    either, so one pass over the incidents can serve them all.
+    """
+    if is_tally(df):
+        figures = {
+            TALLIED_ROWS: F.sum(TALLIED_ROWS), TALLIED_DATES: F.sum(TALLIED_DATES),
+            FIRST_BURST: F.min(FIRST_BURST), LAST_BURST: F.max(LAST_BURST), UNKNOWN_LOCATIONS: F.sum(UNKNOWN_LOCATIONS),
+        }
+    else:
+        figures = {
+            TALLIED_ROWS: rows(), TALLIED_DATES: dated_rows(),
+            FIRST_BURST: F.min("burst_date"), LAST_BURST: F.max("burst_date"),
+            UNKNOWN_LOCATIONS: F.count_if(F.col("burst_location") == UNKNOWN),
+        }
+    return df.groupBy(*columns).agg(*(figure.alias(name) for name, figure in figures.items()))
+
 
 def rows() -> Column:
     """Number of rows in the group, dated or not."""
@@ -39,9 +70,10 @@ def value_counts(df: DataFrame, keys: list[str], columns: list[str]) -> DataFram
     everything else works on its result.  ``total``, ``distinct_values`` and
     ``top_value`` read figures per key from it.
     """
-    cells = df.groupBy(*dict.fromkeys([*keys, *columns])).agg(rows().alias("n"), dated_rows().alias("dated"))
+    cells = tally(df, *dict.fromkeys([*keys, *columns]))
     pairs = [x for c in columns for x in (F.lit(c), F.col(c))]
-    long = cells.select(*keys, "n", "dated", F.stack(F.lit(len(columns)), *pairs).alias("column", "value"))
+    counts = [F.col(TALLIED_ROWS).alias("n"), F.col(TALLIED_DATES).alias("dated")]
+    long = cells.select(*keys, *counts, F.stack(F.lit(len(columns)), *pairs).alias("column", "value"))
     return long.groupBy(*keys, "column", "value").agg(F.sum("n").alias("n"), F.sum("dated").alias("dated"))
 
 
@@ -61,8 +93,8 @@ def top_value(column: str) -> Column:
 
 
 def count_by(df: DataFrame, *keys: str, name: str = TOTAL) -> DataFrame:
-    """One row per distinct key combination with its row count."""
-    return df.groupBy(*keys).agg(rows().alias(name))
+    """One row per distinct key combination with its row count; ``df`` may be a tally."""
+    return df.groupBy(*keys).agg((F.sum(TALLIED_ROWS) if is_tally(df) else rows()).alias(name))
 
 
 def canonical_order_key() -> Column:
@@ -86,7 +118,7 @@ def canonical_order() -> list[Column]:
     ]
 
 
-def first_seen(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
+def first_seen(df: DataFrame, keys: list[str], value: str, alias: str, counts: DataFrame | None = None) -> DataFrame:
     """Per ``keys``, the most frequent ``value``; ties go to the value whose
     earliest row is first in canonical order.  Returns ``(*keys, alias)``.
 
@@ -97,11 +129,14 @@ def first_seen(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFr
     two values of a group still tie there (same officer, same timestamp) are
     their rows read again to compare source file and row id.  The small
     ranked table is written first, so the rows are scanned once and Spark
-    knows its size when it joins it.
+    knows its size when it joins it.  With ``counts``, a tally of the same
+    rows by these columns, that first pass reads the tally instead.
     """
     keys = list(keys)
     pass_keys = list(dict.fromkeys([*keys, value, "officer_name"]))
-    per_officer = df.groupBy(*pass_keys).agg(rows().alias("_n"), F.min("burst_date").alias("_d"))
+    per_officer = tally(df if counts is None else counts, *pass_keys).select(
+        *pass_keys, F.col(TALLIED_ROWS).alias("_n"), F.col(FIRST_BURST).alias("_d")
+    )
     first = F.min(
         F.struct(
             F.col("officer_name").alias("o"),

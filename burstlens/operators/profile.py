@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.functions import blank_to_unknown, parse_burst_date, percent_of, pipe_size_label
 from burstlens.operators.clean import PIPE_SIZE_SQL, burst_date_sql, unknown_sql, with_clean
-from burstlens.operators.grouping import rows
+from burstlens.operators.grouping import (
+    FIRST_BURST,
+    LAST_BURST,
+    TALLIED_DATES,
+    TALLIED_ROWS,
+    UNKNOWN_LOCATIONS,
+    rows,
+    tally,
+)
 from burstlens.schema import UNKNOWN
 
 
@@ -15,21 +23,30 @@ def headline_figures(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every headline figure in one aggregation pass (one row, or one per
     ``by`` group): rows, distinct officers/regions/sizes, first and last
     burst, and the missing-value counts.  ``overview``, ``date_range`` and
-    ``missing_data`` can all be read off this row."""
-    officer, date = F.col("officer_name"), F.col("burst_date")
-    return df.groupBy(*by).agg(
-        rows().alias("total"),
+    ``missing_data`` can all be read off this row.
+
+    The incidents, or a tally of them, are first counted per officer, region
+    and size; distinct values are found among those counts.
+    """
+    officer = F.col("officer_name")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(TALLIED_ROWS))), F.lit(0))
+
+    total = F.coalesce(F.sum(TALLIED_ROWS), F.lit(0))
+    return tally(df, *by, "officer_name", "region", "pipe_size").groupBy(*by).agg(
+        total.alias("total"),
         F.count_distinct("officer_name").alias("officers"),
         F.count_distinct("region").alias("regions"),
         F.count_distinct("pipe_size").alias("sizes"),
-        F.min(date).alias("lo"),
-        F.max(date).alias("hi"),
-        F.count_if(officer.isNull()).alias("officer_null"),
-        F.count_if(officer.isNull() | (officer == UNKNOWN)).alias("officer_unknown"),
-        F.count_if(date.isNull()).alias("date_null"),
-        F.count_if(F.col("pipe_size") == UNKNOWN).alias("size_unknown"),
-        F.count_if(F.col("region") == UNKNOWN).alias("region_unknown"),
-        F.count_if(F.col("burst_location") == UNKNOWN).alias("location_unknown"),
+        F.min(FIRST_BURST).alias("lo"),
+        F.max(LAST_BURST).alias("hi"),
+        rows_where(officer.isNull()).alias("officer_null"),
+        rows_where(officer.isNull() | (officer == UNKNOWN)).alias("officer_unknown"),
+        (total - F.coalesce(F.sum(TALLIED_DATES), F.lit(0))).alias("date_null"),
+        rows_where(F.col("pipe_size") == UNKNOWN).alias("size_unknown"),
+        rows_where(F.col("region") == UNKNOWN).alias("region_unknown"),
+        F.coalesce(F.sum(UNKNOWN_LOCATIONS), F.lit(0)).alias("location_unknown"),
     )
 
 
@@ -64,14 +81,11 @@ def missing_data_from_headline(headline: DataFrame) -> DataFrame:
 
 
 def overview(df: DataFrame) -> DataFrame:
-    """One row: total rows and exact distinct officers, regions and sizes."""
-    return df.agg(
-        rows().alias("total_bursts"),
-        rows().alias("total_records"),
-        F.count_distinct("officer_name").alias("unique_officers"),
-        F.count_distinct("region").alias("unique_regions"),
-        F.count_distinct("pipe_size").alias("unique_pipe_sizes"),
-    )
+    """One row: total rows and exact distinct officers, regions and sizes.
+
+    Figures that include new loads need only the tallies of both: see ``tally``.
+    """
+    return overview_from_headline(headline_figures(df))
 
 
 def date_range(df: DataFrame) -> DataFrame:

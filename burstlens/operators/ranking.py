@@ -37,13 +37,15 @@ def top_of_counts(counts: DataFrame, k: int, by: tuple[str, ...] = ()) -> DataFr
 
 def rank_by_count(df: DataFrame, fields: tuple[str, ...] = ("officer_name", "region", "pipe_size")) -> DataFrame:
     """Per field, every distinct value ranked by row count, largest first,
-    ties by value.  One scan; the ranking runs on aggregated rows only."""
+    ties by value.  One scan; only the counted values are ranked, over as many
+    tasks as they need."""
     pairs = []
     for f in fields:
         pairs += [F.lit(f), F.col(f)]
     long = df.select(F.stack(F.lit(len(fields)), *pairs).alias("field", "value"))
     counted = count_by(long, "field", "value")
-    return rank_rows(counted, [F.col(TOTAL).desc(), F.col("value").asc()], partition=["field"])
+    ranked = number_rows(counted, [F.col(TOTAL).desc(), F.col("value").asc()], by=("field",))
+    return ranked.select("field", "value", TOTAL, "position")
 
 
 # Reference SQL (DuckDB dialect) stating what the rankings above return.

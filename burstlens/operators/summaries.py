@@ -105,13 +105,14 @@ def region_detail(df: DataFrame, region: str) -> DataFrame:
     )
 
 
-def pipe_size_summary(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per size: rows, top region (first-seen ties) and top officer (mode)."""
+def pipe_size_summary(df: DataFrame, by: tuple[str, ...] = (), counts: DataFrame | None = None) -> DataFrame:
+    """Per size: rows, top region (first-seen ties) and top officer (mode).
+    With ``counts``, a tally of the same incidents, only ties read the incidents."""
     keys = [*by, "pipe_size"]
-    base = value_counts(df, keys, ["officer_name"]).groupBy(*keys).agg(
+    base = value_counts(df if counts is None else counts, keys, ["officer_name"]).groupBy(*keys).agg(
         total("officer_name").alias(TOTAL), top_value("officer_name")["value"].alias("top_officer")
     )
-    regions = first_seen(df, keys, "region", "top_region")
+    regions = first_seen(df, keys, "region", "top_region", counts)
     return base.join(regions, keys).select(*keys, TOTAL, "top_region", "top_officer")
 
 

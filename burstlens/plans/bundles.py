@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.operators.clean import with_clean
-from burstlens.operators.grouping import TOTAL, count_by, rows
+from burstlens.operators.grouping import TOTAL, count_by, rows, tally
 from burstlens.operators.profile import (
     date_range_from_headline,
     headline_figures,
@@ -33,6 +33,7 @@ from burstlens.operators.summaries import (
     regional_analysis,
 )
 from burstlens.operators.trends import daily_trend, monthly_trend
+from burstlens.schema import CLEAN_COLUMNS
 from burstlens.session import run_folder
 
 
@@ -51,18 +52,28 @@ SUMMARY_BUNDLE_TABLES = (
 )
 
 
-def summary_bundle_bases(df: DataFrame, numbered: bool = True) -> dict[str, DataFrame]:
-    """The summary tables that need a pass over the incidents, plus the
+def incident_counts(df: DataFrame) -> DataFrame:
+    """The base of all count tables: incidents per officer, region, size and month.
+
+    ``df`` may also be the counts of several loads put together, so a new load
+    is added without reading the earlier ones again.
+    """
+    return tally(df, "officer_name", "region", "pipe_size", "month")
+
+
+def summary_bundle_bases(df: DataFrame, counts: DataFrame) -> dict[str, DataFrame]:
+    """The records tables, which read the incidents; the count tables, which
+    are rolled up from ``counts``, their stored ``incident_counts``; and the
     one-row ``headline`` figures the others are read from."""
     return {
-        "raw_data": sort_incidents(df) if numbered else df,
-        "grouped_data": officer_summary(df),
-        "officer_pipe_size_counts": officer_pipe_size_counts(df),
+        "raw_data": sort_incidents(df.select(*(c for c in CLEAN_COLUMNS if c != "repair_cost"))),
+        "grouped_data": officer_summary(counts),
+        "officer_pipe_size_counts": officer_pipe_size_counts(counts),
         "officer_records": officer_records(df),
-        "headline": headline_figures(df),
-        "region_summary": region_summary(df),
-        "pipe_size_summary": pipe_size_summary(df),
-        "monthly_trends": monthly_trend(df),
+        "headline": headline_figures(counts),
+        "region_summary": region_summary(counts),
+        "pipe_size_summary": pipe_size_summary(df, counts=counts),
+        "monthly_trends": monthly_trend(counts),
     }
 
 
@@ -81,17 +92,14 @@ def summary_bundle_derived(bases: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def summary_bundle(clean: DataFrame, materialized: bool = False, numbered: bool = True) -> dict[str, DataFrame]:
+def summary_bundle(clean: DataFrame, materialized: bool = False) -> dict[str, DataFrame]:
     """Everything the upload view shows, as named tables over one input.
 
-    Numbering ``raw_data`` sorts and stores all rows at once; callers that
-    only count rows can do without (``numbered=False``).
-
     Tables that are projections of others share their plans, so when the
     bundle is evaluated as one job the shared aggregations run once.
     """
     df = clean if materialized else materialize(clean)
-    bases = summary_bundle_bases(df, numbered)
+    bases = summary_bundle_bases(df, materialize(incident_counts(df), "incident-counts"))
     tables = {**bases, **summary_bundle_derived(bases)}
     return {name: tables[name] for name in SUMMARY_BUNDLE_TABLES}
 

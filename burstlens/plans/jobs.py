@@ -24,6 +24,7 @@ from burstlens.plans.bundles import (
     SUMMARY_BUNDLE_COUNTS,
     SUMMARY_BUNDLE_TABLES,
     counts_sql,
+    incident_counts,
     materialize,
     summary_bundle_bases,
     summary_bundle_derived,
@@ -47,12 +48,16 @@ BURST_LOG_SUMMARY_SQL = counts_sql({"incidents": "SELECT count(*) FROM clean", *
 def write_summary_bundle(spark: SparkSession, incidents_path: str, out_dir: str) -> dict[str, str]:
     """Write every summary_bundle table of a landed incident table.
 
-    The tables that need a pass over the incidents are written first (the
-    one-row headline figures to a scratch run folder); the rest are
+    One pass counts the incidents per officer, region, size and month and lands
+    as ``incident_counts``; to bring the count tables up to date with a later load,
+    its counts can be added to these.  The count tables are rolled up from them
+    (the one-row headline figures in a scratch run folder), and the rest are
     projections of those small written tables.
     """
     incidents = spark.read.parquet(incidents_path)
-    bases = summary_bundle_bases(incidents)
+    counts_path = _join(out_dir, "incident_counts")
+    incident_counts(incidents).write.parquet(counts_path)
+    bases = summary_bundle_bases(incidents, spark.read.parquet(counts_path))
     paths = {name: _join(out_dir, name) for name in bases}
     paths["headline"] = run_folder(spark, "headline")
     write_tables({name: (table, paths[name]) for name, table in bases.items()})

@@ -92,6 +92,12 @@ def write_csv(clean: DataFrame, path: str, columns: tuple[str, ...] = EXPORT_COL
     return path
 
 
+def read_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = EXPORT_COLUMNS) -> DataFrame:
+    """The values of a dataset that ``write_csv`` wrote, as text but for ``row_id``; nulls come back as nulls."""
+    schema = ", ".join(f"{c} {'bigint' if c == 'row_id' else 'string'}" for c in columns)
+    return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"', maxCharsPerColumn=-1, mode="FAILFAST")
+
+
 def write_tables(tables: dict[str, tuple[DataFrame, str]], fmt: str = "parquet", concurrent: int = 4, partition_by: tuple[str, ...] = ()) -> dict[str, str]:
     """Write independent tables (``name -> (DataFrame, path)``).  Up to ``concurrent`` write jobs are submitted at once so the
     scheduler can overlap their stages instead of leaving executors idle
