@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import groupby
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,22 +20,6 @@ HEADER_RULES = (
 EXEMPT_COLUMNS = ("source_file", "row_id")
 
 
-def normalize_name(name: str) -> str:
-    """``normalize_header`` for a table's own column names, which the driver holds."""
-    pieces = groupby(name.strip().lower(), key=lambda ch: ch == "_" or ch.isalnum())
-    return "".join("".join(run) if kept else "_" for kept, run in pieces)
-
-
-def map_name(normalized: str, overrides: dict[str, str] | None = None) -> str:
-    """Python form of ``map_header`` with optional explicit overrides."""
-    if overrides and normalized in overrides:
-        return overrides[normalized]
-    for needles, field in HEADER_RULES:
-        if any(n in normalized for n in needles):
-            return field
-    return normalized
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -12,9 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burstlens.functions.headers import EXEMPT_COLUMNS, map_name, normalize_name
+from burstlens.functions.headers import EXEMPT_COLUMNS
 from burstlens.functions import (
     blank_to_unknown,
+    map_header,
+    normalize_header,
     null_non_finite_column,
     parse_burst_date,
     pipe_size_label,
@@ -42,8 +44,10 @@ def conform_headers(df: DataFrame, overrides: dict[str, str] | None = None) -> D
     and ``row_id`` are kept as they are.  Raises ``HeaderCollision`` naming
     both columns when two would get the same name."""
     names: dict[str, str] = {}
-    for original in df.columns:
-        target = original if original in EXEMPT_COLUMNS else map_name(normalize_name(original), overrides)
+    mapped = F.array(*[map_header(normalize_header(F.lit(c)), overrides) for c in df.columns])
+    targets = df.sparkSession.range(1).select(mapped).first()[0]
+    for original, target in zip(df.columns, targets, strict=True):
+        target = original if original in EXEMPT_COLUMNS else target
         if target in names.values():
             other = next(k for k, v in names.items() if v == target)
             raise HeaderCollision(f"columns {other!r} and {original!r} both map to {target!r}; pass an override")

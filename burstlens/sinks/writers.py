@@ -18,6 +18,8 @@ from burstlens.operators.clean import with_clean
 from burstlens.plans.reports import build_report
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
+#: Stands for an empty text while a CSV dataset is read.
+EMPTY_TEXT = "\x00empty\x00"
 
 # Column order of exported records.
 EXPORT_COLUMNS = (
@@ -95,7 +97,11 @@ def write_csv(clean: DataFrame, path: str, columns: tuple[str, ...] = EXPORT_COL
 def read_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = EXPORT_COLUMNS) -> DataFrame:
     """The values of a dataset that ``write_csv`` wrote, as text but for ``row_id``; nulls come back as nulls."""
     schema = ", ".join(f"{c} {'bigint' if c == 'row_id' else 'string'}" for c in columns)
-    return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"', maxCharsPerColumn=-1, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(header=True, multiLine=True, escape='"', maxCharsPerColumn=-1, mode="FAILFAST")
+    # The reader takes "" for a null as well, unless it is told to mark it.
+    found = reader.option("emptyValue", EMPTY_TEXT).csv(path)
+    texts = {c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in columns if c != "row_id"}
+    return found.withColumns(texts)
 
 
 def write_tables(tables: dict[str, tuple[DataFrame, str]], fmt: str = "parquet", concurrent: int = 4, partition_by: tuple[str, ...] = ()) -> dict[str, str]:

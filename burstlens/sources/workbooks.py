@@ -31,7 +31,7 @@ WORKBOOK_SUFFIX = ".xlsx"
 
 DECODED_SCHEMA = (
     "source_file string, is_file boolean, status string, error string, last_row bigint, "
-    "headers array<string>, sheet_row bigint, cells array<string>"
+    "headers array<string>, sheet_row bigint, through_row bigint, cells array<string>"
 )
 
 _ROWS_PER_BATCH = 5000
@@ -41,13 +41,13 @@ _BUFFERED_ROWS = 100_000
 def _decoded_file(path, status, error=None, last_row=None, headers=None) -> dict:
     return {
         "source_file": path, "is_file": True, "status": status, "error": error,
-        "last_row": last_row, "headers": headers, "sheet_row": None, "cells": None,
+        "last_row": last_row, "headers": headers, "sheet_row": None, "through_row": None, "cells": None,
     }
 
 
 def _decode_one(path: str, content) -> Iterator[dict]:
-    """File record first, then one record per data row 2..last (inner blank
-    rows included, as empty cell lists).
+    """File record first, then one record per data row 2..last; blank rows
+    between others come as one record for all that follow each other.
 
     The whole sheet is checked before any row is emitted, so a file that
     fails part-way yields no rows.  Rows of sheets up to ``_BUFFERED_ROWS``
@@ -80,17 +80,17 @@ def _decode_one(path: str, content) -> Iterator[dict]:
     rows = buffered if buffered is not None else ((r, c) for r, c in read_first_sheet(data) if r > 1)
     expected = 2
     for r, cells in rows:
-        for blank in range(expected, r):
-            yield _row_record(path, headers, blank, {})
-        yield _row_record(path, headers, r, cells)
+        if expected < r:
+            yield _row_record(path, headers, expected, r - 1, {})
+        yield _row_record(path, headers, r, r, cells)
         expected = r + 1
 
 
-def _row_record(path: str, headers: list[str], row: int, cells: dict[int, str]) -> dict:
+def _row_record(path: str, headers: list[str], row: int, through: int, cells: dict[int, str]) -> dict:
     values = [cells.get(i) for i in range(max(cells) + 1)] if cells else []
     return {
         "source_file": path, "is_file": False, "status": None, "error": None,
-        "last_row": None, "headers": headers, "sheet_row": row, "cells": values,
+        "last_row": None, "headers": headers, "sheet_row": row, "through_row": through, "cells": values,
     }
 
 
@@ -110,7 +110,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def decode_workbooks(listing: DataFrame) -> DataFrame:
     """Decode every file of a listing: one file record per file and one row
-    record per sheet data row of readable workbooks.
+    record per sheet data row of readable workbooks, or per stretch of blank
+    rows from ``sheet_row`` to ``through_row``.
 
     Only ``.xlsx`` contents are shipped to the Python workers.  Decoding is
     per file and in parallel; persist or checkpoint the result when several
@@ -280,7 +281,8 @@ def workbook_rows(decoded: DataFrame, overrides: dict[str, str] | None = None) -
         "source_file",
         *[F.array_position(mapped, F.lit(f)).cast("int").alias(f"_pos_{f}") for f in CANONICAL_FIELDS],
     )
-    rows = decoded.where(~F.col("is_file")).select("source_file", "sheet_row", "cells")
+    every_row = F.explode(F.sequence("sheet_row", "through_row")).alias("sheet_row")
+    rows = decoded.where(~F.col("is_file")).select("source_file", every_row, "cells")
 
     def field(name: str) -> Column:
         pos = F.col(f"_pos_{name}")

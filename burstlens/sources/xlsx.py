@@ -29,6 +29,9 @@ NULL_TEXTS = frozenset(
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
 
+# The largest sheet the format allows; a file that names cells beyond it is damaged.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
+
 _DAY_ZERO = datetime(1899, 12, 30)
 _DAY_ZERO_1904 = datetime(1904, 1, 1)
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -201,6 +204,8 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             if _local(elem.tag) != "row":
                 continue
             row_number = int(elem.get("r", row_number + 1))
+            if not 1 <= row_number <= MAX_ROWS:
+                raise WorkbookError(f"row {row_number} lies outside any sheet")
             cells: dict[int, str] = {}
             next_col = 0
             for cell in elem:
@@ -208,6 +213,8 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                     continue
                 ref = _CELL_REF.match(cell.get("r", ""))
                 col = column_index(ref.group(1)) if ref else next_col
+                if not 0 <= col < MAX_COLUMNS:
+                    raise WorkbookError(f"row {row_number} has a cell outside any sheet")
                 next_col = col + 1
                 text = _cell_text(cell, shared, date_styles, date1904)
                 if text is not None and text not in NULL_TEXTS:
@@ -216,5 +223,7 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                 sheet_data.clear()  # rows already read
             if cells:
                 yield row_number, cells
+    except WorkbookError:
+        raise
     except Exception as exc:
         raise WorkbookError(f"not a readable workbook: {exc}") from exc

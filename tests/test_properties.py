@@ -7,10 +7,12 @@ import random
 import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from burstlens.functions import normalize_header, parse_burst_date, pipe_size_label
-from burstlens.functions.headers import map_name, normalize_name, map_header
+from burstlens.functions import map_header, normalize_header, parse_burst_date, pipe_size_label
+from burstlens.functions.headers import HEADER_RULES
+from burstlens.operators.clean import HeaderCollision, conform_headers
 
 LAYOUTS = ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M", "%Y-%m-%d", "%m/%d/%Y")
 STRICT = {
@@ -73,7 +75,22 @@ def test_size_labels_match_brute_force(spark):
     assert all(got[i] == brute_force_size(texts[i]) for i in got)
 
 
-def test_header_rules_agree_between_spark_and_python(spark):
+def brute_force_header(header):
+    """One character at a time: keep letters, digits and underscores, and one underscore for what lies between."""
+    out, gap = "", False
+    for ch in header.strip().lower():
+        if ch == "_" or ch.isalnum():
+            out, gap = out + ch, False
+        elif not gap:
+            out, gap = out + "_", True
+    return out
+
+
+def brute_force_field(name):
+    return next((field for needles, field in HEADER_RULES if any(n in name for n in needles)), name)
+
+
+def test_header_rules_match_brute_force(spark):
     rng = random.Random(3)
     alphabet = list("abcXYZ _-()/.é") + ["Ré", "ß", "Ω", "名", "٣", "²", " ", "\t", "Officer", "Date", "Size", "Area"]
     headers = ["Pipe Size (mm)", "  Région ", "Date/Time", "Updated By", "Unnamed: 3", "2024"] + [
@@ -82,4 +99,10 @@ def test_header_rules_agree_between_spark_and_python(spark):
     df = spark.createDataFrame([(i, h) for i, h in enumerate(headers)], "i int, h string")
     got = {r.i: (r.n, r.m) for r in df.select("i", normalize_header("h").alias("n"), map_header(normalize_header("h")).alias("m")).collect()}
     for i, h in enumerate(headers):
-        assert got[i] == (normalize_name(h), map_name(normalize_name(h))), h
+        assert got[i] == (brute_force_header(h), brute_force_field(brute_force_header(h))), h
+    for h in headers[:20]:
+        assert conform_headers(df.select(df.i.alias(h))).columns == [brute_force_field(brute_force_header(h))]
+    with pytest.raises(HeaderCollision, match="Burst Time.*Date"):
+        conform_headers(df.select(df.i.alias("Burst Time"), df.h.alias("Date")))
+    renamed = conform_headers(df.select(df.i.alias("Burst Time"), df.h.alias("Date")), {"burst_time": "at"})
+    assert renamed.columns == ["at", "burst_date"]

@@ -3,6 +3,8 @@ header-only file, a header collision, a broken archive and other types."""
 
 from __future__ import annotations
 
+import io
+import zipfile
 from datetime import datetime
 
 import pytest
@@ -159,3 +161,44 @@ def test_upload_folder_lists_empty_files_too(spark, scratch):
     manifest = {os.path.basename(r.source_file): (r.status, r.total_records)
                 for r in workbooks.ingest_manifest(workbooks.decode_workbooks(listing)).collect()}
     assert manifest == {"a.xlsx": ("ok", 4), "empty.xlsx": ("error", None), "notes.txt": ("unsupported", None)}
+
+
+def renamed_cells(content: bytes, *changes: tuple[str, str]) -> bytes:
+    """The workbook with other row or cell names in its first sheet."""
+    changed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(changed, "w") as new:
+        for name in old.namelist():
+            data = old.read(name).decode()
+            if name == "xl/worksheets/sheet1.xml":
+                for before, after in changes:
+                    assert before in data
+                    data = data.replace(before, after)
+            new.writestr(name, data)
+    return changed.getvalue()
+
+
+def test_cells_outside_any_sheet_fail_their_file_alone(spark):
+    plain = xlsx([["Officer", "Region"], ["Ada", "North"], ["Ben", "South"]])
+    files = {
+        "/in/far-row.xlsx": renamed_cells(plain, ('<row r="3">', '<row r="9000000000000">')),
+        "/in/row-zero.xlsx": renamed_cells(plain, ('<row r="3">', '<row r="0">')),
+        "/in/far-column.xlsx": renamed_cells(plain, ('r="B2"', 'r="ZZZZZZ2"')),
+        "/in/next-column.xlsx": renamed_cells(plain, ('r="B2"', 'r="XFE2"')),
+        "/in/last-cell.xlsx": renamed_cells(plain, ('<row r="3">', '<row r="1048576">'), ('r="B3"', 'r="XFD1048576"')),
+        "/in/plain.xlsx": plain,
+    }
+    listing = spark.createDataFrame(
+        [(p, datetime(2024, 1, 1), len(c), bytearray(c)) for p, c in files.items()],
+        "path string, modification_time timestamp, length bigint, content binary",
+    )
+    decoded = workbooks.decode_workbooks(listing).cache()
+    found = {r.source_file: (r.status, r.total_records) for r in workbooks.ingest_manifest(decoded).collect()}
+    failed = {name: ("error", None) for name in list(files)[:4]}
+    assert found == {**failed, "/in/last-cell.xlsx": ("ok", 1_048_575), "/in/plain.xlsx": ("ok", 2)}
+    assert decoded.where("source_file = '/in/last-cell.xlsx'").count() == 4  # blank rows travel as one record
+    rows = {r.source_file: r["count"] for r in workbooks.load_workbooks(decoded).groupBy("source_file").count().collect()}
+    assert rows == {"/in/last-cell.xlsx": 1_048_575, "/in/plain.xlsx": 2}
+    cells = workbooks.scan_workbooks(decoded).where("source_file = '/in/last-cell.xlsx'").orderBy("sheet_row", "column_index")
+    assert [(r.sheet_row, r.column_index, r.value) for r in cells.collect()] == [
+        (2, 0, "Ada"), (2, 1, "North"), (1_048_576, 0, "Ben"), (1_048_576, 16_383, "South")
+    ]
