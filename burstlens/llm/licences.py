@@ -23,30 +23,42 @@ ABBREVIATIONS = [
     (r"\bnon ?commercial\b", "nc"),
     (r"\bshare ?alike\b", "sa"),
     (r"\bno ?deriv(?:ative)?s?(?: works)?\b", "nd"),
+    (r"\b(?:gnu )?agpl ?v?(?=[\d ]|$)", "gnu affero general public license "),
+    (r"\b(?:gnu )?lgpl ?v?(?=[\d ]|$)", "gnu lesser general public license "),
+    (r"\b(?:gnu )?gpl ?v?(?=[\d ]|$)", "gnu general public license "),
+    (r"\bpublic license (?:v ?)?(?=\d)", "public license version "),
+    (r" +", " "),
 ]
 
+#: Where a sentence names one more licence to choose from.
+CHOICE = r" (?:and|or) (?:under )?(?:the )?(?=(?:mit|apache|bsd|mozilla|gnu|cc|cc0|creative commons) )"
+#: Between the names of an SPDX expression; exceptions after "with" belong to the licence before them.
+SPDX_NAME = r"(?<=spdx license identifier | or | and )[a-z0-9.][a-z0-9. ]*?(?= (?:or|and|with) |$)"
+
 #: How sentences lead up to a licence's name.
 _UNDER = r".*(?:licensed|released|distributed) under (?:the terms (?:and conditions )?of )?(?:(?:the|an?) )?"
 
 #: Identifiers of known sentences, and patterns for them in lower case, without
 #: punctuation but for dots inside numbers.  $1 and $2 take what brackets hold.
 SENTENCES = [
-    ("spdx:$1", r".*spdx license identifier ([a-z0-9. ]+)"),
+    ("spdx:$1", r"spdx ([a-z0-9. ]+)"),
     ("by-name:apache-$1", _UNDER + r"apache license(?: version)? (\d(?:\.\d)?).*"),
     ("apache-comply", r".*you may not use this file except in compliance with the license.*"),
     ("apache-copy", r".*you may obtain a copy of the license at.*"),
     ("apache-warranty", r".*software distributed under the license is distributed on an as is basis.*"),
-    ("by-name:agpl-$1", r".*under (?:the terms of )?the gnu affero general public license.* version (\d(?:\.\d)?).*"),
-    ("by-name:lgpl-$1", r".*under (?:the terms of )?the gnu lesser general public license.* version (\d(?:\.\d)?).*"),
-    ("by-name:gpl-$1", r".*under (?:the terms of )?the gnu general public license.* version (\d(?:\.\d)?).*"),
-    ("gpl-unversioned", r".*under (?:the terms of )?the gnu general public license.*"),
+    ("by-name:agpl-$1", r".*under (?:the terms of )?(?:the )?gnu affero general public license.* version (\d(?:\.\d)?).*"),
+    ("by-name:lgpl-$1", r".*under (?:the terms of )?(?:the )?gnu lesser general public license.* version (\d(?:\.\d)?).*"),
+    ("by-name:gpl-$1", r".*under (?:the terms of )?(?:the )?gnu general public license.* version (\d(?:\.\d)?).*"),
+    ("gpl-unversioned", r".*under (?:the terms of )?(?:the )?gnu general public license.*"),
     ("gpl-warranty", r".*without even the implied warranty of merchantability or fitness for a particular purpose.*"),
     ("gpl-copy", r".*you should have received a copy of the gnu (?:lesser |affero )?general public license.*"),
     ("by-name:mpl-$1", r".*subject to the terms of the mozilla public license v(?:ersion)? ?(\d\.\d).*"),
     ("by-name:mpl-$1", _UNDER + r"mozilla public license(?: v(?:ersion)?)? ?(\d\.\d).*"),
     ("by-name:cc-$1-$2", _UNDER + r"(?:cc|creative commons) (by(?: (?:nc|nd|sa))*)(?: license)?(?: version)? (\d\.\d).*"),
     ("by-name:cc-$1", _UNDER + r"(?:cc|creative commons) (by(?: (?:nc|nd|sa))*+)(?: .*)?"),
-    ("by-name:cc0", r".*(?:licensed|released|distributed|dedicated).* (?:cc0|public domain).*"),
+    ("by-name:unlicense", r".*free and unencumbered software released into the public domain.*"),
+    ("by-name:cc0", r".*(?:licensed|released|distributed|dedicated).* cc0(?: .*)?"),
+    ("by-name:cc0", r".*(?<!not )(?:dedicated to|released into) the public domain.*"),
     ("by-name:mit", _UNDER + r"mit license.*"),
     ("by-name:bsd", _UNDER + r"bsd(?: style)? license.*"),
     ("mit-grant", r".*permission is hereby granted free of charge to any person obtaining a copy.*"),
@@ -75,17 +87,24 @@ RULES = [
 
 def _sentences(text: Column) -> Column:
     """Normalised sentences that may belong to a licence: lower case, words and numbers
-    only, single spaces, Creative Commons names abbreviated.  A sentence ends at its full stop or semicolon, but not
-    at the one of "v. 2.0"; it may run over several lines, up to an empty one."""
-    parts = F.filter(F.split(text, r"(?<=[.!?;])(?<!\bv\.)\s+|\n\s*\n"), lambda s: s.rlike(TRIGGER))
+    only, single spaces, one way to write each name.  A sentence ends at its full stop or semicolon, but not
+    at the one of "v. 2.0"; it may run over several lines, up to an empty one.  An SPDX tag ends with its line.
+    A sentence that names several licences becomes one for each."""
+    lines = F.regexp_replace(text, r"(?i)(spdx-license-identifier:[^\r\n]*)", "\n\n$1\n\n")
+    parts = F.filter(F.split(lines, r"(?<=[.!?;])(?<!\bv\.)\s+|\n\s*\n"), lambda s: s.rlike(TRIGGER))
 
     def normalised(sentence: Column) -> Column:
         words = F.trim(F.regexp_replace(F.lower(sentence), r"(?:[^\p{L}\p{N}.]|\.(?!\d))+", " "))
-        for written_out, short in ABBREVIATIONS:
-            words = F.regexp_replace(words, written_out, short)
-        return words
-
-    return F.transform(parts, normalised)
+        names = F.transform(F.regexp_extract_all(words, F.lit(SPDX_NAME), F.lit(0)), lambda name: F.concat(F.lit("spdx "), name))
+        plain = words
+        for written, known in ABBREVIATIONS:
+            plain = F.regexp_replace(plain, written, known)
+        choices = F.split(F.regexp_replace(F.trim(plain), r"\beither (?:of )?", ""), CHOICE)
+        named = F.transform(choices, lambda c, i: F.when(i == 0, c).otherwise(F.concat(F.lit("licensed under "), c)))
+        leads = F.get(choices, F.lit(0)).rlike(r"\b(?:licensed|released|distributed) under ")
+        return F.when(words.startswith("spdx license identifier "), names).when(leads, named).otherwise(F.array(F.trim(plain)))
+
+    return F.flatten(F.transform(parts, normalised))
 
 
 def _identifier(sentence: Column) -> Column:

@@ -71,7 +71,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "page-archives")
     warc.write_archives(warc.mark_revisits(records), path)
     return warc.read_archives(spark, path, payloads=False).select(
-        F.col("record_id").cast("long").alias("page_id"),
+        F.col("record_id").try_cast("long").alias("page_id"),  # a page without an id has a made-up record id
         "payload_bytes",
         "payload_digest",
         "record_type",

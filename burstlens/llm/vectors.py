@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ LAYER_FACTOR = 16
 BEAM = 32
 #: Vectors with more links than this are compared with the whole shard, which then costs less than a wider beam.
 WIDEST_BEAM = 128
+#: How far a cosine of single-precision copies may lie from that of the vectors themselves, with a margin.
+DOUBT = 1e-6
 AUDITED = 200
 AUDIT_RECALL = 0.99
 _BATCH = 512
@@ -226,8 +229,30 @@ def _task(*parts: str) -> Column:
     return F.concat_ws("/", *parts)
 
 
+def _verified(pairs: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose vectors, compared as they were given, reach the threshold."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                lengths = pc.list_value_length(batch.column("first")).to_numpy()
+                near = np.zeros(batch.num_rows, bool)
+                for length in np.unique(lengths).tolist():
+                    rows = np.flatnonzero(lengths == length)
+                    first, second = (_unit(batch.column(name).take(pa.array(rows))) for name in ("first", "second"))
+                    near[rows] = np.einsum("ij,ij->i", first, second) >= threshold
+                yield batch.select(["node", "other"]).filter(pa.array(near))
+
+    ends = [distinct.select(F.col("id").alias(end), F.col("embedding").alias(name)) for end, name in (("node", "first"), ("other", "second"))]
+    return pairs.join(ends[0], "node").join(ends[1], "other").mapInArrow(compare, "node long, other long")
+
+
 def _links(distinct: DataFrame, threshold: float) -> DataFrame:
-    """Links that connect all vectors found to be near; each vector queries every shard of its set."""
+    """Links that connect all vectors found to be near; each vector queries every shard of its set.
+
+    Graphs hold single-precision copies.  Pairs so near the threshold that the
+    copies can't decide are looked up and compared in double precision.
+    """
 
     def build(rows: pa.Table) -> pa.Table:
         order = np.random.default_rng(0).permutation(rows.num_rows)
@@ -244,12 +269,14 @@ def _links(distinct: DataFrame, threshold: float) -> DataFrame:
                 continue
             queries, own = _unit(rows.column("embedding")), rows.column("id").to_numpy()
             query, other = graph.search(queries.astype(np.float32), threshold - 1e-5, beam)
-            # The graph works in single precision; what it finds is verified in double.
             scale = np.linalg.norm(vectors[other].astype(np.float64), axis=1)
             cosine = np.einsum("ij,ij->i", queries[query], vectors[other].astype(np.float64)) / scale
-            sure = cosine >= threshold - 1e-7
-            links = _tree(np.column_stack([own[query[sure]], ids[other[sure]]]))
-            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["node", "other"])
+            pairs = np.column_stack([own[query], ids[other]])
+            links = _tree(pairs[cosine >= threshold + DOUBT])
+            doubtful = np.sort(pairs[np.abs(cosine - threshold) < DOUBT], axis=1)
+            both = np.concatenate([links, doubtful])
+            sure = np.arange(len(both)) < len(links)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (both[:, 0], both[:, 1], sure))], ["node", "other", "sure"])
 
     sizes = distinct.groupBy("set").agg(F.count("*").alias("n"))
     sharded = distinct.join(sizes, "set").withColumn(
@@ -265,7 +292,9 @@ def _links(distinct: DataFrame, threshold: float) -> DataFrame:
         .select(_task("set", "shard", "turn").alias("task"), "id", "embedding")
     )
     rows = _meet(kept.select(_task("set", "shard", "turn").alias("task"), "graph"), queries)
-    return rows.mapInArrow(search, "node long, other long")
+    found = stored(rows.mapInArrow(search, "node long, other long, sure boolean"), "vector-links")
+    doubtful = found.where("not sure").select("node", "other").distinct()
+    return found.where("sure").select("node", "other").unionByName(_verified(doubtful, distinct, threshold))
 
 
 def _counts(grouped: DataFrame, threshold: float) -> DataFrame:

@@ -98,7 +98,7 @@ def write_archives(records: DataFrame, path: str, date: str = "1970-01-01T00:00:
         packer = None
         for chunk in text_chunks(batches, "payload"):
             columns = (chunk.column(c).to_pylist() for c in ("record_id", "uri", "payload", "refers_to"))
-            found = [_record(i, uri, (p or "").encode(), ref, date) for i, uri, p, ref in zip(*columns, strict=True)]
+            found = [_record(i, uri, p or b"", ref, date) for i, uri, p, ref in zip(*columns, strict=True)]
             frames = []
             if packer is None:
                 learned = _dictionary([r[: 64 << 10] for r in found[:SAMPLE_RECORDS]])
@@ -110,7 +110,8 @@ def write_archives(records: DataFrame, path: str, date: str = "1970-01-01T00:00:
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
     ship_code()
-    frames = records.select("record_id", "uri", "payload", "refers_to").mapInArrow(run, "frame binary")
+    payload = F.col("payload").cast("binary").alias("payload")  # kept byte for byte
+    frames = records.select("record_id", "uri", payload, "refers_to").mapInArrow(run, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
 
 

@@ -13,7 +13,7 @@ import burstlens
 import corpus_pipeline
 
 #: The last columns have names that operators use for their own columns.
-SCHEMA = "doc_id long, text string, source string, lang string, component_id string, rate double, lang_pred string"
+SCHEMA = "doc_id long, text string, source string, lang string, component_id string, rate double, lang_pred string, _row int, row string"
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -31,7 +31,7 @@ BARELY_TOUCHED = [(61, f"{prose(62, 300)} {PASSAGE} {prose(63, 300)}", "books",
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(*row, "x", 0.5, None) for row in rows], SCHEMA)
+    return spark.createDataFrame([(*row, "x", 0.5, None, 7, "r") for row in rows], SCHEMA)
 
 
 @pytest.fixture()
@@ -138,3 +138,14 @@ def test_workers_need_no_installed_library(spark, folder):
         [sys.executable, "-c", ELSEWHERE, home, folder], cwd=folder, capture_output=True, text=True, timeout=300
     )
     assert "rows:" in done.stdout, done.stderr[-2000:]
+
+
+def test_missing_languages_are_filled_in_and_known_ones_kept(spark, folder):
+    english, german = "the and with this that from have which", "der und mit dieser dass von haben welche"
+    draw = random.Random(2)
+    text = lambda words: " ".join(draw.choices(words.split(), k=12))
+    rows = [(k, text([english, german][k % 2]), "web", ["en", "de"][k % 2] if k < 60 else None) for k in range(80)]
+    rows.append((90, text(german), "web", "en"))
+    kept = STAGES["language identification"](spark, table(spark, rows), folder).collect()
+    assert {r.doc_id: r.lang for r in kept} == {**{k: ["en", "de"][k % 2] for k in range(80)}, 90: "en"}
+    assert {(r._row, r.row, r.component_id) for r in kept} == {(7, "r", "x")}

@@ -130,6 +130,7 @@ SENTENCES = {
     "Released\nunder CC BY-NC-ND 3.0.": "by-name:cc-by-nc-nd-3.0",
     "Released under Creative Commons BY-SA 4.0.": "by-name:cc-by-sa-4.0",
     "Distributed under the terms of the Creative Commons Attribution License, which permits use.": "by-name:cc-by",
+    "This is free and unencumbered software released into the public domain.": "by-name:unlicense",
     "Licensed as CC0.": "by-name:cc0",
     "Released under CC0.": "by-name:cc0",
     "Released into the public domain.": "by-name:cc0",
@@ -183,3 +184,43 @@ def test_names_written_out_and_terms_of_licences(spark):
     docs = spark.createDataFrame([*enumerate(WRITTEN_OUT)], "doc_id long, text string")
     found = {r.doc_id: r.licences for r in licences.find_licences(docs).collect()}
     assert {text: found[k] for k, text in enumerate(WRITTEN_OUT)} == {text: [name] for text, name in WRITTEN_OUT.items()}
+
+
+#: Notices as they stand in real repositories, and the licences they give.
+NOTICES = {
+    "// SPDX-License-Identifier: MIT\n#include <stdio.h>\nint main() { return 0; }": ["mit"],
+    "/* Copyright 2020 A. Author\n * SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 */": ["gpl-2.0-only"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["mit", "apache-2.0"],
+    "# SPDX-License-Identifier: (MIT AND BSD-3-Clause) OR CC0-1.0\nimport os": ["mit", "bsd-3-clause", "cc0-1.0"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license": ["apache-2.0", "mit"],
+    "Licensed under the Apache License, Version 2.0 or the MIT license.": ["apache-2.0", "mit"],
+    "The program was released in 1990 and is not in the public domain.": [],
+    "It was not released into the public domain.": [],
+    "Licensed under the GNU GPL v3.": ["gpl-3"],
+    "Released under GPLv2 or the MIT license.": ["gpl-2", "mit"],
+    "Distributed under the LGPL 2.1.": ["lgpl-2.1"],
+    "This is free and unencumbered software released into the public domain.": ["unlicense"],
+    "It is licensed under the GNU General Public License, either version 2 of the License, or any later version.": ["gpl-2"],
+}
+
+
+def test_notices_of_real_repositories(spark):
+    docs = spark.createDataFrame([*enumerate(NOTICES)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.find_licences(docs).collect()}
+    assert {text: found[k] for k, text in enumerate(NOTICES)} == NOTICES
+
+
+def test_bytes_that_are_no_text(spark):
+    """One stray byte in a text stops no operator."""
+    from burstlens.llm import decontamination, languages, neardup, scoring
+
+    docs = spark.sql(
+        "SELECT id AS doc_id, cast(concat(cast('one two three ' AS binary), unhex('FFC3'), cast(' four' AS binary)) AS string) AS text, 'en' AS lang"
+        " FROM range(3)"
+    )
+    assert {r.n_tokens > 0 for r in tokens.count_tokens(docs, [("a", -1.0), (tokens.SPACE, -1.0)]).collect()} == {True}
+    assert {r.component_id for r in neardup.near_duplicates(docs).collect()} == {0}
+    assert {r.lang_pred for r in languages.identify(docs, languages.train(docs)).select("lang_pred").collect()} == {"en"}
+    assert scoring.score(docs, docs.doc_id >= 0).count() == 3
+    items = spark.createDataFrame([(1, "two three")], "item_id long, text string")
+    assert {r.n_hit for r in decontamination.contamination(docs, items).select("n_hit").collect()} == {2}

@@ -85,3 +85,16 @@ def test_a_large_graph_finds_nearest_neighbours():
     nearest = np.argsort(-(queries @ found.T), axis=1)[:, :10]
     recall = np.mean([len(set(a) & set(b)) / 10 for a, b in zip(ids[:, :10], nearest, strict=True)])
     assert recall > 0.9
+
+
+def test_pairs_at_the_threshold_are_decided_in_double_precision(spark):
+    """Single precision can't tell these cosines from 0.93."""
+    rows = []
+    for label, off in enumerate([-5e-8, -1e-8, -1e-12, 1e-12, 1e-8, 5e-8]):
+        cosine = 0.93 + off
+        rows += [(10 * label, label, [1.0, 0.0]), (10 * label + 1, label, [3 * cosine, 3 * (1 - cosine**2) ** 0.5])]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(table).collect()}
+    links, component = expected_links(rows)
+    assert found == {i: (links[i], component[i]) for i in links}
+    assert sum(links.values()) == 6
