@@ -14,49 +14,56 @@ from burstlens.llm.common import stored
 
 
 def _numbered(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a number of its own for every row, ``_row``, stored so that the numbers stay."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+    """Every row of ``docs`` as a struct ``doc`` with a number of its own, ``row``,
+    stored so that the numbers stay.  Inside the struct no column can clash."""
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), name)
 
 
-def _by_row(rows: DataFrame) -> DataFrame:
-    """Numbered rows whose number stands in for their id, so that an operator judges each row."""
-    return rows.withColumn("doc_id", F.col("_row"))
+def _by_row(rows: DataFrame, *columns: str) -> DataFrame:
+    """Columns of numbered rows whose number stands in for their id, so that an operator judges each row."""
+    return rows.select(F.col("row").alias("doc_id"), *(f"doc.{name}" for name in columns))
 
 
 def _without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """Numbered rows without the rejected ones, and without their numbers.  The
-    rejected numbers are stored first, so that Spark knows how many there are
-    when it chooses the join."""
-    return rows.join(stored(rejected, name), "_row", "left_anti").drop("_row")
+    """The documents of numbered rows but for the rejected ``row`` numbers.  Those are
+    stored first, so that Spark knows how many there are when it chooses the join."""
+    return rows.join(stored(rejected, name), "row", "left_anti").select("doc.*")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any recognisable language: null texts and texts without letters.
+    """Name the language of documents that don't say theirs, and drop those without any.
 
-    The same documents go where none has a ``lang`` to learn from.
+    The languages are learned from the documents whose ``lang`` is known, which
+    they keep.  Null texts and texts without letters go.  Where no document has
+    a ``lang`` to learn from, the others stay as they are.
     """
     model = languages.train(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = _numbered(docs, "language-rows")
-    found = languages.identify(_by_row(rows), model).where(F.col("lang_pred") == languages.UNKNOWN)
-    return _without(rows, found.select(F.col("doc_id").alias("_row")), "no-language")
+    nameless = F.col("doc.lang").isNull().alias("nameless")
+    asked = rows.select(F.struct("row", nameless).alias("doc_id"), "doc.text")
+    found = languages.identify(asked, model).where((F.col("lang_pred") == languages.UNKNOWN) | F.col("doc_id.nameless"))
+    found = stored(found.select("doc_id.row", F.col("lang_pred").alias("found")), "found-languages")
+    kept = rows.join(found, "row", "left").where(F.coalesce("found", F.lit("")) != languages.UNKNOWN)
+    lang = F.coalesce("doc.lang", "found").alias("lang")
+    return kept.select(*(lang if name == "lang" else F.col(f"doc.`{name}`") for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of every group of near-duplicates: one with the smallest id, or any if none has an id."""
     rows = _numbered(docs, "near-duplicate-rows")
-    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
-    found = neardup.near_duplicates(rows.withColumn("doc_id", rank))
-    return _without(rows, found.where("doc_id._row != component_id._row").select("doc_id._row"), "near-duplicates")
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("nameless"), "doc.doc_id", "row").alias("doc_id")
+    found = neardup.near_duplicates(rows.select(rank, "doc.text"))
+    return _without(rows, found.where("doc_id.row != component_id.row").select("doc_id.row"), "near-duplicates")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     rows = _numbered(docs, "benchmark-rows")
-    found = decontamination.contamination(_by_row(rows), benchmark).where("contaminated")
-    return _without(rows, found.select(F.col("doc_id").alias("_row")), "contaminated")
+    found = decontamination.contamination(_by_row(rows, "text"), benchmark).where("contaminated")
+    return _without(rows, found.select(F.col("doc_id").alias("row")), "contaminated")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
