@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, combinations, repeat
+from itertools import chain, combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.llm.common import stored, text_chunks
@@ -16,6 +16,8 @@ from burstlens.llm.graphs import connected_components
 from burstlens.session import ship_code
 
 HASH_SEED = 42
+#: Members of a posting list that one task compares with each other.
+LONG_LIST = 4096
 FINGERPRINT_BYTES = 8
 #: Byte positions in groups of four.  Any three positions miss one of the
 #: groups, so fingerprints that differ in at most three bytes agree on all
@@ -77,13 +79,17 @@ def _group_links(members: np.ndarray, distance: int) -> list[np.ndarray]:
     return links
 
 
-def _posting_links(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Links within each posting list; rows arrive sorted by list."""
-    lists, prints = np.empty((0, 2), np.int64), np.empty(0, np.uint64)
+def _posting_links(batches: Iterable[pa.RecordBatch], distance: int, longest: int | None) -> Iterator[pa.RecordBatch]:
+    """Links within each posting list; rows arrive sorted by list.
 
-    def emit(links: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = np.concatenate(links).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["node", "other"])
+    Members of lists longer than ``longest`` are handed on instead, with their
+    list's positions and no ``other``.
+    """
+    lists, prints, handed_on = np.empty((0, 2), np.int64), np.empty(0, np.uint64), None
+
+    def rows(node: np.ndarray, other: np.ndarray | None, positions: np.ndarray | None) -> pa.RecordBatch:
+        columns = [pa.nulls(len(node), pa.int64()) if c is None else pa.array(c) for c in (node, other, positions)]
+        return pa.RecordBatch.from_arrays(columns, ["node", "other", "positions"])
 
     for batch in chain(batches, [None]):
         if batch is not None:
@@ -95,13 +101,41 @@ def _posting_links(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator
         starts = np.flatnonzero(np.r_[True, (lists[1:] != lists[:-1]).any(axis=1)])
         done = len(prints) if batch is None else starts[-1]  # the last list may go on in the next batch
         lengths = np.diff(np.r_[starts, len(prints)])
+        several = lengths > 1
+        several[0] |= handed_on == tuple(lists[0])
         links = []
-        for first, length in zip(starts[lengths > 1].tolist(), lengths[lengths > 1].tolist(), strict=True):
-            if first < done:
+        for first, length in zip(starts[several].tolist(), lengths[several].tolist(), strict=True):
+            if longest is not None and (length > longest or handed_on == tuple(lists[first])):
+                end, handed_on = first + length, tuple(lists[first])
+                yield rows(prints[first:end].view(np.int64), None, lists[first:end, 0])
+                done = max(done, end)
+            elif first < done:
                 links += _group_links(prints[first : first + length], distance)
         lists, prints = lists[done:], prints[done:]
         if links:
-            yield emit(links)
+            pairs = np.concatenate(links).view(np.int64)
+            yield rows(pairs[:, 0], pairs[:, 1], None)
+
+
+def _mask(positions: Iterable[int]) -> Column:
+    """The bits of these byte positions, as a signed long."""
+    bits = sum(255 << 8 * k for k in positions)
+    return F.lit(bits - (1 << 64) if bits >= 1 << 63 else bits)
+
+
+def _postings(number: int, positions: Iterable[int]) -> Column:
+    """A fingerprint's place in the lists of one group of positions."""
+    return F.struct(F.lit(number).cast("long").alias("positions"), F.col("fingerprint").bitwiseAND(_mask(positions)).alias("bytes"))
+
+
+def _compared(index: DataFrame, distance: int, longest: int | None = None) -> DataFrame:
+    ship_code()
+    return (
+        index.select("p.positions", "p.bytes", "fingerprint")
+        .repartition("positions", "bytes")
+        .sortWithinPartitions("positions", "bytes", "fingerprint")
+        .mapInArrow(lambda batches: _posting_links(batches, distance, longest), "node long, other long, positions long")
+    )
 
 
 def near_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
@@ -109,26 +143,20 @@ def near_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 
     The index lists fingerprints by the bytes at their positions.  A list for a
     single byte would hold a 256th of the corpus, so positions are taken four
-    at a time in groups chosen to lose no pair.  A list with many members
-    gives a connecting subset of its links, not all pairs.
+    at a time in groups chosen to lose no pair.  Near fingerprints of a list
+    differ in at most three of the other four bytes, so they share a fifth: lists
+    of more than ``LONG_LIST`` members are dealt out again by each fifth byte.  A
+    list with many members gives a connecting subset of its links, not all pairs.
     """
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must lie between 0 and 3")
-    masks = [sum(255 << 8 * k for k in group) for group in POSITION_GROUPS]
-    masks = [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
-    postings = F.explode(
-        F.array(*[
-            F.struct(F.lit(k).cast("long").alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bytes"))
-            for k, m in enumerate(masks)
-        ])
-    )
-    index = prints.select("fingerprint", postings.alias("p")).select("p.positions", "p.bytes", "fingerprint")
-    ship_code()
-    return (
-        index.repartition("positions", "bytes")
-        .sortWithinPartitions("positions", "bytes", "fingerprint")
-        .mapInArrow(lambda batches: _posting_links(batches, max_distance), "node long, other long")
-    )
+    index = prints.select("fingerprint", F.explode(F.array(*map(_postings, count(), POSITION_GROUPS))).alias("p"))
+    found = stored(_compared(index, max_distance, LONG_LIST), "posting-links")
+    fifth = [[(*group, k) for k in range(FINGERPRINT_BYTES) if k not in group] for group in POSITION_GROUPS]
+    dealt = F.array(*(F.array(*(_postings(4 * g + k, five) for k, five in enumerate(fives))) for g, fives in enumerate(fifth)))
+    long_lists = found.where("other is null").select(F.col("node").alias("fingerprint"), "positions")
+    again = long_lists.select("fingerprint", F.explode(F.get(dealt, F.col("positions").cast("int"))).alias("p"))
+    return found.where("other is not null").unionByName(_compared(again, max_distance)).select("node", "other")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
