@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.operators import approx, clean, insights, profile, ranking, summaries, trends
+from burstlens.operators import approx, clean, insights, profile, ranking, recovery, summaries, trends
 from burstlens.operators.grouping import count_by
 from burstlens.plans import bundles, jobs, reports
 from burstlens.plans.bundles import materialize
@@ -236,6 +236,18 @@ def recurring_burst_locations(spark: SparkSession, folder: str) -> DataFrame:
     return insights.recurring_burst_locations(cleaned(spark, folder))
 
 
+def burst_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a region had far more bursts than usual."""
+    return insights.burst_surges(cleaned(spark, folder))
+
+
+def recovered_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates that cleaning can't read, read in other ways; the incidents with these dates are written."""
+    raw = burst_log(spark, folder)
+    recovery.clean_with_recovered_dates(raw).write.parquet(run_folder(spark, "recovered_dates"))
+    return recovery.recovered_dates(raw)
+
+
 def repair_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Repair costs per region and pipe size."""
     return insights.repair_cost_summary(cleaned(spark, folder))

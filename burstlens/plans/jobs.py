@@ -94,8 +94,8 @@ def workbook_reports(spark: SparkSession, listing: DataFrame, out_dir: str) -> D
     """Give every loadable workbook its own figures and full report.
 
     All files are computed together, grouped by file, and each sheet is one
-    dataset with a folder per file (``<sheet>/file_id=<id>``).  A workbook
-    without data rows gets zeros and no sheets.
+    dataset sorted by ``file_id``.  A workbook without data rows gets zeros
+    and no sheets.
     """
     decoded = materialize(decode_workbooks(listing))
     files = ingest_manifest(decoded).where(F.col("status") == "ok").select("file_id", "source_file")
@@ -103,7 +103,7 @@ def workbook_reports(spark: SparkSession, listing: DataFrame, out_dir: str) -> D
     by = ("file_id",)
     sheets = REPORT_SHEETS["all"]
     write_tables(
-        {name: (sheet(incidents, name, by), _join(out_dir, dataset_name(name))) for name in sheets}, partition_by=by
+        {name: (sheet(incidents, name, by), _join(out_dir, dataset_name(name))) for name in sheets}, cluster_by=by
     )
     found = F.coalesce("total", F.lit(0)) > 0
     date = lambda c: F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(UNKNOWN))
@@ -156,12 +156,12 @@ def posting_analytics(clean: DataFrame) -> dict[str, DataFrame]:
 
 def posted_records_analytics(spark: SparkSession, posted: DataFrame, out_dir: str) -> DataFrame:
     """Write the four analytics tables of every accepted posting, each table
-    one dataset partitioned by posting.  Returns ``(batch_id, table_name,
+    one dataset sorted by posting.  Returns ``(batch_id, table_name,
     row_count)`` for every accepted posting and table, zeros included."""
     clean = materialize(clean_posted(read_records(posted)))
     tables = posting_analytics(clean)
     written = write_tables(
-        {name: (table, _join(out_dir, name)) for name, table in tables.items()}, partition_by=("batch_id",)
+        {name: (table, _join(out_dir, name)) for name, table in tables.items()}, cluster_by=("batch_id",)
     )
     counts = [
         spark.read.schema(tables[name].schema).parquet(written[name]).groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))

@@ -104,17 +104,22 @@ def read_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = EXPORT_C
     return found.withColumns(texts)
 
 
-def write_tables(tables: dict[str, tuple[DataFrame, str]], fmt: str = "parquet", concurrent: int = 4, partition_by: tuple[str, ...] = ()) -> dict[str, str]:
+def write_tables(tables: dict[str, tuple[DataFrame, str]], fmt: str = "parquet", concurrent: int = 4, partition_by: tuple[str, ...] = (), cluster_by: tuple[str, ...] = ()) -> dict[str, str]:
     """Write independent tables (``name -> (DataFrame, path)``).  Up to ``concurrent`` write jobs are submitted at once so the
     scheduler can overlap their stages instead of leaving executors idle
     between many small jobs.  With ``partition_by``, rows are first brought
     together by those columns, so that a value gets one file, or several when
-    it holds many rows.  Returns ``name -> path``."""
+    it holds many rows.  ``cluster_by`` brings rows together and sorts them
+    without a folder for each value, so that the number of files follows the
+    size of the data and readers of one value still skip most of it.  Returns
+    ``name -> path``."""
 
     def write(item: tuple[str, tuple[DataFrame, str]]) -> tuple[str, str]:
         name, (table, path) = item
-        if partition_by:
-            table = table.hint("rebalance", *partition_by)
+        if partition_by or cluster_by:
+            table = table.hint("rebalance", *partition_by, *cluster_by)
+        if cluster_by:
+            table = table.sortWithinPartitions(*partition_by, *cluster_by)
         writer = table.write.format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
