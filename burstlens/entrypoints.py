@@ -14,9 +14,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.operators import approx, clean, insights, profile, ranking, recovery, summaries, trends
+from burstlens.operators import (
+    approx, clean, corrections, forecast, insights, places, profile, ranking, recovery, summaries, trends,
+)
 from burstlens.operators.grouping import count_by
-from burstlens.plans import bundles, jobs, reports
+from burstlens.plans import bundles, consolidation, jobs, reports
 from burstlens.plans.bundles import materialize
 from burstlens.schema import CLEAN_COLUMNS
 from burstlens.session import run_folder
@@ -241,6 +243,16 @@ def burst_surges(spark: SparkSession, folder: str) -> DataFrame:
     return insights.burst_surges(cleaned(spark, folder))
 
 
+def burst_forecast(spark: SparkSession, folder: str, first_month: str = "2024-01") -> DataFrame:
+    """Expected bursts per region for twelve months, from the months before them."""
+    return forecast.burst_forecast(materialize(trends.region_monthly_trend(cleaned(spark, folder))), first_month)
+
+
+def place_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Every wording of every place, with the bursts of the whole place."""
+    return places.match_places(consolidation.unify_spellings(cleaned(spark, folder)))
+
+
 def recovered_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Dates that cleaning can't read, read in other ways; the incidents with these dates are written."""
     raw = burst_log(spark, folder)
@@ -409,6 +421,15 @@ def ensure_columns(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.ensure_columns_report(_decoded(spark, folder))
 
 
+def workbook_correction_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload, the cells to fill in or correct and the columns it lacks, written file by file."""
+    decoded = materialize(_decoded(spark, folder))
+    path = run_folder(spark, "workbook_correction_lists")
+    tables = {"corrections": (corrections.workbook_corrections(decoded), path)}
+    writers.write_tables(tables, cluster_by=("source_file", "sheet_row"))
+    return spark.read.parquet(path)
+
+
 # Posted records -------------------------------------------------------------
 
 
@@ -478,3 +499,13 @@ def requested_officer_reports(spark: SparkSession, folder: str) -> DataFrame:
     requests = read_table(spark, folder, "report_requests")
     posted = read_table(spark, folder, "posted_records")
     return jobs.requested_officer_reports(spark, requests, posted, run_folder(spark, "requested_officer_reports"))
+
+
+def consolidated_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The incidents of the feed, the uploads and the posted records, each once, written as one table."""
+    sources = {
+        "log": cleaned(spark, folder),
+        "workbook": workbooks.load_workbooks(materialize(_decoded(spark, folder))),
+        "posted": jobs.clean_posted(records.read_records(read_table(spark, folder, "posted_records"))),
+    }
+    return materialize(consolidation.consolidated_incidents(sources), "consolidated_incidents")

@@ -267,6 +267,22 @@ def scan_workbooks(decoded: DataFrame) -> DataFrame:
     )
 
 
+def field_positions(decoded: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Per loadable file, the sheet column (from 1) of each canonical field as
+    ``_pos_<field>``, 0 where the file lacks it."""
+    mapped = mapped_headers(F.col("headers"), overrides)
+    return file_status(decoded, overrides).where(F.col("status") == "ok").select(
+        "source_file",
+        *[F.array_position(mapped, F.lit(f)).cast("int").alias(f"_pos_{f}") for f in CANONICAL_FIELDS],
+    )
+
+
+def field_cell(field: str) -> Column:
+    """The field's cell in a decoded row joined to ``field_positions``; null when blank."""
+    position = F.col(f"_pos_{field}")
+    return F.when(position > 0, F.try_element_at("cells", position))
+
+
 def workbook_rows(decoded: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """Raw incident rows of the loadable workbooks: the five canonical fields
     as text (null when the file lacks one), ``source_file`` and ``row_id``
@@ -276,22 +292,13 @@ def workbook_rows(decoded: DataFrame, overrides: dict[str, str] | None = None) -
     canonical field joins the rows by ``source_file``.
     Decode once (materialise ``decoded``) before deriving several outputs.
     """
-    mapped = mapped_headers(F.col("headers"), overrides)
-    positions = file_status(decoded, overrides).where(F.col("status") == "ok").select(
-        "source_file",
-        *[F.array_position(mapped, F.lit(f)).cast("int").alias(f"_pos_{f}") for f in CANONICAL_FIELDS],
-    )
+    positions = field_positions(decoded, overrides)
     every_row = F.explode(F.sequence("sheet_row", "through_row")).alias("sheet_row")
     rows = decoded.where(~F.col("is_file")).select("source_file", every_row, "cells")
-
-    def field(name: str) -> Column:
-        pos = F.col(f"_pos_{name}")
-        return F.when(pos > 0, F.try_element_at("cells", pos)).alias(name)
-
     return rows.join(positions, "source_file").select(
         "source_file",
         (F.col("sheet_row") - 1).alias("row_id"),
-        *[field(f) for f in CANONICAL_FIELDS],
+        *[field_cell(f).alias(f) for f in CANONICAL_FIELDS],
     )
 
 
