@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from burstlens.llm.common import run_positions, stored, text_chunks
-from burstlens.session import ship_code
+from burstlens.session import run_folder, ship_code
 
 #: Bytes as words see them: 0-9, a-z and all of non-ASCII stay, A-Z become lower case, the rest separates.
 _WORD_BYTES = bytes(
@@ -176,9 +176,9 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 13, slack: i
     kind = _MATCH.format(item=items.schema["item_id"].dataType.simpleString(), **kinds)
     item_type = to_arrow_type(items.schema["item_id"].dataType)
     ship_code()
-    found = None
+    spark, path = index.sparkSession, run_folder(index.sparkSession, "passages")
     for portion in _passes(items):
-        phrases = index.sparkSession.sparkContext.broadcast(_phrases(portion, window))
+        phrases = spark.sparkContext.broadcast(_phrases(portion, window))
 
         def run(batches: Iterable[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -198,9 +198,9 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 13, slack: i
                         }
                     )
 
-        matches = index.mapInArrow(run, kind)
-        found = matches if found is None else found.unionByName(matches)
-    return found
+        index.mapInArrow(run, kind).write.mode("append").parquet(path)
+        phrases.destroy()  # executors hold the windows of one portion at a time
+    return spark.read.schema(kind).parquet(path)
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 13, hit_percent: float = 5.0) -> DataFrame:
@@ -213,7 +213,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, hit_perce
     judged apart; items sharing an ``item_id`` count as one.
     """
     index = build_index(docs)
-    runs = stored(find_passages(index, items, window), "passages")
+    runs = find_passages(index, items, window)
     by_place = Window.partitionBy("segment", "doc").orderBy("first_word", "n_words")
     end = F.col("first_word") + F.col("n_words")
     reached = F.coalesce(F.max(end).over(by_place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -37,7 +37,8 @@ _SCRIPT_NAMES = list(dict.fromkeys(name for _, name in SCRIPTS))
 _SCRIPT_STARTS = np.array([start for start, _ in SCRIPTS])
 _SCRIPT_OF_RANGE = np.array([_SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
 
-_letters = regex.compile(r"\p{L}+").findall
+#: Words begin with a letter; the marks that follow letters, as in Devanagari or in decomposed accents, belong to them.
+_letters = regex.compile(r"\p{L}[\p{L}\p{M}]*").findall
 
 
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,10 @@ was seen; its weights are learned on documents held back for that purpose.
 
 The counts of a large corpus fit on no single machine.  Documents are packed
 into blocks; each block asks for the corpus counts of its own distinct words
-and pairs, in one message per range of hash values, and gets them back.
+and pairs, in one message per range of hash values, and gets them back.  Blocks
+ask in teams of bounded size.  A team adds up its own counts first and asks the
+corpus as one, so a block sends no more messages in a larger corpus, and no task
+hears from every block.
 """
 
 from __future__ import annotations
@@ -32,10 +35,14 @@ TUNING_SHARE = 20
 BLOCK_BYTES = 8 << 20
 #: Tokens of the corpus for each range of hash values, which one task counts in memory.
 RANGE_TOKENS = 2_000_000
+#: Ranges of a team, and so the messages of a block: about 12 GB of text are a team.
+TEAM_RANGES = 1024
 #: Probabilities are grouped this finely, per factor of two, to learn the weights.
 STEPS = 4
 
-_MESSAGE = "block long, tuning boolean, kind int, part int, hashes binary, counts binary"
+_MESSAGE = "team int, block long, tuning boolean, kind int, part int, hashes binary, counts binary"
+_TEAM_MESSAGE = "team int, kind int, part int, slice int, hashes binary, counts binary, tuning_counts binary"
+_TEAM_REPLY = "team int, kind int, part int, slice int, counts binary, tuning_counts binary, n_distinct long"
 _REPLY = "block long, tuning boolean, kind int, part int, counts binary, tuning_counts binary, n_distinct long"
 _NO_PROBABILITY = -1000
 
@@ -102,51 +109,122 @@ class _Block:
         return cls(rows.column("codes")[k].as_py(), rows.column("words")[k].as_py(), n_tokens, trained)
 
 
-def _ask(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def _ranges(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The range of hashes that each key lies in; splitting every range into n gives parts * n ranges."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
+def _ask(batches: Iterable[pa.RecordBatch], parts: int, teams: int) -> Iterator[pa.RecordBatch]:
     """Each block's distinct words (kind 1) and pairs (kind 2) with their training counts, by range of hashes."""
     for batch in batches:
         for k in range(batch.num_rows):
-            block = _Block.of(batch, k)
+            block, name = _Block.of(batch, k), batch.column("block")[k]
+            team = xxhash.xxh32_intdigest(str(name.as_py())) % teams
             for kind, keys, owner in ((1, block.words, block.word), (2, block.pairs, block.pair)):
                 counts = np.bincount(owner[block.trained], minlength=len(keys)).astype(np.uint64)
-                part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-                cuts = np.searchsorted(part, np.arange(parts + 1))
+                cuts = np.searchsorted(_ranges(keys, parts), np.arange(parts + 1))
                 used = np.flatnonzero(np.diff(cuts))
-                steps = [np.diff(keys[cuts[p] : cuts[p + 1]], prepend=np.uint64(0)) for p in used]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "block": pa.repeat(batch.column("block")[k], len(used)),
+                        "team": pa.repeat(pa.scalar(team, pa.int32()), len(used)),
+                        "block": pa.repeat(name, len(used)),
                         "tuning": pa.repeat(batch.column("tuning")[k], len(used)),
                         "kind": pa.repeat(pa.scalar(kind, pa.int32()), len(used)),
                         "part": pa.array(used, pa.int32()),
-                        "hashes": pa.array(map(_pack, steps), pa.binary()),
+                        "hashes": pa.array([_pack_sorted(keys[cuts[p] : cuts[p + 1]]) for p in used], pa.binary()),
                         "counts": pa.array([_pack(counts[cuts[p] : cuts[p + 1]]) for p in used], pa.binary()),
                     }
                 )
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """Add up one range of hashes and give every block the corpus counts of its keys."""
-    keys = [np.cumsum(_unpack(h.as_py(), np.uint64), dtype=np.uint64) for h in asked.column("hashes")]
-    counts = np.concatenate([_unpack(c.as_py(), np.uint64) for c in asked.column("counts")])
-    tuning = np.array(asked.column("tuning").to_pylist())
-    ends = np.cumsum([len(k) for k in keys])
-    distinct, owner = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(owner, counts, len(distinct)).astype(np.uint64)
-    held = np.bincount(owner, counts * np.repeat(tuning, np.diff(ends, prepend=0)), len(distinct)).astype(np.uint64)
-    owners = np.split(owner, ends[:-1])
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+class _Sums:
+    """The counts of one range of hashes, added up over all who ask for it."""
+
+    def __init__(self, asked: pa.Table):
+        keys = [np.cumsum(_unpack(h.as_py(), np.uint64), dtype=np.uint64) for h in asked.column("hashes")]
+        counts = [_unpack(c.as_py(), np.uint64) for c in asked.column("counts")]
+        if "tuning" in asked.column_names:
+            held = [c * np.uint64(t) for c, t in zip(counts, asked.column("tuning").to_pylist(), strict=True)]
+        else:
+            held = [_unpack(c.as_py(), np.uint64) for c in asked.column("tuning_counts")]
+        self.keys, owner = np.unique(np.concatenate(keys), return_inverse=True)
+        self.total, self.held = (
+            np.bincount(owner, np.concatenate(c), len(self.keys)).astype(np.uint64) for c in (counts, held)
+        )
+        self.owners = np.split(owner, np.cumsum([len(k) for k in keys])[:-1])
+
+    def n_distinct(self) -> int:
+        return int((self.total > 0).sum())
+
+
+def _reply(asked: pa.Table, names: list[str], sums: _Sums, n_distinct: int) -> pa.Table:
+    """Everyone's keys with their sums; the first to ask is told how many of all keys occur in training."""
+    wants = asked.column("tuning").to_pylist() if "tuning" in names else [True] * len(sums.owners)
+    held = [_pack(sums.held[o]) if t else b"" for o, t in zip(sums.owners, wants, strict=True)]
     return pa.table(
         {
-            **{name: asked.column(name) for name in ("block", "tuning", "kind", "part")},
-            "counts": pa.array([_pack(total[o]) for o in owners], pa.binary()),
-            "tuning_counts": pa.array(
-                [_pack(held[o]) if t else b"" for o, t in zip(owners, tuning, strict=True)], pa.binary()
-            ),
-            "n_distinct": pa.array([int((total > 0).sum())] + [0] * (len(owners) - 1), pa.int64()),
+            **{name: asked.column(name) for name in names},
+            "counts": pa.array([_pack(sums.total[o]) for o in sums.owners], pa.binary()),
+            "tuning_counts": pa.array(held, pa.binary()),
+            "n_distinct": pa.array([n_distinct] + [0] * (len(sums.owners) - 1), pa.int64()),
         }
     )
 
 
+def _answer(asked: pa.Table) -> pa.Table:
+    """Give every block the counts of its keys where one team is the whole corpus."""
+    sums = _Sums(asked)
+    return _reply(asked, ["block", "tuning", "kind", "part"], sums, sums.n_distinct())
+
+
+def _answer_teams(asked: pa.Table) -> pa.Table:
+    sums = _Sums(asked)
+    return _reply(asked, ["team", "kind", "part", "slice"], sums, sums.n_distinct())
+
+
+def _answer_members(asked: pa.Table, told: pa.Table) -> pa.Table:
+    """Hand the corpus counts that a team was told on to its blocks."""
+    sums, told = _Sums(asked), told.sort_by("slice")
+    sums.total, sums.held = (
+        np.concatenate([_unpack(c.as_py(), np.uint64) for c in told.column(name)]) for name in ("counts", "tuning_counts")
+    )
+    return _reply(asked, ["block", "tuning", "kind", "part"], sums, sum(told.column("n_distinct").to_pylist()))
+
+
+def _corpus_counts(blocks: DataFrame, n_tokens: int) -> DataFrame:
+    """For every block, the corpus counts of its words and pairs, by range of hashes."""
+    teams = 1 + n_tokens // (TEAM_RANGES * RANGE_TOKENS)
+    parts = 1 + n_tokens // teams // RANGE_TOKENS
+    asked = blocks.mapInArrow(lambda batches: _ask(batches, parts, teams), _MESSAGE)
+    if teams == 1:
+        return asked.groupBy("kind", "part").applyInArrow(_answer, _REPLY)
+
+    def ask_as_team(members: pa.Table) -> pa.Table:
+        """A team's sums, cut into as many slices as there are teams, so that the next task gets no more than this one."""
+        sums = _Sums(members)
+        cuts = np.flatnonzero(np.diff(_ranges(sums.keys, parts * teams), prepend=np.uint64(1 << 63)))
+        pieces = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(sums.keys)], strict=True)]
+        same = {name: pa.repeat(members.column(name)[0], len(pieces)) for name in ("team", "kind", "part")}
+        return pa.table(
+            {
+                **same,
+                "slice": pa.array(_ranges(sums.keys[cuts], parts * teams).astype(np.int32)),
+                "hashes": pa.array([_pack_sorted(sums.keys[p]) for p in pieces], pa.binary()),
+                "counts": pa.array([_pack(sums.total[p]) for p in pieces], pa.binary()),
+                "tuning_counts": pa.array([_pack(sums.held[p]) for p in pieces], pa.binary()),
+            }
+        )
+
+    team = ["team", "kind", "part"]
+    told = asked.groupBy(*team).applyInArrow(ask_as_team, _TEAM_MESSAGE)
+    told = stored(told.groupBy("kind", "slice").applyInArrow(_answer_teams, _TEAM_REPLY), "team-counts")
+    return asked.groupBy(*team).cogroup(told.groupBy(*team)).applyInArrow(_answer_members, _REPLY)
+
+
 def _counts(replies: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
     """A block's word counts and pair counts, put together from all ranges."""
     replies = replies.sort_by([("kind", "ascending"), ("part", "ascending")])
@@ -225,13 +303,7 @@ def score(docs: DataFrame, trained: Column) -> DataFrame:
         F.coalesce(F.sum(learned), F.lit(0)),
         F.coalesce(F.sum(F.when(F.col("tuning"), learned)), F.lit(0)),
     ).first()
-    parts = 1 + n_all // RANGE_TOKENS
-    replies = stored(
-        blocks.mapInArrow(lambda batches: _ask(batches, parts), _MESSAGE)
-        .groupBy("kind", "part")
-        .applyInArrow(_answer, _REPLY),
-        "token-counts",
-    )
+    replies = stored(_corpus_counts(blocks, n_all), "token-counts")
     n_distinct = replies.where("kind = 1").agg(F.coalesce(F.sum("n_distinct"), F.lit(0))).first()[0]
     uniform = 1 / (n_distinct + 1)
 

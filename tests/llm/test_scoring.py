@@ -26,9 +26,10 @@ def corpus(n: int, seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("range_tokens", [1000, 10**9])
-def test_counts_and_scores(spark, monkeypatch, range_tokens):
+@pytest.mark.parametrize("range_tokens, team_ranges", [(1000, 1024), (10**9, 1024), (1000, 3), (300, 1)])
+def test_counts_and_scores(spark, monkeypatch, range_tokens, team_ranges):
     monkeypatch.setattr(scoring, "RANGE_TOKENS", range_tokens)
+    monkeypatch.setattr(scoring, "TEAM_RANGES", team_ranges)
     rows = [*enumerate(corpus(400, 1)), (900, None), (901, ""), (902, "W1 unheard-of É"), (903, "w1"), (903, "w1")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     found = {r.doc_id: r for r in scoring.score(docs, F.col("doc_id") % 7 != 2).collect()}
@@ -45,6 +46,16 @@ def test_counts_and_scores(spark, monkeypatch, range_tokens):
     assert sum(r.score for r in unseen) > 0.7 * sum(r.base_score for r in unseen)
 
 
+def test_teams_change_no_score(spark, monkeypatch):
+    docs = spark.createDataFrame([*enumerate(corpus(300, 4))], "doc_id long, text string").repartition(6)
+    found = []
+    for team_ranges in (1024, 2):
+        monkeypatch.setattr(scoring, "RANGE_TOKENS", 700)
+        monkeypatch.setattr(scoring, "TEAM_RANGES", team_ranges)
+        found.append({r.doc_id: tuple(r)[1:] for r in scoring.score(docs, F.col("doc_id") % 7 != 2).collect()})
+    assert all(found[1][i] == pytest.approx(row) for i, row in found[0].items()) and len(found[1]) == 300
+
+
 def test_probabilities_of_all_continuations_add_up(spark):
     """Given the text before, all words, the end and one unseen word share a probability of 1."""
     texts = corpus(300, 2)
