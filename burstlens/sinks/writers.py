@@ -20,6 +20,8 @@ from burstlens.plans.reports import build_report
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 #: Stands for an empty text while a CSV dataset is read.
 EMPTY_TEXT = "\x00empty\x00"
+#: A CSV file is read by one task, since its records may hold newlines, so it gets no more records than this.
+CSV_RECORDS_PER_FILE = 100_000
 
 # Column order of exported records.
 EXPORT_COLUMNS = (
@@ -80,17 +82,17 @@ def csv_header(columns: tuple[str, ...] = EXPORT_COLUMNS) -> str:
 
 def write_csv(clean: DataFrame, path: str, columns: tuple[str, ...] = EXPORT_COLUMNS) -> str:
     """Write a CSV dataset: each part file starts with the quoted header and
-    holds ``csv_lines`` records; without rows, one file holds the header
-    alone.  Returns ``path``."""
+    holds up to ``CSV_RECORDS_PER_FILE`` of the ``csv_lines`` records; without
+    rows, one file holds the header alone.  Returns ``path``."""
     header = csv_header(columns)
     lines = csv_lines(clean, columns)
     if lines.isEmpty():
         values = lines.sparkSession.range(1).select(F.lit(header).alias("value"))
     else:
-        # The low 33 bits number the rows of a partition, and a partition becomes one file.
-        is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+        # The low 33 bits number the rows of a partition, which fill one file after the other.
+        is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) % CSV_RECORDS_PER_FILE == 0
         values = lines.select(F.when(is_first, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line")).alias("value"))
-    values.write.text(path)
+    values.write.option("maxRecordsPerFile", CSV_RECORDS_PER_FILE).text(path)
     return path
 
 

@@ -68,6 +68,24 @@ def test_csv_round_trip(spark, scratch):
     assert lines[1].startswith('"f1","1","Ada","2024-01-05 08:00:00","100"')
 
 
+def test_csv_of_one_large_partition_is_split_into_files(spark, scratch):
+    size = writers.CSV_RECORDS_PER_FILE
+    df = spark.range(2 * size + 5).select(
+        F.col("id").alias("row_id"), F.concat(F.lit('Dock "A",\n'), F.col("id")).alias("burst_location")
+    )
+    columns = ("row_id", "burst_location")
+    path = writers.write_csv(df.coalesce(1), os.path.join(scratch, "csv"), columns)
+    counts = []
+    for f in glob.glob(f"{path}/*.txt"):
+        with open(f, newline="", encoding="utf-8") as fh:
+            parsed = list(csv.reader(fh))
+        assert parsed[0] == list(columns) and list(columns) not in parsed[1:]
+        counts.append(len(parsed) - 1)
+    assert sorted(counts) == [5, size, size]
+    back = writers.read_csv(spark, path, columns)
+    assert back.count() == df.count() and back.exceptAll(df).isEmpty()
+
+
 def test_writers_leave_existing_datasets_alone(spark, scratch):
     df = _awkward(spark)
     path = os.path.join(scratch, "taken")
