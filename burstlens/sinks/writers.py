@@ -22,6 +22,8 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 EMPTY_TEXT = "\x00empty\x00"
 #: A CSV file is read by one task, since its records may hold newlines, so it gets no more records than this.
 CSV_RECORDS_PER_FILE = 100_000
+#: A folder with more rows than this is written by several tasks, a file each.
+FOLDER_ROWS_PER_TASK = 1_000_000
 
 # Column order of exported records.
 EXPORT_COLUMNS = (
@@ -106,19 +108,38 @@ def read_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = EXPORT_C
     return found.withColumns(texts)
 
 
-def write_tables(tables: dict[str, tuple[DataFrame, str]], fmt: str = "parquet", concurrent: int = 4, partition_by: tuple[str, ...] = (), cluster_by: tuple[str, ...] = ()) -> dict[str, str]:
+def _dealt_by_folder(table: DataFrame, folder: tuple[str, ...], rows: str) -> DataFrame:
+    """``table`` without its column ``rows``, dealt out for writing a folder for each value of ``folder``.
+
+    Making a folder and its file takes far longer than writing a few rows.  So
+    the folders are spread over as many tasks as the session gives a shuffle,
+    however little data they hold; tasks of equal size in bytes could leave
+    thousands of them to one task.
+    """
+    values = [c for c in table.columns if c != rows]
+    pieces = F.coalesce(F.floor(F.col(rows) / FOLDER_ROWS_PER_TASK), F.lit(0)) + 1
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(tasks, *folder, F.pmod(F.xxhash64(*values), pieces)).drop(rows)
+
+
+def write_tables(tables: dict[str, tuple[DataFrame, str]], fmt: str = "parquet", concurrent: int = 4, partition_by: tuple[str, ...] = (), folder_rows: str = "", cluster_by: tuple[str, ...] = ()) -> dict[str, str]:
     """Write independent tables (``name -> (DataFrame, path)``).  Up to ``concurrent`` write jobs are submitted at once so the
     scheduler can overlap their stages instead of leaving executors idle
     between many small jobs.  With ``partition_by``, rows are first brought
     together by those columns, so that a value gets one file, or several when
-    it holds many rows.  ``cluster_by`` brings rows together and sorts them
-    without a folder for each value, so that the number of files follows the
-    size of the data and readers of one value still skip most of it.  Returns
+    it holds many rows.  For many small folders, name in ``folder_rows`` a
+    column that says about how many rows the folder of a row gets: the folders
+    are then spread evenly over the tasks, and the column is not written.
+    ``cluster_by`` brings rows together and sorts them without a folder for
+    each value, so that the number of files follows the size of the data and
+    readers of one value still skip most of it.  Returns
     ``name -> path``."""
 
     def write(item: tuple[str, tuple[DataFrame, str]]) -> tuple[str, str]:
         name, (table, path) = item
-        if partition_by or cluster_by:
+        if folder_rows:
+            table = _dealt_by_folder(table, partition_by, folder_rows)
+        elif partition_by or cluster_by:
             table = table.hint("rebalance", *partition_by, *cluster_by)
         if cluster_by:
             table = table.sortWithinPartitions(*partition_by, *cluster_by)

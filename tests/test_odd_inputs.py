@@ -157,6 +157,28 @@ def test_reports_write_one_file_per_request_and_sheet(spark, small_folder, scrat
     assert folders and all(len(glob.glob(f"{f}/*.parquet")) == 1 for f in folders)
 
 
+def test_folders_of_many_small_reports_are_spread_over_tasks(spark, scratch):
+    posted = postings(spark, ['{"officer_name": "Ada", "region": "North"}'])
+    requests = posted.select("batch_id").distinct().crossJoin(spark.range(60).withColumnRenamed("id", "request_id")).select(
+        "request_id", "batch_id", F.lit("region").alias("report_type"), F.lit("Ada").alias("officer_name")
+    )
+    jobs.posted_records_report(spark, requests, posted, f"{scratch}/reports")
+    jobs.requested_officer_reports(spark, requests, posted, f"{scratch}/officers")
+    for job in ("reports", "officers"):
+        files = glob.glob(f"{scratch}/{job}/*/request_id=*/*.parquet")
+        tasks = {os.path.basename(f).split("-")[1] for f in files}
+        assert len(files) == 60 and len(tasks) >= 4
+
+
+def test_a_large_folder_is_written_by_several_tasks(spark, scratch):
+    n = 3 * writers.FOLDER_ROWS_PER_TASK
+    rows = spark.range(1000).select("id", (F.col("id") % 2).alias("k")).withColumn("n", F.when(F.col("k") == 0, n).otherwise(500))
+    writers.write_tables({"t": (rows, f"{scratch}/t")}, partition_by=("k",), folder_rows="n")
+    assert len(glob.glob(f"{scratch}/t/k=0/*.parquet")) > 1 and len(glob.glob(f"{scratch}/t/k=1/*.parquet")) == 1
+    back = spark.read.parquet(f"{scratch}/t")
+    assert back.columns == ["id", "k"] and sorted(r.id for r in back.collect()) == list(range(1000))
+
+
 def test_distinct_estimates_hold_for_large_groups(spark):
     rows = spark.range(60 * 20_000).select(
         (F.col("id") % 60).cast("string").alias("region"), F.concat(F.lit("officer "), F.col("id")).alias("officer_name")
